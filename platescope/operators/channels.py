@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from platescope.config import CORRECTED, AnalysisParams
 from platescope.functions import parse_plain_decimal
@@ -36,11 +37,19 @@ def channel_rows(raw: DataFrame, params: AnalysisParams = CORRECTED) -> DataFram
         F.when(F.col(ch) == params.target_channel, F.lit("target")).otherwise(F.lit("ref")).alias("channel"),
         F.col(ch).alias("dye"),
         F.col("conc").alias("conc_raw"),
-        parse_plain_decimal(F.col("conc")).alias("conc"),
+        conc_value(landed).alias("conc"),
         "droplets",
     )
 
 
+def conc_value(rows: DataFrame):
+    """The concentration as a double: parsed from cell text, or taken as is when
+    the rows are already typed (workbook rows read from number cells)."""
+    if isinstance(rows.schema["conc"].dataType, T.StringType):
+        return parse_plain_decimal(F.col("conc"))
+    return F.col("conc").cast("double")
+
+
 def split_channels(raw: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
     """Target and reference rows with unreadable concentrations as null."""
     return channel_rows(raw, params).select(

@@ -24,7 +24,8 @@ def collapse_repeats(raw: DataFrame, columns: list[str] | None = None) -> DataFr
     """One row per (export_id, row_no) with the given sheet columns and landed_ts."""
     cols = SHEET_COLUMNS if columns is None else columns
     aggs = [F.any_value(c).alias(c) for c in cols if c not in ("export_id", "row_no")]
-    aggs.append(F.min("ingest_ts").alias("landed_ts"))
+    if "ingest_ts" in raw.columns:
+        aggs.append(F.min("ingest_ts").alias("landed_ts"))
     return raw.groupBy("export_id", "row_no").agg(*aggs)
 
 
