@@ -78,5 +78,5 @@ def workbook_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFram
 
 WORKBOOK_DUPLICATES_SQL = """SELECT file_id, min(file_id) OVER d AS first_file_id, count(*) OVER d AS n_copies
 FROM plate_workbooks
-QUALIFY count(*) OVER d > 1
-WINDOW d AS (PARTITION BY sha256(content), octet_length(content))"""
+WINDOW d AS (PARTITION BY content)
+QUALIFY count(*) OVER d > 1"""
