@@ -81,9 +81,7 @@ class Analysis:
     @cached_property
     def corrected(self) -> DataFrame:
         """Pooled samples with control, raw corrected values, ratios and status."""
-        c = correction.correct_background(self.samples, self.params)
-        r = correction.corrected_ratios(c, self.params)
-        return pooling.report_order(correction.summarize_corrected(r))
+        return corrected_samples(self.samples, self.params)
 
     @cached_property
     def summary_corrected(self) -> DataFrame:
@@ -94,6 +92,13 @@ class Analysis:
         return basic_summary(self.samples, self.params)
 
 
+def corrected_samples(samples: DataFrame, params: AnalysisParams) -> DataFrame:
+    """Pooled samples -> control attached, corrected values, ratios, status, report order."""
+    c = correction.correct_background(samples, params)
+    r = correction.corrected_ratios(c, params)
+    return pooling.report_order(correction.summarize_corrected(r))
+
+
 def basic_summary(samples: DataFrame, params: AnalysisParams) -> DataFrame:
     """Uncorrected summary: copies truncated toward zero, ratios rounded half-even."""
     p = pooling.pooled_ratios(pooling.number_samples(samples), params)

@@ -75,3 +75,43 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     path = staging_path(spark, job)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+BUCKET = "bucket"
+
+
+def with_bucket(df: DataFrame, cols: list[str], n_buckets: int) -> DataFrame:
+    """Add the storage bucket: a stable hash of ``cols`` modulo ``n_buckets``."""
+    from pyspark.sql import functions as F
+
+    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
+
+
+def merge_buckets(
+    spark: SparkSession, new: DataFrame, path: str, combine, job: str, touched: DataFrame | None = None
+) -> DataFrame:
+    """Merge bucketed rows into the table at ``path``, rewriting only touched buckets.
+
+    ``new`` carries the ``bucket`` column. ``combine(old, new)`` returns the
+    rows each touched bucket should hold, given its stored rows and the new
+    ones. Stored buckets are found with a semi-join on the touched bucket ids
+    (at most ``n_buckets`` values, so broadcasting them is bounded), which
+    lets Spark prune the other partitions. The combined rows are written to
+    staging first, so the overwrite never reads the files it replaces.
+    Reruns with the same input give the same table.
+    """
+    from pyspark.sql import functions as F
+
+    new = materialize(spark, new, job)
+    if path_exists(spark, path):
+        buckets = new.select(BUCKET)
+        if touched is not None:
+            buckets = buckets.unionByName(touched.select(BUCKET))
+        old = spark.read.parquet(path).join(F.broadcast(buckets.distinct()), BUCKET, "left_semi")
+        old = old.select(*new.columns)
+        rows = combine(old, new)
+    else:
+        rows = combine(new.where(F.lit(False)), new)
+    rows = materialize(spark, rows.select(*new.columns), job)
+    overwrite_partitions(rows, path, [BUCKET])
+    return spark.read.parquet(path)
