@@ -184,7 +184,21 @@ def _strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '{_EDGE}', '', 'g')"
 
 
-def chain_sql(channel_col: str) -> str:
+def _wells_sql(pairing: str) -> str:
+    if pairing == "well":
+        return "SELECT export_id, well, row_no, sample, target_conc, ref_conc, droplets FROM groups WHERE reason IS NULL"
+    return """SELECT * FROM (
+    SELECT coalesce(r.export_id, t.export_id) AS export_id, coalesce(r.ordinal, t.ordinal) AS ordinal, r.well,
+           coalesce(r.row_no, t.row_no) AS row_no, r.sample, t.conc AS target_conc, r.conc AS ref_conc, r.droplets
+    FROM (SELECT *, row_number() OVER (PARTITION BY export_id ORDER BY row_no) AS ordinal
+          FROM ch WHERE channel = 'ref') r
+    FULL OUTER JOIN (SELECT *, row_number() OVER (PARTITION BY export_id ORDER BY row_no) AS ordinal
+                     FROM ch WHERE channel = 'target') t
+      ON r.export_id = t.export_id AND r.ordinal = t.ordinal
+  ) WHERE sample IS NOT NULL"""
+
+
+def chain_sql(channel_col: str, pairing: str = "well") -> str:
     """WITH-clause of the analysis chain over the ``well_channels`` view."""
     conc = _strip_sql("conc")
     return f"""
@@ -222,8 +236,7 @@ WITH landed AS (
          CASE WHEN n_target >= 2 OR n_ref >= 2 THEN 'repeated_channel'
               WHEN sample IS NULL OR {_strip_sql('sample')} = '' THEN 'no_sample' END AS reason
   FROM grp2
-), wells AS (
-  SELECT export_id, well, row_no, sample, target_conc, ref_conc, droplets FROM groups WHERE reason IS NULL
+), wells AS ({_wells_sql(pairing)}
 ), ratios AS (
   SELECT *, coalesce(target_conc / nullif(ref_conc, 0), 0.0) AS ratio,
          coalesce(target_conc / nullif(ref_conc, 0), 0.0) * 100.0 AS pct_ratio,
@@ -278,6 +291,7 @@ WITH landed AS (
 
 
 CORRECTED_CHAIN_SQL = chain_sql("dye")
+POSITION_CHAIN_SQL = chain_sql("dye", "position")
 BASIC_CHAIN_SQL = chain_sql("target")
 
 SPLIT_CHANNELS_SQL = CORRECTED_CHAIN_SQL + "SELECT export_id, row_no, well, sample, channel, conc, droplets FROM ch"
@@ -353,6 +367,9 @@ CORRECTED_RATIOS_SQL = (
     "FROM cratios"
 )
 SUMMARY_CORRECTED_SQL = CORRECTED_CHAIN_SQL + "SELECT " + ", ".join(SUMMARY_CORRECTED_COLUMNS) + " FROM summary"
+CORRECTED_SUMMARY_BY_POSITION_SQL = (
+    POSITION_CHAIN_SQL + "SELECT " + ", ".join(SUMMARY_CORRECTED_COLUMNS) + " FROM summary"
+)
 SUMMARY_BASIC_SQL = (
     BASIC_CHAIN_SQL
     + """SELECT export_id,

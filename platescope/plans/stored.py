@@ -105,15 +105,28 @@ def upsert_current_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def replace_exports(spark: SparkSession, results: DataFrame, path: str, job: str, n_buckets: int = N_BUCKETS):
-    """Store per-export results; a rerun replaces each covered export's rows whole."""
+def replace_exports(
+    spark: SparkSession,
+    results: DataFrame,
+    path: str,
+    job: str,
+    covered: DataFrame | None = None,
+    n_buckets: int = N_BUCKETS,
+) -> DataFrame:
+    """Store per-export results; a rerun replaces each covered export's rows whole.
+
+    ``covered`` lists the export_ids this run recomputed (default: those in
+    ``results``), so an export that now has no result rows loses its old ones.
+    """
     new = store.with_bucket(results, ["export_id"], n_buckets)
+    ids = (covered if covered is not None else results).select("export_id").distinct()
+    touched = store.with_bucket(ids, ["export_id"], n_buckets)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
-        kept = old.join(fresh.select("export_id").distinct(), "export_id", "left_anti")
+        kept = old.join(ids, "export_id", "left_anti")
         return kept.unionByName(fresh)
 
-    return store.merge_buckets(spark, new, path, combine, job).drop(store.BUCKET)
+    return store.merge_buckets(spark, new, path, combine, job, touched).drop(store.BUCKET)
 
 
 def run_corrected_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -124,11 +137,15 @@ def run_corrected_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     """
     a = Analysis(raw, CORRECTED)
     flagged = store.materialize(spark, a.flagged, "corrected_analysis")
+    covered = store.materialize(spark, raw.select("export_id").distinct(), "corrected_analysis")
     summary = corrected_samples(pooling.pool_replicates(flagged), CORRECTED).select(*SUMMARY_CORRECTED_COLUMNS)
-    replace_exports(spark, sections.well_section(flagged, "corrected"), f"{out_dir}/wells", "corrected_wells")
-    replace_exports(spark, sections.outlier_section(flagged, "corrected"), f"{out_dir}/outliers", "corrected_outliers")
-    replace_exports(spark, a.rejected, f"{out_dir}/rejected", "corrected_rejected")
-    stored = replace_exports(spark, summary, f"{out_dir}/summary", "corrected_summary")
+    for name, table in [
+        ("wells", sections.well_section(flagged, "corrected")),
+        ("outliers", sections.outlier_section(flagged, "corrected")),
+        ("rejected", a.rejected),
+    ]:
+        replace_exports(spark, table, f"{out_dir}/{name}", f"corrected_{name}", covered)
+    stored = replace_exports(spark, summary, f"{out_dir}/summary", "corrected_summary", covered)
     return stored.select(*SUMMARY_CORRECTED_COLUMNS)
 
 
@@ -142,10 +159,14 @@ def run_basic_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) -> Dat
     """The whole basic job: rounded summary, wells and outliers, stored."""
     a = Analysis(raw, BASIC)
     flagged = store.materialize(spark, a.flagged, "basic_analysis")
-    replace_exports(spark, sections.well_section(flagged, "basic", BASIC), f"{out_dir}/wells", "basic_wells")
-    replace_exports(spark, sections.outlier_section(flagged, "basic", BASIC), f"{out_dir}/outliers", "basic_outliers")
+    covered = store.materialize(spark, raw.select("export_id").distinct(), "basic_analysis")
+    for name, table in [
+        ("wells", sections.well_section(flagged, "basic", BASIC)),
+        ("outliers", sections.outlier_section(flagged, "basic", BASIC)),
+    ]:
+        replace_exports(spark, table, f"{out_dir}/{name}", f"basic_{name}", covered)
     summary = basic_summary(pooling.pool_replicates(flagged), BASIC)
-    stored = replace_exports(spark, summary, f"{out_dir}/summary", "basic_summary")
+    stored = replace_exports(spark, summary, f"{out_dir}/summary", "basic_summary", covered)
     return stored.select(*summary.columns)
 
 
