@@ -184,6 +184,11 @@ def _strip_sql(expr: str) -> str:
     return f"regexp_replace({expr}, '{_EDGE}', '', 'g')"
 
 
+def latest_sql(col: str) -> str:
+    """SQL twin of ``landing.latest_value``: the latest non-null landed value."""
+    return f"arg_max({col}, ingest_ts) FILTER (WHERE {col} IS NOT NULL)"
+
+
 def _wells_sql(pairing: str) -> str:
     if pairing == "well":
         return "SELECT export_id, well, row_no, sample, target_conc, ref_conc, droplets FROM groups WHERE reason IS NULL"
@@ -203,8 +208,8 @@ def chain_sql(channel_col: str, pairing: str = "well") -> str:
     conc = _strip_sql("conc")
     return f"""
 WITH landed AS (
-  SELECT export_id, row_no, any_value(well) AS well, any_value(sample) AS sample,
-         any_value({channel_col}) AS dye, any_value(conc) AS conc, any_value(droplets) AS droplets
+  SELECT export_id, row_no, {latest_sql('well')} AS well, {latest_sql('sample')} AS sample,
+         {latest_sql(channel_col)} AS dye, {latest_sql('conc')} AS conc, {latest_sql('droplets')} AS droplets
   FROM well_channels WHERE {channel_col} IN ('FAM', 'HEX') GROUP BY export_id, row_no
 ), ch AS (
   SELECT export_id, row_no, well, sample, dye,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platescope.config import CORRECTED
 from platescope.functions import matches_ignoring_case_and_space
 from platescope.operators import pairing
-from platescope.plans.analysis import CORRECTED_CHAIN_SQL, _strip_sql
+from platescope.plans.analysis import CORRECTED_CHAIN_SQL, _strip_sql, latest_sql
 from platescope.plans.chain import Analysis
 from platescope.sources import tables
 from platescope.sources.landing import collapse_repeats
@@ -27,7 +27,7 @@ def _a(spark: SparkSession, tables_dir: str, how: str = "well") -> Analysis:
 
 def export_quality(a: Analysis, raw: DataFrame) -> DataFrame:
     """One quality line per export of the raw rows (plate_qc_summary)."""
-    exports = raw.groupBy("export_id").agg(F.any_value("plate_id").alias("plate_id"))
+    exports = raw.groupBy("export_id").agg(F.min("plate_id").alias("plate_id"))
     groups = a.well_groups.groupBy("export_id").agg(
         F.count_if(F.col("reason").isNull()).alias("n_wells"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
@@ -287,7 +287,7 @@ def unreadable_concentrations(spark: SparkSession, tables_dir: str) -> DataFrame
 
 PLATE_QC_SUMMARY_SQL = (
     CORRECTED_CHAIN_SQL
-    + """, ex AS (SELECT export_id, any_value(plate_id) AS plate_id FROM well_channels GROUP BY export_id),
+    + """, ex AS (SELECT export_id, min(plate_id) AS plate_id FROM well_channels GROUP BY export_id),
 g AS (SELECT export_id, count(*) FILTER (WHERE reason IS NULL) AS n_wells,
              count(*) FILTER (WHERE reason IS NOT NULL) AS n_rejected FROM groups GROUP BY export_id),
 f AS (SELECT export_id, count(*) FILTER (WHERE NOT kept) AS n_flagged,
@@ -361,12 +361,12 @@ SELECT n.export_id, n.sample, n.corr_pct_ratio_raw AS own_pct_ratio,
        d.sample AS denominator_sample, d.sample <> n.sample AS differs
 FROM ranked n LEFT JOIN ranked d ON n.export_id = d.export_id AND n.num_rank = d.den_rank"""
 )
-CHANNEL_LABEL_AUDIT_SQL = """
+CHANNEL_LABEL_AUDIT_SQL = f"""
 SELECT export_id, count(*) FILTER (WHERE dye IN ('FAM', 'HEX')) AS n_dye_rows,
        count(*) FILTER (WHERE target IN ('FAM', 'HEX')) AS n_target_rows,
        count(*) FILTER (WHERE target IS DISTINCT FROM dye) AS n_mismatch,
        count(*) FILTER (WHERE target IN ('FAM', 'HEX')) > 0 AS basic_usable
-FROM (SELECT export_id, row_no, any_value(target) AS target, any_value(dye) AS dye
+FROM (SELECT export_id, row_no, {latest_sql('target')} AS target, {latest_sql('dye')} AS dye
       FROM well_channels GROUP BY export_id, row_no)
 GROUP BY export_id"""
 DUPLICATE_CHANNEL_ROWS_SQL = """

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platescope.config import BASIC, CORRECTED
-from platescope.functions import utc_day
+from platescope.functions import parse_plain_decimal, utc_day
 from platescope.operators import sections
-from platescope.plans.analysis import CORRECTED_CHAIN_SQL, SUMMARY_BASIC_SQL
+from platescope.plans.analysis import CORRECTED_CHAIN_SQL, SUMMARY_BASIC_SQL, latest_sql
 from platescope.operators import pooling
 from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis, basic_summary, corrected_samples
 from platescope.sources import store, tables
@@ -48,15 +48,26 @@ def merge_landed(spark: SparkSession, batch: DataFrame, path: str, n_buckets: in
     new = store.with_bucket(landed_rows(batch), ["export_id"], n_buckets)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = old.unionByName(fresh)
-        keep = [c for c in LANDED_COLUMNS if c not in ("export_id", "row_no", "landed_ts")]
-        return both.groupBy("export_id", "row_no", store.BUCKET).agg(
-            *[F.any_value(c).alias(c) for c in keep], F.min("landed_ts").alias("landed_ts")
-        )
+        return merge_landings(old.unionByName(fresh), [store.BUCKET])
 
     return store.merge_buckets(spark, new, path, combine, "land_channel_rows").select(*LANDED_COLUMNS)
 
 
+def merge_landings(rows: DataFrame, extra_keys: list[str]) -> DataFrame:
+    """Collapse landed rows of the same sheet row from several merges.
+
+    Each column keeps its latest non-null value, as within one landing; the
+    earliest and latest landing times are kept.
+    """
+    keys = ["export_id", "row_no", *extra_keys]
+    keep = [c for c in rows.columns if c not in (*keys, "landed_ts", "last_landed_ts")]
+    latest = [F.max_by(F.col(c), F.when(F.col(c).isNotNull(), F.col("last_landed_ts"))).alias(c) for c in keep]
+    merged = rows.groupBy(*keys).agg(
+        *latest, F.min("landed_ts").alias("landed_ts"), F.max("last_landed_ts").alias("last_landed_ts")
+    )
+    return merged.withColumn("conc_value", parse_plain_decimal(F.col("conc_raw")))
+
+
 def land_channel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed channel rows, one per sheet row, landed into a stored table."""
     path = store.store_path(spark, "land_channel_rows", tables_dir, "landed")
@@ -82,11 +93,7 @@ def merge_current_rows(
     touched = store.with_bucket(latest.select("plate_id"), ["plate_id"], n_buckets)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
-        both = old.unionByName(fresh)
-        keep = [c for c in both.columns if c not in ("export_id", "row_no", store.BUCKET, "landed_ts")]
-        rows = both.groupBy("export_id", "row_no", store.BUCKET).agg(
-            *[F.any_value(c).alias(c) for c in keep], F.min("landed_ts").alias("landed_ts")
-        )
+        rows = merge_landings(old.unionByName(fresh), [store.BUCKET])
         stored_max = F.max(F.struct("exported_ts", "export_id")).over(Window.partitionBy("plate_id"))
         rows = rows.join(latest, "plate_id", "left").withColumn(
             "cur", F.greatest(stored_max, F.coalesce(F.col("known"), stored_max))
@@ -210,9 +217,9 @@ LAND_CHANNEL_ROWS_SQL = f"""SELECT export_id, plate_id, row_no, well, sample, ta
        CASE WHEN regexp_full_match({_CONC_TEXT}, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
             THEN TRY_CAST({_CONC_TEXT} AS DOUBLE) END AS conc_value,
        droplets, landed_ts
-FROM (SELECT export_id, row_no, any_value(plate_id) AS plate_id, any_value(well) AS well,
-             any_value(sample) AS sample, any_value(target) AS target, any_value(dye) AS dye,
-             any_value(conc) AS conc, any_value(droplets) AS droplets, min(ingest_ts) AS landed_ts
+FROM (SELECT export_id, row_no, {latest_sql('plate_id')} AS plate_id, {latest_sql('well')} AS well,
+             {latest_sql('sample')} AS sample, {latest_sql('target')} AS target, {latest_sql('dye')} AS dye,
+             {latest_sql('conc')} AS conc, {latest_sql('droplets')} AS droplets, min(ingest_ts) AS landed_ts
       FROM well_channels GROUP BY export_id, row_no)"""
 UPSERT_CURRENT_ROWS_SQL = f"""WITH cur AS (
   SELECT arg_max(export_id, (exported_ts, export_id)) AS export_id FROM plate_exports GROUP BY plate_id

@@ -23,7 +23,7 @@ def ingest_files(
     parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_parse")
     wb.workbook_rows(parsed).write.mode("overwrite").parquet(rows_path)
     wb.workbook_errors(parsed, files).write.mode("overwrite").parquet(errors_path)
-    return spark.read.parquet(rows_path), spark.read.parquet(errors_path)
+    return spark.read.schema(wb.ROW_SCHEMA).parquet(rows_path), spark.read.schema(wb.ERROR_SCHEMA).parquet(errors_path)
 
 
 def ingest_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:

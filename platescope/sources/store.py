@@ -74,7 +74,7 @@ def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
     survives executor loss, unlike a local checkpoint."""
     path = staging_path(spark, job)
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 BUCKET = "bucket"
@@ -107,11 +107,12 @@ def merge_buckets(
         buckets = new.select(BUCKET)
         if touched is not None:
             buckets = buckets.unionByName(touched.select(BUCKET))
-        old = spark.read.parquet(path).join(F.broadcast(buckets.distinct()), BUCKET, "left_semi")
+        old = spark.read.schema(new.schema).parquet(path)
+        old = old.join(F.broadcast(buckets.distinct()), BUCKET, "left_semi")
         old = old.select(*new.columns)
         rows = combine(old, new)
     else:
         rows = combine(new.where(F.lit(False)), new)
     rows = materialize(spark, rows.select(*new.columns), job)
     overwrite_partitions(rows, path, [BUCKET])
-    return spark.read.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

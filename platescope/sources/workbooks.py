@@ -51,6 +51,14 @@ PARSED_SCHEMA = T.StructType(
     ]
 )
 ROW_COLUMNS = ["file_id", "row_no", "well", "sample", "target", "dye", "conc", "droplets"]
+ROW_SCHEMA = T.StructType([f for f in PARSED_SCHEMA.fields if f.name in ROW_COLUMNS])
+ERROR_SCHEMA = T.StructType(
+    [
+        T.StructField("file_id", T.LongType()),
+        T.StructField("path", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
 
 _PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")

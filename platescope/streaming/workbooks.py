@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from platescope.sources import store, tables
 from platescope.sources import workbooks as wb
@@ -31,11 +32,13 @@ def ingest_handler(spark: SparkSession, out_dir: str, sheet: str = "Sheet"):
 
 
 def stored_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/rows").select(*wb.ROW_COLUMNS)
+    schema = T.StructType([*wb.ROW_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/rows").select(*wb.ROW_COLUMNS)
 
 
 def stored_errors(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/errors").select("file_id", "path", "reason")
+    schema = T.StructType([*wb.ERROR_SCHEMA.fields, T.StructField("batch_id", T.LongType())])
+    return spark.read.schema(schema).parquet(f"{out_dir}/errors").select("file_id", "path", "reason")
 
 
 def streaming_workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
