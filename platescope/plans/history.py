@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED
 from platescope.functions import utc_day, utc_month
+from platescope.operators.sequence import number_in_time_order
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL
 from platescope.plans.audits import PLATE_QC_SUMMARY_SQL, export_quality
 from platescope.plans.chain import Analysis
@@ -76,7 +77,12 @@ def summary_with_run_info(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each sample name followed across its plates' current exports over time."""
+    """Each sample name followed across its plates' current exports over time.
+
+    Visits are numbered per name by run time (ties by export_id) with the
+    previous visit's %IS; names are split into run-hour buckets so a name with
+    very many visits is never sorted in a single task.
+    """
     pe = tables.plate_exports(spark, tables_dir).select("export_id", "plate_id", "run_ts", "instrument_id")
     cur = current_exports(tables.plate_exports(spark, tables_dir)).select(
         F.col("current_export_id").alias("export_id")
@@ -85,16 +91,24 @@ def sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.col("sample") != CORRECTED.control) & (F.col("status") != "no_control")
     )
     visits = s.join(cur, "export_id", "left_semi").join(pe, "export_id")
-    w = Window.partitionBy("sample").orderBy("run_ts", "export_id")
-    return visits.select(
+    numbered = number_in_time_order(
+        visits.select("sample", "export_id", "plate_id", "run_ts", "instrument_id", "corr_pct_is", "status"),
+        key="sample",
+        ts="run_ts",
+        tie="export_id",
+        value="corr_pct_is",
+        number_col="visit_no",
+        prev_col="prev_pct_is",
+    )
+    return numbered.select(
         "sample",
         "export_id",
         "plate_id",
         "run_ts",
         "instrument_id",
-        F.row_number().over(w).cast("long").alias("visit_no"),
+        "visit_no",
         "corr_pct_is",
-        F.lag("corr_pct_is").over(w).alias("prev_pct_is"),
+        "prev_pct_is",
         "status",
     )
 
