@@ -1,11 +1,13 @@
 """Channel rows: the target (FAM) and reference (HEX) sheet rows of each export.
 
-Partitioning: ``channel_rows`` ends with one hash exchange on ``export_id``.
-Every later per-export step (pairing, replicate windows, pooling, the control
-window) groups or windows on keys that start with ``export_id``, so Spark
-reuses this partitioning and plans no further exchange up to the summary.
-Exports are bounded (at most 96 wells, two channels), so no partition key is
-hot.
+Partitioning: repeated landings are collapsed first by an aggregate on
+(export_id, row_no) whose partial step runs before its shuffle, so copies of
+one sheet row, however many, are reduced inside each input partition. The
+collapsed rows are then hash-partitioned once on ``export_id``. Every later
+per-export step (pairing, replicate windows, pooling, the control window)
+keys on ``export_id`` first, so Spark reuses that partitioning and plans no
+further exchange up to the summary. Exports are bounded (at most 96 wells,
+two channels), so no partition key is hot.
 """
 
 from __future__ import annotations

@@ -1,9 +1,10 @@
 """The analysis chain from landed channel rows to pooled, corrected samples.
 
-All steps are lazy DataFrame transformations. The plan has one scan of
-``well_channels``, a partial aggregate that collapses repeated landings, and
-one exchange on ``export_id``; pairing, replicate windows, pooling and the
-control window then run inside each partition.
+All steps are lazy DataFrame transformations. The plan has one pruned,
+filtered scan of ``well_channels``; an aggregate that collapses repeated
+landings, partially before its shuffle; and one exchange on ``export_id``,
+after which pairing, replicate windows, pooling and the control window run
+inside each partition.
 """
 
 from __future__ import annotations

@@ -65,15 +65,25 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fm
     )
 
 
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a staging folder this process created (never a path from an argument)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def staging_path(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/platescope-staging/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(spark: SparkSession, df: DataFrame, job: str) -> DataFrame:
+def materialize(spark: SparkSession, df: DataFrame, job: str, made: list[str] | None = None) -> DataFrame:
     """Write ``df`` to a fresh staging folder and read it back: a lineage cut that
-    survives executor loss, unlike a local checkpoint."""
+    survives executor loss, unlike a local checkpoint. The folder is appended
+    to ``made`` so the caller can remove it once nothing reads it."""
     path = staging_path(spark, job)
     df.write.parquet(path)
+    if made is not None:
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -102,7 +112,8 @@ def merge_buckets(
     """
     from pyspark.sql import functions as F
 
-    new = materialize(spark, new, job)
+    made: list[str] = []
+    new = materialize(spark, new, job, made)
     if path_exists(spark, path):
         buckets = new.select(BUCKET)
         if touched is not None:
@@ -113,6 +124,8 @@ def merge_buckets(
         rows = combine(old, new)
     else:
         rows = combine(new.where(F.lit(False)), new)
-    rows = materialize(spark, rows.select(*new.columns), job)
+    rows = materialize(spark, rows.select(*new.columns), job, made)
     overwrite_partitions(rows, path, [BUCKET])
+    for staged in made:
+        remove_own(spark, staged)
     return spark.read.schema(rows.schema).parquet(path)
