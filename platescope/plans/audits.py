@@ -427,3 +427,68 @@ UNREADABLE_CONCENTRATIONS_SQL = (
 FROM (SELECT l.export_id, l.conc AS conc_raw FROM landed l JOIN ch USING (export_id, row_no) WHERE ch.conc IS NULL)
 GROUP BY conc_raw"""
 )
+
+
+# ---------------------------------------------------------------- plate positions
+
+WELL_LABEL = r"^([A-P])0*([0-9]{1,2})$"
+
+
+def well_position_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality by plate position across all exports, to spot edge or column effects.
+
+    Well labels are read as a row letter and a column number ('A1' and 'A01'
+    are the same position); labels that are not positions form their own
+    group. Per position: wells analysed, the share flagged as outliers, the
+    share under the droplet threshold and the mean percent ratio of wells with
+    a reference reading above zero. Each position is a hot group by design;
+    the aggregate is computed partially before its shuffle.
+    """
+    f = _a(spark, tables_dir).flagged
+    label = F.upper(F.regexp_replace(F.col("well"), r"\s", ""))
+    pos = f.select(
+        F.regexp_extract(label, WELL_LABEL, 1).alias("row_letter"),
+        F.regexp_extract(label, WELL_LABEL, 2).alias("col_text"),
+        "kept",
+        "droplets",
+        "pct_ratio",
+        "ref_conc",
+    ).select(
+        F.when(F.col("row_letter") != "", F.col("row_letter")).alias("row_letter"),
+        F.when(F.col("col_text") != "", F.col("col_text").cast("int")).alias("col_no"),
+        "kept",
+        "droplets",
+        "pct_ratio",
+        "ref_conc",
+    )
+    g = pos.groupBy("row_letter", "col_no").agg(
+        F.count(F.lit(1)).alias("n_wells"),
+        F.count_if(~F.col("kept")).alias("n_flagged"),
+        F.count_if(F.col("droplets") < CORRECTED.min_droplets).alias("n_low"),
+        F.avg(F.when(F.col("ref_conc") > 0, F.col("pct_ratio"))).alias("mean_pct_ratio"),
+    )
+    return g.select(
+        "row_letter",
+        "col_no",
+        "n_wells",
+        (F.col("n_flagged") / F.col("n_wells")).alias("flagged_share"),
+        (F.col("n_low") / F.col("n_wells")).alias("low_share"),
+        "mean_pct_ratio",
+    )
+
+
+_LABEL_SQL = "upper(regexp_replace(well, '\\s', '', 'g'))"
+WELL_POSITION_EFFECTS_SQL = (
+    CORRECTED_CHAIN_SQL
+    + f""", pos AS (
+  SELECT nullif(regexp_extract({_LABEL_SQL}, '{WELL_LABEL}', 1), '') AS row_letter,
+         CAST(nullif(regexp_extract({_LABEL_SQL}, '{WELL_LABEL}', 2), '') AS INTEGER) AS col_no,
+         kept, droplets, pct_ratio, ref_conc
+  FROM flagged
+)
+SELECT row_letter, col_no, count(*) AS n_wells,
+       count(*) FILTER (WHERE NOT kept) / count(*) AS flagged_share,
+       count(*) FILTER (WHERE droplets < 12000) / count(*) AS low_share,
+       avg(CASE WHEN ref_conc > 0 THEN pct_ratio END) AS mean_pct_ratio
+FROM pos GROUP BY row_letter, col_no"""
+)

@@ -372,3 +372,41 @@ RETIRED_INSTRUMENT_RUNS_SQL = """SELECT * FROM (
               WHEN i.retired_ts IS NOT NULL AND pe.run_ts >= i.retired_ts THEN 'after_retirement' END AS issue
   FROM plate_exports pe LEFT JOIN instruments i ON i.instrument_id = pe.instrument_id
 ) WHERE issue IS NOT NULL"""
+
+
+# ---------------------------------------------------------------- landing latency
+
+LATE_HOURS = 24
+
+
+def landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long exports take to land, per reader and run month.
+
+    Latency is the time from an export's exported_ts to its first landed row.
+    Per reader (null or unknown its own group) and UTC run month: exports
+    landed, mean and maximum latency in hours, and how many landed more than
+    a day after export. Exports absent from plate_exports are left out.
+    """
+    first = tables.well_channels(spark, tables_dir).groupBy("export_id").agg(F.min("ingest_ts").alias("first_landed"))
+    pe = tables.plate_exports(spark, tables_dir).select("export_id", "instrument_id", "run_ts", "exported_ts")
+    hours = (F.unix_micros(F.col("first_landed")) - F.unix_micros(F.col("exported_ts"))) / F.lit(3.6e9)
+    j = first.join(pe, "export_id").select(
+        "instrument_id", utc_month(F.col("run_ts")).alias("run_month"), hours.alias("latency_h")
+    )
+    return j.groupBy("instrument_id", "run_month").agg(
+        F.count(F.lit(1)).alias("n_exports"),
+        F.avg("latency_h").alias("mean_latency_h"),
+        F.max("latency_h").alias("max_latency_h"),
+        F.count_if(F.col("latency_h") > LATE_HOURS).alias("n_late"),
+    )
+
+
+LANDING_LATENCY_SQL = f"""WITH first AS (SELECT export_id, min(ingest_ts) AS first_landed FROM well_channels GROUP BY export_id),
+j AS (
+  SELECT pe.instrument_id, {_UTC_MONTH} AS run_month,
+         (epoch_us(f.first_landed) - epoch_us(pe.exported_ts)) / 3.6e9 AS latency_h
+  FROM first f JOIN plate_exports pe ON pe.export_id = f.export_id
+)
+SELECT instrument_id, run_month, count(*) AS n_exports, avg(latency_h) AS mean_latency_h,
+       max(latency_h) AS max_latency_h, count(*) FILTER (WHERE latency_h > 24) AS n_late
+FROM j GROUP BY instrument_id, run_month"""
