@@ -114,3 +114,25 @@ def basic_summary(samples: DataFrame, params: AnalysisParams) -> DataFrame:
         "undefined",
         "droplets_sum",
     )
+
+
+def analyze(raw: DataFrame, profile: str = "corrected", pairing: str = "well") -> dict[str, DataFrame]:
+    """The report tables of one profile over raw channel rows.
+
+    ``profile`` is 'corrected' (channel from the dye column, background
+    corrected, %IS) or 'basic' (channel from the target column, rounded,
+    uncorrected). Returns lazy DataFrames: summary, outliers, wells and the
+    quarantined wells.
+    """
+    from platescope.config import BASIC
+    from platescope.operators import sections
+
+    params = CORRECTED if profile == "corrected" else BASIC
+    a = Analysis(raw, params, pairing)
+    summary = a.summary_corrected if profile == "corrected" else a.summary_basic
+    return {
+        "summary": summary,
+        "outliers": sections.outlier_section(a.flagged, profile, params),
+        "wells": sections.well_section(a.flagged, profile, params),
+        "rejected": a.rejected,
+    }

@@ -276,3 +276,10 @@ def files_from_folder(spark, path: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_ts"),
     )
+
+
+def read_workbooks(spark, path: str, sheet: str = "Sheet") -> tuple[DataFrame, DataFrame]:
+    """Read a folder of .xlsx exports: (channel rows, unusable files with reasons)."""
+    files = files_from_folder(spark, path)
+    parsed = parse_workbooks(files, sheet)
+    return workbook_rows(parsed), workbook_errors(parsed, files)
