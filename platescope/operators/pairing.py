@@ -38,6 +38,7 @@ def well_groups(ch: DataFrame) -> DataFrame:
         F.count_if(_is_ref()).alias("n_ref"),
         F.max(F.when(_is_target(), _cell())).alias("t"),
         F.max(F.when(_is_ref(), _cell())).alias("r"),
+        F.count_if(F.col("conc").isNull()).alias("n_unreadable"),
     )
     src = F.coalesce(F.col("r"), F.col("t"))
     reason = F.when((F.col("n_target") >= 2) | (F.col("n_ref") >= 2), F.lit("repeated_channel")).when(
@@ -55,6 +56,7 @@ def well_groups(ch: DataFrame) -> DataFrame:
         F.col("r.droplets").alias("hex_droplets"),
         "n_target",
         "n_ref",
+        "n_unreadable",
         reason.alias("reason"),
     )
 

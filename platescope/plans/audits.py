@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED
 from platescope.functions import matches_ignoring_case_and_space
-from platescope.operators import pairing
+from platescope.operators import pairing, qc
+from platescope.operators.pooling import by_export, exact_sum
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL, _strip_sql, latest_sql
 from platescope.plans.chain import Analysis
 from platescope.sources import tables
@@ -26,40 +27,62 @@ def _a(spark: SparkSession, tables_dir: str, how: str = "well") -> Analysis:
 
 
 def export_quality(a: Analysis, raw: DataFrame) -> DataFrame:
-    """One quality line per export of the raw rows (plate_qc_summary)."""
-    exports = raw.groupBy("export_id").agg(F.min("plate_id").alias("plate_id"))
-    groups = a.well_groups.groupBy("export_id").agg(
-        F.count_if(F.col("reason").isNull()).alias("n_wells"),
+    """One quality line per export of the raw rows (plate_qc_summary).
+
+    Written as one linear pipeline over the well groups, so the channel rows
+    are scanned, collapsed and shuffled once: quarantined wells travel with
+    the analysable ones under a null sample (which no analysable well has),
+    replicate flags and per-sample pools are computed as in the analysis, and
+    one aggregate per export counts them. Only the list of exports (two
+    columns) is read separately, to include exports without channel rows.
+    """
+    p = a.params
+    usable = F.col("reason").isNull()
+    groups = a.well_groups.withColumn("sample", F.when(usable, F.col("sample")))
+    flagged = qc.flagged_wells(groups, p)
+    kept = F.col("kept")
+    samples = flagged.groupBy("export_id", "sample").agg(
+        F.count(F.lit(1)).alias("n_all"),
+        F.count_if(kept).alias("n_kept"),
+        F.count_if(F.col("droplets") < p.min_droplets).alias("n_low"),
         F.count_if(F.col("reason").isNotNull()).alias("n_rejected"),
+        F.sum("n_unreadable").alias("n_unreadable"),
+        F.coalesce(exact_sum(F.when(kept, F.col("target_conc"))), F.lit(0.0)).alias("target_sum"),
+        F.coalesce(exact_sum(F.when(kept, F.col("ref_conc"))), F.lit(0.0)).alias("ref_sum"),
+        (exact_sum(F.col("target_conc")) / F.count("target_conc")).alias("target_mean_all"),
     )
-    wells = a.flagged.groupBy("export_id").agg(
-        F.count_if(~F.col("kept")).alias("n_flagged"),
-        F.count_if(F.col("droplets") < CORRECTED.min_droplets).alias("n_low"),
-    )
-    samples = a.corrected.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("n_samples"),
-        F.count_if(F.col("status") == "nd").alias("n_nd"),
-        F.max(F.col("sample") == CORRECTED.control).alias("has_control"),
+    pooled = F.col("sample").isNotNull() & (F.col("n_kept") > 0)
+    is_ctl = F.col("sample") == F.lit(p.control)
+    ctl = F.max(F.when(is_ctl & pooled, F.col("target_mean_all"))).over(by_export())
+    has_ctl = F.max(is_ctl & pooled).over(by_export())
+    corr = F.when(is_ctl & (F.col("n_kept") == F.col("n_all")), F.lit(0.0)).otherwise(
+        F.col("target_sum") - F.col("n_kept") * F.col("_ctl")
     )
-    unreadable = a.channels.groupBy("export_id").agg(F.count_if(F.col("conc").isNull()).alias("n_unreadable_conc"))
-    out = (
-        exports.join(groups, "export_id", "left")
-        .join(wells, "export_id", "left")
-        .join(samples, "export_id", "left")
-        .join(unreadable, "export_id", "left")
+    nd = F.col("_has_ctl") & (corr > 0) & (F.col("ref_sum") == 0)
+    s = samples.withColumn("_ctl", ctl).withColumn("_has_ctl", F.coalesce(has_ctl, F.lit(False)))
+    analysed = F.col("sample").isNotNull()
+    per_export = s.groupBy("export_id").agg(
+        F.sum(F.when(analysed, F.col("n_all"))).alias("n_wells"),
+        F.sum("n_rejected").alias("n_rejected"),
+        F.sum(F.when(analysed, F.col("n_all") - F.col("n_kept"))).alias("n_flagged"),
+        F.sum(F.when(analysed, F.col("n_low"))).alias("n_low"),
+        F.count_if(pooled).alias("n_samples"),
+        F.count_if(pooled & nd).alias("n_nd"),
+        F.max("_has_ctl").alias("has_control"),
+        F.sum("n_unreadable").alias("n_unreadable_conc"),
     )
+    exports = raw.groupBy("export_id").agg(F.min("plate_id").alias("plate_id"))
+    out = exports.join(per_export, "export_id", "left")
     zero = F.lit(0).cast("long")
+    counts = ["n_wells", "n_rejected", "n_flagged", "n_low", "n_samples", "n_nd"]
     return out.select(
         "export_id",
         "plate_id",
-        *[
-            F.coalesce(F.col(c), zero).alias(c)
-            for c in ["n_wells", "n_rejected", "n_flagged", "n_low", "n_samples", "n_nd"]
-        ],
+        *[F.coalesce(F.col(c).cast("long"), zero).alias(c) for c in counts],
         F.when(F.coalesce(F.col("has_control"), F.lit(False)), F.lit("ok")).otherwise(F.lit("no_control")).alias(
             "control_status"
         ),
-        F.coalesce(F.col("n_unreadable_conc"), zero).alias("n_unreadable_conc"),
+        F.coalesce(F.col("n_unreadable_conc").cast("long"), zero).alias("n_unreadable_conc"),
     )
 
 

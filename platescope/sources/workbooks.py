@@ -6,7 +6,9 @@ Spark has no Excel source, so each file is read inside an Arrow-batched
 below is a small helper, not a general spreadsheet library. It resolves the
 data sheet by name, reads shared and inline strings, places sparse cells by
 their reference and reports an unusable file with a reason instead of
-failing the job.
+failing the job. Arrow input batches are capped by
+``spark.sql.execution.arrow.maxBytesPerBatch`` (64 MB by default), so a task
+holds a bounded amount of file bytes at a time.
 """
 
 from __future__ import annotations
