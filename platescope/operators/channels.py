@@ -29,7 +29,11 @@ def channel_rows(raw: DataFrame, params: AnalysisParams = CORRECTED) -> DataFram
     padded text) are dropped before the scan leaves Parquet.
     """
     ch = params.channel_col
-    picked = raw.where(F.col(ch).isin(params.target_channel, params.ref_channel))
+    # export_id is never null; stating it here keeps every branch of a job on
+    # the same plan, so filters Spark infers from joins do not stop it from
+    # reusing this scan and exchange.
+    keyed = F.col("export_id").isNotNull()
+    picked = raw.where(keyed & F.col(ch).isin(params.target_channel, params.ref_channel))
     landed = collapse_repeats(picked, ["well", "sample", ch, "conc", "droplets"])
     return landed.repartition("export_id").select(
         "export_id",
