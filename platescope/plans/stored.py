@@ -144,7 +144,7 @@ def run_corrected_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     """
     a = Analysis(raw, CORRECTED)
     flagged = store.materialize(spark, a.flagged, "corrected_analysis")
-    covered = store.materialize(spark, raw.select("export_id").distinct(), "corrected_analysis")
+    covered = raw.select("export_id").distinct()
     summary = corrected_samples(pooling.pool_replicates(flagged), CORRECTED).select(*SUMMARY_CORRECTED_COLUMNS)
     for name, table in [
         ("wells", sections.well_section(flagged, "corrected")),
@@ -166,7 +166,7 @@ def run_basic_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) -> Dat
     """The whole basic job: rounded summary, wells and outliers, stored."""
     a = Analysis(raw, BASIC)
     flagged = store.materialize(spark, a.flagged, "basic_analysis")
-    covered = store.materialize(spark, raw.select("export_id").distinct(), "basic_analysis")
+    covered = raw.select("export_id").distinct()
     for name, table in [
         ("wells", sections.well_section(flagged, "basic", BASIC)),
         ("outliers", sections.outlier_section(flagged, "basic", BASIC)),

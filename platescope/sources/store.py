@@ -112,19 +112,18 @@ def merge_buckets(
     """
     from pyspark.sql import functions as F
 
+    if not path_exists(spark, path):
+        first = combine(new.where(F.lit(False)), new).select(*new.columns)
+        overwrite_partitions(first, path, [BUCKET])
+        return spark.read.schema(first.schema).parquet(path)
     made: list[str] = []
     new = materialize(spark, new, job, made)
-    if path_exists(spark, path):
-        buckets = new.select(BUCKET)
-        if touched is not None:
-            buckets = buckets.unionByName(touched.select(BUCKET))
-        old = spark.read.schema(new.schema).parquet(path)
-        old = old.join(F.broadcast(buckets.distinct()), BUCKET, "left_semi")
-        old = old.select(*new.columns)
-        rows = combine(old, new)
-    else:
-        rows = combine(new.where(F.lit(False)), new)
-    rows = materialize(spark, rows.select(*new.columns), job, made)
+    buckets = new.select(BUCKET)
+    if touched is not None:
+        buckets = buckets.unionByName(touched.select(BUCKET))
+    old = spark.read.schema(new.schema).parquet(path)
+    old = old.join(F.broadcast(buckets.distinct()), BUCKET, "left_semi").select(*new.columns)
+    rows = materialize(spark, combine(old, new).select(*new.columns), job, made)
     overwrite_partitions(rows, path, [BUCKET])
     for staged in made:
         remove_own(spark, staged)
