@@ -253,10 +253,24 @@ def ship_with_tasks(module_name: str) -> None:
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
 
 
+def spread_files(files: DataFrame) -> DataFrame:
+    """Give parsing at least one task per core.
+
+    A scan of a small table can arrive as a single partition, which would
+    parse every file in one Python worker; then the files are dealt round
+    robin over the default parallelism. Large scans already have many
+    partitions and are left alone, so their bytes are not shuffled.
+    """
+    target = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < target:
+        return files.repartition(target)
+    return files
+
+
 def parse_workbooks(files: DataFrame, sheet: str = "Sheet") -> DataFrame:
     """files(file_id, content) -> one row per sheet data row, or one error row per unusable file."""
     ship_with_tasks(__name__)
-    return files.select("file_id", "content").mapInArrow(_parse_batches(sheet), PARSED_SCHEMA)
+    return spread_files(files.select("file_id", "content")).mapInArrow(_parse_batches(sheet), PARSED_SCHEMA)
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:
