@@ -1,4 +1,4 @@
-"""The corrected summary exactly as the original single-plate analysis computed it.
+"""The corrected summary exactly as the earlier single-workbook reports computed it.
 
 Kept to compare old reports with new ones. It reproduces, on purpose:
 
@@ -10,7 +10,7 @@ Kept to compare old reports with new ones. It reproduces, on purpose:
 * no forced zero for the control's self-correction (float residue stays);
 * clamping by "not > 0 becomes 0" (so 0/0 prints 0), and x/0 printed as ND.
 
-Without a usable control the original stopped with an error; here the
+Without a usable control those reports stopped with an error; here the
 export's corrected values are null and ``no_control`` is true.
 """
 
@@ -25,7 +25,7 @@ from platescope.sources import tables
 
 
 def legacy_summary(samples: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
-    """Pooled samples (from positional wells) -> the summary as originally computed."""
+    """Pooled samples (from positional wells) -> the summary as the earlier reports computed it."""
     export = Window.partitionBy("export_id")
     ctl = F.max(F.when(F.col("sample") == params.control, F.struct("target_mean_all", "target_sum"))).over(export)
     s = (
@@ -37,7 +37,7 @@ def legacy_summary(samples: DataFrame, params: AnalysisParams = CORRECTED) -> Da
     j = s.join(den, ["export_id", "num_rank"], "left")
     corr = F.col("target_sum") - F.col("n_kept") * F.col("_ctl.target_mean_all")
     ratio = F.try_divide(F.col("corr"), F.col("den_ref_sum"))
-    # x/0 with x > 0 was infinite in the original and printed as ND; 0/0 was NaN and clamped to 0.
+    # x/0 with x > 0 was infinite in the earlier reports and printed as ND; 0/0 was NaN and clamped to 0.
     nd = (F.col("den_ref_sum") == 0) & (F.col("corr") > 0)
     pct = ratio * F.lit(100.0)
     pct_is = pct * F.lit(params.is_factor)
@@ -62,6 +62,6 @@ def legacy_summary(samples: DataFrame, params: AnalysisParams = CORRECTED) -> Da
 
 
 def legacy_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The corrected summary as originally computed, defects included, for comparison."""
+    """The corrected summary as the earlier reports computed it, defects included, for comparison."""
     a = Analysis(tables.well_channels(spark, tables_dir), CORRECTED, "position")
     return legacy_summary(a.samples)

@@ -1,4 +1,7 @@
-"""Small plates built by the tests, in the shape of landed ``well_channels`` rows."""
+"""Small plates built by the tests, in the shape of landed ``well_channels`` rows.
+
+All values are made up for the tests; sample names are placeholders, not patients.
+"""
 
 from __future__ import annotations
 
@@ -24,7 +27,7 @@ SCHEMA = T.StructType(
 
 LANDED = datetime(2025, 3, 1, 9, 0, 0)
 
-# The golden plate: (well, sample, FAM copies, HEX copies, droplets).
+# The golden plate, made up for the tests: (well, sample, FAM copies, HEX copies, droplets).
 GOLDEN = [
     ("A01", "S1", "50", "100", 15000),
     ("A02", "S2", "4", "200", 15000),

@@ -50,9 +50,8 @@ def canon(rows):
 
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
 def tables_dir(request, tables_root):
-    return os.path.join(tables_root, request.param) if request.param == "odd" and os.path.isdir(
-        os.path.join(tables_root, "odd")
-    ) else os.path.join(tables_root, "sf0.001" if request.param == "odd" else request.param)
+    """The small tables with nulls, repeated rows and keys, and the smallest scale."""
+    return os.path.join(tables_root, request.param)
 
 
 @pytest.fixture(scope="module")

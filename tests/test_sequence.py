@@ -1,4 +1,4 @@
-"""Time-ordered numbering per key against a brute-force numbering."""
+"""Time-ordered numbering per key against a brute-force numbering (events made up for the test)."""
 
 from __future__ import annotations
 
