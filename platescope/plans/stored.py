@@ -38,6 +38,18 @@ LANDED_COLUMNS = [
 ]
 
 
+def landed_rows_of(spark: SparkSession, path: str, exports: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+    """Stored landed rows of the given exports, reading only their buckets.
+
+    The bucket ids (at most ``n_buckets``) become a partition filter, so
+    Spark skips every other bucket's files before the export-level semi-join.
+    """
+    ids = exports.select("export_id").distinct()
+    buckets = store.bucket_ids(store.with_bucket(ids, ["export_id"], n_buckets))
+    stored_rows = spark.read.parquet(path).where(F.col(store.BUCKET).isin(buckets))
+    return stored_rows.join(ids, "export_id", "left_semi").select(*LANDED_COLUMNS)
+
+
 def merge_landed(spark: SparkSession, batch: DataFrame, path: str, n_buckets: int = N_BUCKETS) -> DataFrame:
     """Land a batch of raw channel rows into the stored table at ``path``.
 

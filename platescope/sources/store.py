@@ -97,6 +97,11 @@ def with_bucket(df: DataFrame, cols: list[str], n_buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
 
 
+def bucket_ids(buckets: DataFrame) -> list[int]:
+    """The distinct bucket ids of ``buckets`` (at most the bucket count, so bounded)."""
+    return sorted(r[0] for r in buckets.select(BUCKET).distinct().collect())
+
+
 def merge_buckets(
     spark: SparkSession, new: DataFrame, path: str, combine, job: str, touched: DataFrame | None = None
 ) -> DataFrame:
@@ -104,9 +109,9 @@ def merge_buckets(
 
     ``new`` carries the ``bucket`` column. ``combine(old, new)`` returns the
     rows each touched bucket should hold, given its stored rows and the new
-    ones. Stored buckets are found with a semi-join on the touched bucket ids
-    (at most ``n_buckets`` values, so broadcasting them is bounded), which
-    lets Spark prune the other partitions. The combined rows are written to
+    ones. Only the touched buckets are read: their ids (at most the bucket
+    count, so a bounded list) become a partition filter that Spark prunes
+    statically. The combined rows are written to
     staging first, so the overwrite never reads the files it replaces.
     Reruns with the same input give the same table.
     """
@@ -122,7 +127,7 @@ def merge_buckets(
     if touched is not None:
         buckets = buckets.unionByName(touched.select(BUCKET))
     old = spark.read.schema(new.schema).parquet(path)
-    old = old.join(F.broadcast(buckets.distinct()), BUCKET, "left_semi").select(*new.columns)
+    old = old.where(F.col(BUCKET).isin(bucket_ids(buckets))).select(*new.columns)
     rows = materialize(spark, combine(old, new).select(*new.columns), job, made)
     overwrite_partitions(rows, path, [BUCKET])
     for staged in made:
