@@ -1,7 +1,7 @@
 """Jobs that keep stored tables: landed rows, current exports, analysis results.
 
 Stored tables are Parquet folders under the shared checkpoint folder,
-partitioned by a hash bucket of their merge key. A run rewrites only the
+partitioned by blocks of consecutive export (or plate) ids. A run rewrites only the
 buckets its input touches (see ``store.merge_buckets``), so reruns and
 restarts are idempotent: the same input always leaves the same table.
 """
@@ -22,7 +22,8 @@ from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis, basic_su
 from platescope.sources import store, tables
 from platescope.sources.landing import land_channel_rows as landed_rows
 
-N_BUCKETS = 64
+# Consecutive export or plate ids stored per partition of a stored table.
+BLOCK = 4096
 LANDED_COLUMNS = [
     "export_id",
     "plate_id",
@@ -38,26 +39,26 @@ LANDED_COLUMNS = [
 ]
 
 
-def landed_rows_of(spark: SparkSession, path: str, exports: DataFrame, n_buckets: int = N_BUCKETS) -> DataFrame:
+def landed_rows_of(spark: SparkSession, path: str, exports: DataFrame, block: int = BLOCK) -> DataFrame:
     """Stored landed rows of the given exports, reading only their buckets.
 
-    The bucket ids (at most ``n_buckets``) become a partition filter, so
+    The ids' blocks become a partition filter, so
     Spark skips every other bucket's files before the export-level semi-join.
     """
     ids = exports.select("export_id").distinct()
-    buckets = store.bucket_ids(store.with_bucket(ids, ["export_id"], n_buckets))
+    buckets = store.bucket_ids(store.with_bucket(ids, "export_id", block))
     stored_rows = spark.read.parquet(path).where(F.col(store.BUCKET).isin(buckets))
     return stored_rows.join(ids, "export_id", "left_semi").select(*LANDED_COLUMNS)
 
 
-def merge_landed(spark: SparkSession, batch: DataFrame, path: str, n_buckets: int = N_BUCKETS) -> DataFrame:
+def merge_landed(spark: SparkSession, batch: DataFrame, path: str, block: int = BLOCK) -> DataFrame:
     """Land a batch of raw channel rows into the stored table at ``path``.
 
     One row per (export_id, row_no): a repeat, identical or landed later,
     counts once and keeps its earliest landing time. Buckets follow
     export_id, so one export's rows are rewritten together.
     """
-    new = store.with_bucket(landed_rows(batch), ["export_id"], n_buckets)
+    new = store.with_bucket(landed_rows(batch), "export_id", block)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
         return merge_landings(old.unionByName(fresh), [store.BUCKET])
@@ -87,7 +88,7 @@ def land_channel_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def merge_current_rows(
-    spark: SparkSession, batch: DataFrame, exports: DataFrame, path: str, n_buckets: int = N_BUCKETS
+    spark: SparkSession, batch: DataFrame, exports: DataFrame, path: str, block: int = BLOCK
 ) -> DataFrame:
     """Merge channel rows of new exports into a table holding each plate's current export.
 
@@ -100,9 +101,9 @@ def merge_current_rows(
     """
     facts = exports.select("export_id", "plate_id", "exported_ts")
     landed = landed_rows(batch).drop("plate_id").join(facts, "export_id")
-    new = store.with_bucket(landed, ["plate_id"], n_buckets)
+    new = store.with_bucket(landed, "plate_id", block)
     latest = facts.groupBy("plate_id").agg(F.max(F.struct("exported_ts", "export_id")).alias("known"))
-    touched = store.with_bucket(latest.select("plate_id"), ["plate_id"], n_buckets)
+    touched = store.with_bucket(latest.select("plate_id"), "plate_id", block)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
         rows = merge_landings(old.unionByName(fresh), [store.BUCKET])
@@ -130,16 +131,16 @@ def replace_exports(
     path: str,
     job: str,
     covered: DataFrame | None = None,
-    n_buckets: int = N_BUCKETS,
+    block: int = BLOCK,
 ) -> DataFrame:
     """Store per-export results; a rerun replaces each covered export's rows whole.
 
     ``covered`` lists the export_ids this run recomputed (default: those in
     ``results``), so an export that now has no result rows loses its old ones.
     """
-    new = store.with_bucket(results, ["export_id"], n_buckets)
+    new = store.with_bucket(results, "export_id", block)
     ids = (covered if covered is not None else results).select("export_id").distinct()
-    touched = store.with_bucket(ids, ["export_id"], n_buckets)
+    touched = store.with_bucket(ids, "export_id", block)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
         kept = old.join(ids, "export_id", "left_anti")

@@ -90,15 +90,21 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, made: list[str] |
 BUCKET = "bucket"
 
 
-def with_bucket(df: DataFrame, cols: list[str], n_buckets: int) -> DataFrame:
-    """Add the storage bucket: a stable hash of ``cols`` modulo ``n_buckets``."""
+def with_bucket(df: DataFrame, id_col: str, block: int) -> DataFrame:
+    """Add the storage bucket: the block of ``block`` consecutive ids holding ``id_col``.
+
+    Ids are issued in order, so a batch of fresh exports or plates falls into
+    few blocks and a merge rewrites only those; results never depend on it,
+    only the amount rewritten does.
+    """
     from pyspark.sql import functions as F
 
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*cols), F.lit(n_buckets)).cast("int"))
+    return df.withColumn(BUCKET, F.floor(F.col(id_col) / F.lit(block)).cast("long"))
 
 
 def bucket_ids(buckets: DataFrame) -> list[int]:
-    """The distinct bucket ids of ``buckets`` (at most the bucket count, so bounded)."""
+    """The distinct bucket ids of ``buckets``: one per block of ids touched by a
+    merge, far fewer than the rows, so a small list for a partition filter."""
     return sorted(r[0] for r in buckets.select(BUCKET).distinct().collect())
 
 
@@ -109,9 +115,8 @@ def merge_buckets(
 
     ``new`` carries the ``bucket`` column. ``combine(old, new)`` returns the
     rows each touched bucket should hold, given its stored rows and the new
-    ones. Only the touched buckets are read: their ids (at most the bucket
-    count, so a bounded list) become a partition filter that Spark prunes
-    statically. The combined rows are written to
+    ones. Only the touched buckets are read: their ids (one per id block)
+    become a partition filter that Spark prunes statically. The combined rows are written to
     staging first, so the overwrite never reads the files it replaces.
     Reruns with the same input give the same table.
     """
