@@ -47,7 +47,7 @@ def landed_rows_of(spark: SparkSession, path: str, exports: DataFrame, block: in
     """
     ids = exports.select("export_id").distinct()
     buckets = store.bucket_ids(store.with_bucket(ids, "export_id", block))
-    stored_rows = spark.read.parquet(path).where(F.col(store.BUCKET).isin(buckets))
+    stored_rows = spark.read.parquet(path).where(F.col(store.BUCKET).isin(buckets) & F.col("export_id").isNotNull())
     return stored_rows.join(ids, "export_id", "left_semi").select(*LANDED_COLUMNS)
 
 
@@ -113,7 +113,7 @@ def merge_current_rows(
         )
         return rows.where(F.col("export_id") == F.col("cur.export_id")).drop("known", "cur")
 
-    merged = store.merge_buckets(spark, new, path, combine, "upsert_current_rows", touched)
+    merged = store.merge_buckets(spark, new, path, combine, "upsert_current_rows", touched, id_col="plate_id")
     return merged.select(*LANDED_COLUMNS)
 
 

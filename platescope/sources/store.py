@@ -109,15 +109,23 @@ def bucket_ids(buckets: DataFrame) -> list[int]:
 
 
 def merge_buckets(
-    spark: SparkSession, new: DataFrame, path: str, combine, job: str, touched: DataFrame | None = None
+    spark: SparkSession,
+    new: DataFrame,
+    path: str,
+    combine,
+    job: str,
+    touched: DataFrame | None = None,
+    id_col: str = "export_id",
 ) -> DataFrame:
     """Merge bucketed rows into the table at ``path``, rewriting only touched buckets.
 
     ``new`` carries the ``bucket`` column. ``combine(old, new)`` returns the
     rows each touched bucket should hold, given its stored rows and the new
     ones. Only the touched buckets are read: their ids (one per id block)
-    become a partition filter that Spark prunes statically. The combined rows are written to
-    staging first, so the overwrite never reads the files it replaces.
+    become a partition filter that Spark prunes statically. The combined rows
+    are written to staging first, so the overwrite never reads the files it
+    replaces. A touched bucket left without rows gets one placeholder row
+    (null ``id_col``), so its old files are replaced too; readers skip it.
     Reruns with the same input give the same table.
     """
     from pyspark.sql import functions as F
@@ -125,16 +133,30 @@ def merge_buckets(
     if not path_exists(spark, path):
         first = combine(new.where(F.lit(False)), new).select(*new.columns)
         overwrite_partitions(first, path, [BUCKET])
-        return spark.read.schema(first.schema).parquet(path)
+        return read_stored(spark, path, first.schema, id_col)
     made: list[str] = []
     new = materialize(spark, new, job, made)
     buckets = new.select(BUCKET)
     if touched is not None:
         buckets = buckets.unionByName(touched.select(BUCKET))
-    old = spark.read.schema(new.schema).parquet(path)
-    old = old.where(F.col(BUCKET).isin(bucket_ids(buckets))).select(*new.columns)
+    ids = bucket_ids(buckets)
+    old = read_stored(spark, path, new.schema, id_col).where(F.col(BUCKET).isin(ids)).select(*new.columns)
     rows = materialize(spark, combine(old, new).select(*new.columns), job, made)
+    filled = set(bucket_ids(rows))
+    empty = [b for b in ids if b not in filled]
+    if empty:
+        blanks = spark.createDataFrame([(b,) for b in empty], f"{BUCKET} long").select(
+            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET], BUCKET
+        )
+        rows = rows.unionByName(blanks.select(*rows.columns))
     overwrite_partitions(rows, path, [BUCKET])
     for staged in made:
         remove_own(spark, staged)
-    return spark.read.schema(rows.schema).parquet(path)
+    return read_stored(spark, path, rows.schema, id_col)
+
+
+def read_stored(spark: SparkSession, path: str, schema, id_col: str) -> DataFrame:
+    """A stored table without its placeholder rows."""
+    from pyspark.sql import functions as F
+
+    return spark.read.schema(schema).parquet(path).where(F.col(id_col).isNotNull())

@@ -49,7 +49,8 @@ def summary_batch_handler(spark: SparkSession, out_dir: str, params: AnalysisPar
 
 
 def stored_summary(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/summary").select(*SUMMARY_CORRECTED_COLUMNS)
+    summary = spark.read.parquet(f"{out_dir}/summary")
+    return summary.where(F.col("export_id").isNotNull()).select(*SUMMARY_CORRECTED_COLUMNS)
 
 
 def streaming_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,3 +101,13 @@ def test_rerun_replaces_an_export_whole(spark, scratch_dir):
     out = stored.replace_exports(spark, Analysis(fewer, CORRECTED).summary_corrected, path, "t")
     assert out.where("export_id = 1").count() == 5
     assert rows_of(out.where("export_id = 2"), "sample") == [("S1",)]
+
+
+def test_a_block_emptied_by_a_merge_loses_its_old_rows(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "summary")
+    stored.replace_exports(spark, Analysis(plates.golden(spark), CORRECTED).summary_corrected, path, "t", block=1)
+    covered = spark.createDataFrame([(1,)], "export_id long")
+    nothing = Analysis(plates.golden(spark), CORRECTED).summary_corrected.where("false")
+    out = stored.replace_exports(spark, nothing, path, "t", covered, block=1)
+    assert out.count() == 0
+    assert spark.read.parquet(path).where("export_id IS NOT NULL").count() == 0
