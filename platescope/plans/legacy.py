@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
+from platescope.plans.analysis import POSITION_CHAIN_SQL
 from platescope.plans.chain import Analysis
 from platescope.sources import tables
 
@@ -65,3 +66,31 @@ def legacy_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corrected summary as the earlier reports computed it, defects included, for comparison."""
     a = Analysis(tables.well_channels(spark, tables_dir), CORRECTED, "position")
     return legacy_summary(a.samples)
+
+
+# ---------------------------------------------------------------- reference SQL
+
+_LEGACY_PCT = "n_corr / nullif(den_ref_sum, 0) * 100.0"
+LEGACY_CORRECTED_SUMMARY_SQL = (
+    POSITION_CHAIN_SQL
+    + f""", lg AS (
+  SELECT p.*, c.ctl_mean AS lc_mean, c.background AS lc_bg, c.export_id IS NOT NULL AS lc_has,
+         row_number() OVER (PARTITION BY p.export_id ORDER BY p.first_row, p.sample) AS num_rank,
+         row_number() OVER (PARTITION BY p.export_id ORDER BY p.first_kept_row, p.sample) AS den_rank
+  FROM pooled p LEFT JOIN ctl c ON c.export_id = p.export_id
+), j AS (
+  SELECT n.*, d.ref_sum AS den_ref_sum, n.target_sum - n.n_kept * n.lc_mean AS n_corr
+  FROM lg n LEFT JOIN lg d ON d.export_id = n.export_id AND d.den_rank = n.num_rank
+)
+SELECT export_id, num_rank AS sample_pos, sample, target_sum AS bcr_abl1,
+       CASE WHEN NOT lc_has THEN NULL WHEN n_corr > 0 THEN n_corr ELSE 0.0 END AS corr_bcr_abl1,
+       ref_sum AS abl1,
+       CASE WHEN den_ref_sum = 0 AND n_corr > 0 THEN NULL WHEN NOT lc_has THEN NULL
+            WHEN {_LEGACY_PCT} > 0 THEN {_LEGACY_PCT} ELSE 0.0 END AS corr_pct_ratio,
+       CASE WHEN den_ref_sum = 0 AND n_corr > 0 THEN NULL WHEN NOT lc_has THEN NULL
+            WHEN {_LEGACY_PCT} * CAST(0.89 AS DOUBLE) > 0 THEN {_LEGACY_PCT} * CAST(0.89 AS DOUBLE)
+            ELSE 0.0 END AS corr_pct_is,
+       coalesce(den_ref_sum = 0 AND n_corr > 0, false) AND lc_has AS nd,
+       droplets_sum AS droplets, lc_bg AS background, NOT lc_has AS no_control
+FROM j"""
+)
