@@ -199,3 +199,16 @@ def write_reports(lines: DataFrame, path: str) -> None:
         .partitionBy("export_id")
         .text(path)
     )
+
+
+def read_reports(spark, path: str) -> DataFrame:
+    """Written reports read back as (export_id, line_no, line), line_no 1-based in file order.
+
+    Each export's report is one file, read in order within its split, so the
+    row id Spark assigns while reading increases with the position in the file.
+    """
+    from pyspark.sql import Window
+
+    text = spark.read.text(path).select("export_id", F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
+    order = Window.partitionBy("export_id").orderBy("_pos")
+    return text.select("export_id", F.row_number().over(order).cast("long").alias("line_no"), "line")

@@ -87,7 +87,7 @@ def _write_and_read(spark: SparkSession, tables_dir: str, profile: str, out_dir:
     lines = build_reports(spark, raw, profile)
     path = out_dir or store.store_path(spark, f"{profile}_reports", tables_dir, "reports")
     report.write_reports(lines, path)
-    return spark.read.text(path).select("export_id", F.col("value").alias("line"))
+    return report.read_reports(spark, path)
 
 
 def corrected_reports(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

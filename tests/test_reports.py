@@ -80,6 +80,8 @@ def test_written_reports_one_file_per_export_and_rerun_replaces(spark, scratch_d
         with open(files[0], encoding="utf-8") as fh:
             text = fh.read().split("\n")[:-1]
         assert text == lines_of(lines, int(d.rsplit("=", 1)[1]))
+    back = report.read_reports(spark, out).where("export_id = 2").orderBy("line_no").collect()
+    assert [r["line"] for r in back] == lines_of(lines, 2) and [r["line_no"] for r in back] == list(range(1, len(back) + 1))
     summary = Analysis(raw, CORRECTED).summary_corrected.where("export_id = 1").orderBy("sample_pos").collect()
     with open(glob.glob(os.path.join(dirs[0], "part-*"))[0], encoding="utf-8") as fh:
         parsed = list(csv.reader(fh))
