@@ -55,9 +55,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str], fmt: str = "parquet") -> None:
-    """Write ``df``; the partitions it holds replace their stored versions, others stay."""
+    """Write ``df``; the partitions it holds replace their stored versions, others stay.
+
+    The rows are rebalanced by the partition columns first, so each partition
+    is written by few tasks (few files), while adaptive execution still
+    splits a partition that holds an outsized share of the rows.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *partition_cols)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .format(fmt)
