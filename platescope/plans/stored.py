@@ -22,8 +22,12 @@ from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis, basic_su
 from platescope.sources import store, tables
 from platescope.sources.landing import land_channel_rows as landed_rows
 
-# Consecutive export or plate ids stored per partition of a stored table.
+# Consecutive export or plate ids stored per partition: channel-row tables hold
+# a few hundred rows per export, well tables about a hundred, sample-level
+# tables about ten, so their blocks grow accordingly.
 BLOCK = 4096
+WELL_BLOCK = 8192
+SAMPLE_BLOCK = 65536
 LANDED_COLUMNS = [
     "export_id",
     "plate_id",
@@ -156,16 +160,19 @@ def run_corrected_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) ->
     outputs and the summary share one computation of the chain.
     """
     a = Analysis(raw, CORRECTED)
-    flagged = store.materialize(spark, a.flagged, "corrected_analysis")
+    made: list[str] = []
+    flagged = store.materialize(spark, a.flagged, "corrected_analysis", made)
     covered = raw.select("export_id").distinct()
     summary = corrected_samples(pooling.pool_replicates(flagged), CORRECTED).select(*SUMMARY_CORRECTED_COLUMNS)
-    for name, table in [
-        ("wells", sections.well_section(flagged, "corrected")),
-        ("outliers", sections.outlier_section(flagged, "corrected")),
-        ("rejected", a.rejected),
+    for name, table, block in [
+        ("wells", sections.well_section(flagged, "corrected"), WELL_BLOCK),
+        ("outliers", sections.outlier_section(flagged, "corrected"), SAMPLE_BLOCK),
+        ("rejected", a.rejected, SAMPLE_BLOCK),
     ]:
-        replace_exports(spark, table, f"{out_dir}/{name}", f"corrected_{name}", covered)
-    stored = replace_exports(spark, summary, f"{out_dir}/summary", "corrected_summary", covered)
+        replace_exports(spark, table, f"{out_dir}/{name}", f"corrected_{name}", covered, block)
+    stored = replace_exports(spark, summary, f"{out_dir}/summary", "corrected_summary", covered, SAMPLE_BLOCK)
+    for staged in made:
+        store.remove_own(spark, staged)
     return stored.select(*SUMMARY_CORRECTED_COLUMNS)
 
 
@@ -178,15 +185,18 @@ def corrected_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_basic_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """The whole basic job: rounded summary, wells and outliers, stored."""
     a = Analysis(raw, BASIC)
-    flagged = store.materialize(spark, a.flagged, "basic_analysis")
+    made: list[str] = []
+    flagged = store.materialize(spark, a.flagged, "basic_analysis", made)
     covered = raw.select("export_id").distinct()
-    for name, table in [
-        ("wells", sections.well_section(flagged, "basic", BASIC)),
-        ("outliers", sections.outlier_section(flagged, "basic", BASIC)),
+    for name, table, block in [
+        ("wells", sections.well_section(flagged, "basic", BASIC), WELL_BLOCK),
+        ("outliers", sections.outlier_section(flagged, "basic", BASIC), SAMPLE_BLOCK),
     ]:
-        replace_exports(spark, table, f"{out_dir}/{name}", f"basic_{name}", covered)
+        replace_exports(spark, table, f"{out_dir}/{name}", f"basic_{name}", covered, block)
     summary = basic_summary(pooling.pool_replicates(flagged), BASIC)
-    stored = replace_exports(spark, summary, f"{out_dir}/summary", "basic_summary", covered)
+    stored = replace_exports(spark, summary, f"{out_dir}/summary", "basic_summary", covered, SAMPLE_BLOCK)
+    for staged in made:
+        store.remove_own(spark, staged)
     return stored.select(*summary.columns)
 
 

@@ -20,9 +20,12 @@ def ingest_files(
     spark: SparkSession, files: DataFrame, rows_path: str, errors_path: str, sheet: str = "Sheet"
 ) -> tuple[DataFrame, DataFrame]:
     """Parse ``files(file_id, path, content)`` once; store rows and errors; return both tables."""
-    parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_parse")
+    made: list[str] = []
+    parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_parse", made)
     wb.workbook_rows(parsed).write.mode("overwrite").parquet(rows_path)
     wb.workbook_errors(parsed, files).write.mode("overwrite").parquet(errors_path)
+    for staged in made:
+        store.remove_own(spark, staged)
     return spark.read.schema(wb.ROW_SCHEMA).parquet(rows_path), spark.read.schema(wb.ERROR_SCHEMA).parquet(errors_path)
 
 

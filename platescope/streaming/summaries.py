@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
 from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis
-from platescope.plans.stored import landed_rows_of, merge_landed, replace_exports
+from platescope.plans.stored import SAMPLE_BLOCK, landed_rows_of, merge_landed, replace_exports
 from platescope.sources import store, tables
 from platescope.streaming.sources import parquet_stream, run_until_caught_up, stream_dir
 
@@ -39,11 +39,14 @@ def summary_batch_handler(spark: SparkSession, out_dir: str, params: AnalysisPar
     summary_path = f"{out_dir}/summary"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = store.materialize(spark, batch.select("export_id").distinct(), "stream_touched")
+        made: list[str] = []
+        touched = store.materialize(spark, batch.select("export_id").distinct(), "stream_touched", made)
         merge_landed(spark, batch, landed_path)
         rows = landed_as_raw(landed_rows_of(spark, landed_path, touched))
         summary = Analysis(rows, params).summary_corrected
-        replace_exports(spark, summary, summary_path, "stream_summary", touched)
+        replace_exports(spark, summary, summary_path, "stream_summary", touched, SAMPLE_BLOCK)
+        for staged in made:
+            store.remove_own(spark, staged)
 
     return handle
 

@@ -21,12 +21,15 @@ from platescope.streaming.sources import parquet_stream, run_until_caught_up, st
 def ingest_handler(spark: SparkSession, out_dir: str, sheet: str = "Sheet"):
     def handle(batch: DataFrame, batch_id: int) -> None:
         files = batch.select("file_id", "path", "content")
-        parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_stream")
+        made: list[str] = []
+        parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_stream", made)
         tag = F.lit(batch_id).cast("long").alias("batch_id")
         rows = wb.workbook_rows(parsed).select("*", tag)
         errors = wb.workbook_errors(parsed, files).select("*", tag)
         store.overwrite_partitions(rows, f"{out_dir}/rows", ["batch_id"])
         store.overwrite_partitions(errors, f"{out_dir}/errors", ["batch_id"])
+        for staged in made:
+            store.remove_own(spark, staged)
 
     return handle
 
