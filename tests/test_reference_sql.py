@@ -51,7 +51,10 @@ def canon(rows):
 @pytest.fixture(scope="module", params=["odd", "sf0.001"])
 def tables_dir(request, tables_root):
     """The small tables with nulls, repeated rows and keys, and the smallest scale."""
-    return os.path.join(tables_root, request.param)
+    path = os.path.join(tables_root, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables in the test data folder")
+    return path
 
 
 @pytest.fixture(scope="module")
