@@ -2,6 +2,8 @@
 
 from platescope.functions.numeric import (
     clamp_positive,
+    nd_status,
+    truncate_copies,
     parse_plain_decimal,
     percent,
     percent_is,
@@ -15,6 +17,8 @@ from platescope.functions.labels import droplets_label, outlier_label
 
 __all__ = [
     "clamp_positive",
+    "nd_status",
+    "truncate_copies",
     "parse_plain_decimal",
     "percent",
     "percent_is",

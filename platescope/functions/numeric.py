@@ -46,3 +46,13 @@ def round_half_even(x: Column, digits: int) -> Column:
 def round_to_long(x: Column) -> Column:
     """Nearest integer, ties to even; null stays null."""
     return F.rint(x).cast("long")
+
+
+def truncate_copies(x: Column) -> Column:
+    """Pooled copies for display: truncated toward zero after the ratio is taken."""
+    return x.cast("long")
+
+
+def nd_status(corr_target: Column, ref_sum: Column) -> Column:
+    """True where a positive corrected target meets a zero reference sum (reported as ND)."""
+    return (corr_target > 0) & (ref_sum == 0)

@@ -71,3 +71,12 @@ def with_channel_ordinal(ch: DataFrame) -> DataFrame:
 
 def channel_ordinal(raw: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
     return with_channel_ordinal(channel_rows(raw, params)).select("export_id", "row_no", "dye", "ordinal")
+
+
+def select_measurements(raw: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
+    """The measurement columns of the sheet rows, repeats once, concentration typed:
+    export_id, row_no, well, sample, target, dye, conc (double), droplets."""
+    landed = collapse_repeats(raw, ["well", "sample", "target", "dye", "conc", "droplets"])
+    return landed.select(
+        "export_id", "row_no", "well", "sample", "target", "dye", conc_value(landed).alias("conc"), "droplets"
+    )

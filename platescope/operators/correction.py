@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
-from platescope.functions import clamp_positive, percent, percent_is
+from platescope.functions import clamp_positive, nd_status, percent, percent_is
 from platescope.operators.pooling import by_export
 
 
@@ -75,7 +75,7 @@ def summarize_corrected(ratios: DataFrame) -> DataFrame:
     raw_t = F.col("corr_target_raw")
     status = (
         F.when(~F.col("has_control"), F.lit("no_control"))
-        .when((raw_t > 0) & (F.col("ref_sum") == 0), F.lit("nd"))
+        .when(nd_status(raw_t, F.col("ref_sum")), F.lit("nd"))
         .otherwise(F.lit("ok"))
     )
     s = F.col("status")

@@ -101,3 +101,10 @@ def pair_by_position(ch: DataFrame) -> DataFrame:
 def positional_wells(ch: DataFrame) -> DataFrame:
     """Positional pairs as wells for the analysis: pairs without a sample join no sample."""
     return pair_by_position(ch).where(F.col("sample").isNotNull())
+
+
+def pair_channels(ch: DataFrame, by: str = "well") -> DataFrame:
+    """Long to wide: one row per well ('well') or per positional pair ('position')."""
+    if by == "position":
+        return positional_wells(ch)
+    return pair_by_well(ch)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
-from platescope.functions import round_half_even
+from platescope.functions import round_half_even, truncate_copies
 from platescope.operators import channels, correction, pairing, pooling, qc
 
 SUMMARY_CORRECTED_COLUMNS = [
@@ -107,8 +107,8 @@ def basic_summary(samples: DataFrame, params: AnalysisParams) -> DataFrame:
         "export_id",
         "sample_no",
         "sample",
-        F.col("target_sum").cast("long").alias("bcr_abl1_copies"),
-        F.col("ref_sum").cast("long").alias("abl1_copies"),
+        truncate_copies(F.col("target_sum")).alias("bcr_abl1_copies"),
+        truncate_copies(F.col("ref_sum")).alias("abl1_copies"),
         round_half_even(F.col("ratio"), params.digits).alias("ratio"),
         round_half_even(F.col("pct_ratio"), params.digits).alias("pct_ratio"),
         "undefined",
