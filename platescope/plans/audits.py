@@ -113,46 +113,40 @@ def control_name_lookalikes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pairing_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exports where positional pairing gives other wells than pairing by label."""
+    """Exports where positional pairing gives other wells than pairing by label.
+
+    Both pairings are stacked, tagged by side, and compared per well label in
+    one aggregate; a second aggregate counts per export. Both group on keys
+    that start with export_id, so they run on the chain's partitioning with
+    no join and no further exchange.
+    """
     a = _a(spark, tables_dir)
-    by_well = a.wells.select(
-        "export_id",
-        "well",
-        F.col("sample").alias("w_sample"),
-        F.col("target_conc").alias("w_t"),
-        F.col("ref_conc").alias("w_r"),
-        F.lit(True).alias("on_w"),
+    cols = ["export_id", "well", "sample", "target_conc", "ref_conc"]
+    by_well = a.wells.select(*cols, F.lit("w").alias("side"))
+    by_position = pairing.pair_by_position(a.channels).select(*cols, F.lit("p").alias("side"))
+    both = by_well.unionByName(by_position)
+    on_w, on_p = F.col("side") == "w", F.col("side") == "p"
+    values = F.struct("sample", "target_conc", "ref_conc")
+    labels = both.groupBy("export_id", "well").agg(
+        F.count_if(on_w).alias("n_w"),
+        F.count_if(on_p).alias("n_p"),
+        F.max(F.when(on_w, values)).alias("w"),
+        F.max(F.when(on_p, values)).alias("p"),
     )
-    pairs = pairing.pair_by_position(a.channels)
-    labelled = pairs.where(F.col("well").isNotNull()).groupBy("export_id", "well").agg(
-        F.count(F.lit(1)).alias("p_n"),
-        F.any_value("sample").alias("p_sample"),
-        F.any_value("target_conc").alias("p_t"),
-        F.any_value("ref_conc").alias("p_r"),
-    )
-    labels = labelled.join(by_well, ["export_id", "well"], "full")
     same = (
-        F.col("on_w").isNotNull()
-        & F.col("p_n").isNotNull()
-        & (F.col("p_n") == 1)
-        & F.col("p_sample").eqNullSafe(F.col("w_sample"))
-        & F.col("p_t").eqNullSafe(F.col("w_t"))
-        & F.col("p_r").eqNullSafe(F.col("w_r"))
+        (F.col("n_w") == 1)
+        & (F.col("n_p") == 1)
+        & F.col("p.sample").eqNullSafe(F.col("w.sample"))
+        & F.col("p.target_conc").eqNullSafe(F.col("w.target_conc"))
+        & F.col("p.ref_conc").eqNullSafe(F.col("w.ref_conc"))
     )
-    per_label = labels.groupBy("export_id").agg(F.count_if(~same).alias("n_label_disagree"))
-    per_pairs = pairs.groupBy("export_id").agg(
-        F.count(F.lit(1)).alias("n_pairs"), F.count_if(F.col("well").isNull()).alias("n_null_label")
+    disagree = F.when(F.col("well").isNull(), F.col("n_p")).when(same, F.lit(0)).otherwise(F.lit(1))
+    per_export = labels.groupBy("export_id").agg(
+        F.sum("n_w").cast("long").alias("n_wells"),
+        F.sum("n_p").cast("long").alias("n_pairs"),
+        F.sum(disagree).cast("long").alias("n_disagree"),
     )
-    per_wells = a.wells.groupBy("export_id").agg(F.count(F.lit(1)).alias("n_wells"))
-    out = per_pairs.join(per_label, "export_id", "full").join(per_wells, "export_id", "full")
-    zero = F.lit(0).cast("long")
-    n_dis = F.coalesce(F.col("n_label_disagree"), zero) + F.coalesce(F.col("n_null_label"), zero)
-    return out.select(
-        "export_id",
-        F.coalesce(F.col("n_wells"), zero).alias("n_wells"),
-        F.coalesce(F.col("n_pairs"), zero).alias("n_pairs"),
-        n_dis.alias("n_disagree"),
-    ).where(F.col("n_disagree") > 0)
+    return per_export.where(F.col("n_disagree") > 0)
 
 
 def legacy_ratio_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
