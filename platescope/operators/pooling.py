@@ -73,3 +73,27 @@ def report_order(samples: DataFrame) -> DataFrame:
     """sample_pos: 1-based within the export by first appearance among all wells."""
     w = by_export().orderBy("first_row", "sample")
     return samples.withColumn("sample_pos", F.row_number().over(w).cast("long"))
+
+
+
+def align_by_rank(samples: DataFrame, numerator_order: list[str], denominator_order: list[str], carry: list[str]) -> DataFrame:
+    """Give each sample the ``carry`` columns of the sample at the same rank in another order.
+
+    Within an export, the sample ranked i by ``numerator_order`` receives, as
+    ``den_<col>``, the columns of the sample ranked i by ``denominator_order``,
+    and its rank as ``rank``. Both rankings are windows over the export; the
+    two sides are stacked and paired by an aggregate on (export_id, rank)
+    instead of a self-join.
+    """
+    ranked = samples.withColumn("_num_rank", F.row_number().over(by_export().orderBy(*numerator_order))).withColumn(
+        "_den_rank", F.row_number().over(by_export().orderBy(*denominator_order))
+    )
+    num = ranked.select("export_id", F.col("_num_rank").alias("_k"), F.struct(*samples.columns).alias("_n"))
+    den = ranked.select("export_id", F.col("_den_rank").alias("_k"), F.struct(*[F.col(c) for c in carry]).alias("_d"))
+    stacked = num.withColumn("_d", F.lit(None).cast(den.schema["_d"].dataType)).unionByName(
+        den.withColumn("_n", F.lit(None).cast(num.schema["_n"].dataType))
+    )
+    paired = stacked.groupBy("export_id", "_k").agg(F.max("_n").alias("_n"), F.max("_d").alias("_d"))
+    return paired.select(
+        "_n.*", *[F.col(f"_d.{c}").alias(f"den_{c}") for c in carry], F.col("_k").cast("long").alias("rank")
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platescope.config import CORRECTED
 from platescope.functions import matches_ignoring_case_and_space
 from platescope.operators import pairing, qc
-from platescope.operators.pooling import by_export, exact_sum
+from platescope.operators.pooling import align_by_rank, by_export, exact_sum
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL, _strip_sql, latest_sql
 from platescope.plans.chain import Analysis
 from platescope.sources import tables
@@ -155,29 +155,16 @@ def legacy_ratio_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     The numerator list is ordered by first well, the denominator list by first
     kept well; the i-th of one is divided by the i-th of the other.
     """
-    from pyspark.sql import Window
-
     c = _a(spark, tables_dir).corrected.where(F.col("has_control"))
-    by_first = Window.partitionBy("export_id").orderBy("first_row", "sample")
-    by_kept = Window.partitionBy("export_id").orderBy("first_kept_row", "sample")
-    ranked = c.withColumn("num_rank", F.row_number().over(by_first)).withColumn(
-        "den_rank", F.row_number().over(by_kept)
-    )
-    den = ranked.select(
-        "export_id",
-        F.col("den_rank").alias("num_rank"),
-        F.col("sample").alias("denominator_sample"),
-        F.col("ref_sum").alias("den_ref_sum"),
-    )
-    j = ranked.join(den, ["export_id", "num_rank"], "left")
+    j = align_by_rank(c, ["first_row", "sample"], ["first_kept_row", "sample"], ["sample", "ref_sum"])
     legacy = F.try_divide(F.col("corr_target_raw"), F.col("den_ref_sum")) * F.lit(100.0)
     return j.select(
         "export_id",
         "sample",
         F.col("corr_pct_ratio_raw").alias("own_pct_ratio"),
         legacy.alias("legacy_pct_ratio"),
-        "denominator_sample",
-        (F.col("denominator_sample") != F.col("sample")).alias("differs"),
+        F.col("den_sample").alias("denominator_sample"),
+        (F.col("den_sample") != F.col("sample")).alias("differs"),
     )
 
 

@@ -21,21 +21,19 @@ from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
 from platescope.plans.analysis import POSITION_CHAIN_SQL
+from platescope.operators.pooling import align_by_rank
 from platescope.plans.chain import Analysis
 from platescope.sources import tables
 
 
 def legacy_summary(samples: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
     """Pooled samples (from positional wells) -> the summary as the earlier reports computed it."""
-    export = Window.partitionBy("export_id")
-    ctl = F.max(F.when(F.col("sample") == params.control, F.struct("target_mean_all", "target_sum"))).over(export)
-    s = (
-        samples.withColumn("_ctl", ctl)
-        .withColumn("num_rank", F.row_number().over(export.orderBy("first_row", "sample")))
-        .withColumn("den_rank", F.row_number().over(export.orderBy("first_kept_row", "sample")))
+    ctl = F.max(F.when(F.col("sample") == params.control, F.struct("target_mean_all", "target_sum"))).over(
+        Window.partitionBy("export_id")
     )
-    den = s.select("export_id", F.col("den_rank").alias("num_rank"), F.col("ref_sum").alias("den_ref_sum"))
-    j = s.join(den, ["export_id", "num_rank"], "left")
+    with_ctl = samples.withColumn("_ctl", ctl)
+    j = align_by_rank(with_ctl, ["first_row", "sample"], ["first_kept_row", "sample"], ["ref_sum"])
+    j = j.withColumn("num_rank", F.col("rank"))
     corr = F.col("target_sum") - F.col("n_kept") * F.col("_ctl.target_mean_all")
     ratio = F.try_divide(F.col("corr"), F.col("den_ref_sum"))
     # x/0 with x > 0 was infinite in the earlier reports and printed as ND; 0/0 was NaN and clamped to 0.
