@@ -225,6 +225,23 @@ def merge_run_days(
     return spark.read.parquet(path).select(*SUMMARY_CORRECTED_COLUMNS, "run_day")
 
 
+def merge_run_days_from_landed(
+    spark: SparkSession, landed_path: str, exports: DataFrame, path: str, days: list[date]
+) -> DataFrame:
+    """``merge_run_days`` reading the landed channel-row store instead of the raw table.
+
+    The landed store is partitioned by export-id blocks, so only the blocks of
+    the chosen days' exports are read.
+    """
+    ex = exports.select("export_id", utc_day(F.col("run_ts")).alias("run_day")).where(
+        F.col("run_day").isin(list(days))
+    )
+    rows = landed_rows_of(spark, landed_path, ex).select(
+        "export_id", "row_no", "well", "sample", "target", "dye", F.col("conc_value").alias("conc"), "droplets"
+    )
+    return merge_run_days(spark, rows, exports, path, days)
+
+
 def daily_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected summaries merged into a stored table one run day at a time (all days here)."""
     path = store.store_path(spark, "daily_summary_upsert", tables_dir, "summary")

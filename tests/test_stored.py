@@ -111,3 +111,18 @@ def test_a_block_emptied_by_a_merge_loses_its_old_rows(spark, scratch_dir):
     out = stored.replace_exports(spark, nothing, path, "t", covered, block=1)
     assert out.count() == 0
     assert spark.read.parquet(path).where("export_id IS NOT NULL").count() == 0
+
+
+def test_run_days_from_the_landed_store_match_the_raw_table(spark, scratch_dir):
+    raw = plates.frame(spark, plates.channel_rows(plates.GOLDEN, 1, 10) + plates.channel_rows(plates.GOLDEN[:9], 2, 11))
+    ex = _exports(
+        spark,
+        [(1, 10, datetime(2025, 1, 2), datetime(2025, 1, 1, 8)), (2, 11, datetime(2025, 1, 3), datetime(2025, 1, 2, 8))],
+    )
+    landed = os.path.join(scratch_dir, "landed")
+    stored.merge_landed(spark, raw, landed)
+    days = [date(2025, 1, 2)]
+    a = stored.merge_run_days(spark, raw, ex, os.path.join(scratch_dir, "a"), days)
+    b = stored.merge_run_days_from_landed(spark, landed, ex, os.path.join(scratch_dir, "b"), days)
+    cols = a.columns
+    assert rows_of(a, *cols) == rows_of(b, *cols) and {r["export_id"] for r in a.collect()} == {2}
