@@ -83,3 +83,35 @@ WORKBOOK_DUPLICATES_SQL = """SELECT file_id, min(file_id) OVER d AS first_file_i
 FROM plate_workbooks
 WINDOW d AS (PARTITION BY content)
 QUALIFY count(*) OVER d > 1"""
+
+
+def reports_from_workbooks(
+    spark: SparkSession,
+    folder: str,
+    out_dir: str,
+    profile: str = "corrected",
+    sheet: str = "Sheet",
+    run_ts=None,
+) -> DataFrame:
+    """Read a folder of delivered .xlsx exports and write one report per file.
+
+    Reports go to ``out_dir/reports/export_id=<file_id>/``; ``out_dir/files``
+    maps file ids to paths and ``out_dir/errors`` lists unusable files with
+    the reason. Returns the written report lines. ``run_ts`` defaults to now.
+    """
+    from datetime import datetime, timezone
+
+    from platescope.operators import report
+    from platescope.plans.reports import build_reports
+
+    files = wb.files_from_folder(spark, folder)
+    made: list[str] = []
+    parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_reports", made)
+    rows = wb.workbook_rows(parsed).withColumnRenamed("file_id", "export_id")
+    when = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+    report.write_reports(build_reports(spark, rows, profile, when), f"{out_dir}/reports")
+    files.select("file_id", "path").write.mode("overwrite").csv(f"{out_dir}/files", header=True)
+    wb.workbook_errors(parsed, files).write.mode("overwrite").csv(f"{out_dir}/errors", header=True)
+    for staged in made:
+        store.remove_own(spark, staged)
+    return report.read_reports(spark, f"{out_dir}/reports")

@@ -91,3 +91,32 @@ def plates_params():
     from platescope.config import CORRECTED
 
     return CORRECTED
+
+
+def test_reports_from_a_folder_of_workbooks(spark, scratch_dir):
+    import glob
+    import os
+
+    from platescope.plans.workbook_jobs import reports_from_workbooks
+
+    records = []
+    for well, sample, fam, hexv, drops in plates.GOLDEN:
+        records += [(well, sample, "FAM", "FAM", float(fam), drops), (well, sample, "HEX", "HEX", float(hexv), drops)]
+    folder = os.path.join(scratch_dir, "incoming")
+    os.makedirs(os.path.join(folder, "dup"))
+    good = xlsx.workbook([("Sheet", xlsx.plate_rows(records))])
+    for name, content in [("run 1.xlsx", good), ("dup/run 1.xlsx", good), ("broken.xlsx", good[:50])]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(content)
+    out = os.path.join(scratch_dir, "out")
+    lines = reports_from_workbooks(spark, folder, out)
+    assert lines.select("export_id").distinct().count() == 2
+    first = lines.where("line_no <= 3").orderBy("export_id", "line_no").collect()
+    assert [r["line"] for r in first[:3]] == [
+        "Summary Results:,,,2.0,,,0.89",
+        ",SAMPLE,BCR-ABL1,corr.BCR-ABL1,ABL1,corr.%RATIO,corr.%IS,DROPLETS",
+        ",S1,50.0,45.0,500.0,9.0,8.01,68999",
+    ]
+    assert len(glob.glob(os.path.join(out, "reports", "export_id=*"))) == 2
+    errors = spark.read.csv(os.path.join(out, "errors"), header=True).collect()
+    assert [(r["reason"], r["path"].endswith("broken.xlsx")) for r in errors] == [("unreadable", True)]
