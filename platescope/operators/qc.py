@@ -34,12 +34,33 @@ def replicate_stats(ratios: DataFrame, params: AnalysisParams = CORRECTED) -> Da
     """Replicate count, mean and k x sample SD of the percent ratio on every well.
 
     The statistics include the well itself and zero wells; the SD is null for
-    a sample of one well.
+    a sample of one well. They are folded over the sample's values in sorted
+    order, shifted by the smallest value, so they are the same bits whatever
+    the partitioning or row order, and identical replicates get an SD of
+    exactly 0. A sample's values (at most a plate's wells) are gathered per
+    window partition, never beyond one sample.
     """
+    vals = F.array_sort(F.collect_list("pct_ratio").over(by_replicates()))
     return (
-        ratios.withColumn("n_reps", F.count(F.lit(1)).over(by_replicates()))
-        .withColumn("pct_mean", F.avg("pct_ratio").over(by_replicates()))
-        .withColumn("two_sd", F.lit(float(params.k)) * F.stddev_samp("pct_ratio").over(by_replicates()))
+        ratios.withColumn("_v", vals)
+        .withColumn("n_reps", F.size("_v").cast("long"))
+        .withColumn("_x0", F.col("_v")[0])
+        .withColumn("_s1", F.aggregate("_v", F.lit(0.0), lambda acc, v: acc + (v - F.col("_x0"))))
+        .withColumn(
+            "_s2", F.aggregate("_v", F.lit(0.0), lambda acc, v: acc + (v - F.col("_x0")) * (v - F.col("_x0")))
+        )
+        .withColumn("pct_mean", F.col("_x0") + F.col("_s1") / F.col("n_reps"))
+        .withColumn(
+            "_var",
+            F.greatest(
+                (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n_reps")) / (F.col("n_reps") - F.lit(1)),
+                F.lit(0.0),
+            ),
+        )
+        .withColumn(
+            "two_sd", F.when(F.col("n_reps") > 1, F.lit(float(params.k)) * F.sqrt(F.col("_var")))
+        )
+        .drop("_v", "_x0", "_s1", "_s2", "_var")
     )
 
 

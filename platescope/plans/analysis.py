@@ -247,22 +247,29 @@ WITH landed AS (
          coalesce(target_conc / nullif(ref_conc, 0), 0.0) * 100.0 AS pct_ratio,
          coalesce(target_conc / nullif(ref_conc, 0), 0.0) * 100.0 * CAST(0.89 AS DOUBLE) AS pct_is
   FROM wells
+), folded AS (
+  SELECT *, len(v) AS n_reps, v[1] AS x0,
+         list_reduce(list_transform(v, lambda x: x - v[1]), lambda a, b: a + b) AS s1,
+         list_reduce(list_transform(v, lambda x: (x - v[1]) * (x - v[1])), lambda a, b: a + b) AS s2
+  FROM (SELECT *, list_sort(list(pct_ratio) OVER (PARTITION BY export_id, sample)) AS v FROM ratios)
 ), stats AS (
-  SELECT *, count(*) OVER r AS n_reps, avg(pct_ratio) OVER r AS pct_mean,
-         2.0 * stddev_samp(pct_ratio) OVER r AS two_sd
-  FROM ratios WINDOW r AS (PARTITION BY export_id, sample)
+  SELECT * EXCLUDE (v, x0, s1, s2), x0 + s1 / n_reps AS pct_mean,
+         CASE WHEN n_reps > 1 THEN 2.0 * sqrt(greatest((s2 - s1 * s1 / n_reps) / (n_reps - 1), 0.0)) END AS two_sd
+  FROM folded
 ), flagged AS (
   SELECT *, CASE WHEN kept THEN '.' ELSE 'Yes' END AS outlier_well FROM (
     SELECT *, (pct_ratio = 0 OR coalesce(pct_mean - two_sd < pct_ratio AND pct_ratio < pct_mean + two_sd, false))
               AS kept FROM stats)
 ), pooled AS (
   SELECT export_id, sample,
-         coalesce(CAST(sum(CAST(target_conc AS DECIMAL(38,12))) FILTER (WHERE kept) AS DOUBLE), 0.0)
+         coalesce(CAST(CAST(sum(CAST(CAST(target_conc AS VARCHAR) AS DECIMAL(38,12))) FILTER (WHERE kept) AS VARCHAR) AS DOUBLE), 0.0)
            AS target_sum,
-         coalesce(CAST(sum(CAST(ref_conc AS DECIMAL(38,12))) FILTER (WHERE kept) AS DOUBLE), 0.0) AS ref_sum,
+         coalesce(CAST(CAST(sum(CAST(CAST(ref_conc AS VARCHAR) AS DECIMAL(38,12))) FILTER (WHERE kept) AS VARCHAR) AS DOUBLE), 0.0)
+           AS ref_sum,
          CAST(coalesce(sum(droplets) FILTER (WHERE kept), 0) AS BIGINT) AS droplets_sum,
          count(*) FILTER (WHERE kept) AS n_kept, count(*) AS n_all,
-         CAST(sum(CAST(target_conc AS DECIMAL(38,12))) AS DOUBLE) / count(target_conc) AS target_mean_all, min(row_no) AS first_row,
+         CAST(CAST(sum(CAST(CAST(target_conc AS VARCHAR) AS DECIMAL(38,12))) AS VARCHAR) AS DOUBLE) / count(target_conc)
+           AS target_mean_all, min(row_no) AS first_row,
          min(row_no) FILTER (WHERE kept) AS first_kept_row
   FROM flagged GROUP BY export_id, sample HAVING count(*) FILTER (WHERE kept) > 0
 ), ctl AS (
