@@ -79,3 +79,14 @@ def test_pairings_agree_on_well_formed_plates(spark, wells):
     by_well = summary_rows(Analysis(df, CORRECTED).summary_corrected)
     by_position = summary_rows(Analysis(df, CORRECTED, "position").summary_corrected)
     assert by_well == by_position
+
+
+@SETTINGS
+@given(wells=plate(), parts=st.integers(min_value=2, max_value=6))
+def test_replicate_statistics_are_the_same_bits_under_any_partitioning(spark, wells, parts):
+    df = plates.frame(spark, plates.channel_rows(wells))
+    cols = ["export_id", "well", "pct_mean", "two_sd", "kept"]
+    a = sorted(map(tuple, Analysis(df, CORRECTED).flagged.select(*cols).collect()), key=str)
+    shuffled = df.orderBy(F.rand(parts + 7)).repartition(parts)
+    b = sorted(map(tuple, Analysis(shuffled, CORRECTED).flagged.select(*cols).collect()), key=str)
+    assert a == b
