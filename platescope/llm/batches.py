@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 # Bytes of text that a task works on at once; a longer text is worked on alone.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:

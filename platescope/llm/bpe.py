@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from xxhash import xxh64_intdigest
+
 from platescope.llm.batches import map_texts, slices
 from platescope.sources.tables import read_table
 
@@ -37,7 +39,7 @@ class PerfectHash:
         self.size = n = max(1, len(keys))
         buckets: list[list[bytes]] = [[] for _ in range(n)]
         for key in keys:
-            buckets[self._hash(key, 0) % n].append(key)
+            buckets[xxh64_intdigest(key, 0) % n].append(key)
         # Of a bucket of several keys, the seed that spreads them over free slots; of one key, -slot - 1.
         self.seeds, taken = [0] * n, [False] * n
         by_size = sorted((i for i in range(n) if buckets[i]), key=lambda i: -len(buckets[i]))
@@ -45,7 +47,7 @@ class PerfectHash:
             if len(buckets[i]) == 1:
                 break
             seed = 1
-            while len(slots := {self._hash(k, seed) % n for k in buckets[i]}) < len(buckets[i]) or any(taken[s] for s in slots):
+            while len(slots := {xxh64_intdigest(k, seed) % n for k in buckets[i]}) < len(buckets[i]) or any(taken[s] for s in slots):
                 seed += 1
             self.seeds[i] = seed
             for s in slots:
@@ -55,15 +57,9 @@ class PerfectHash:
             if len(buckets[i]) == 1:
                 self.seeds[i] = -next(free) - 1
 
-    @staticmethod
-    def _hash(key: bytes, seed: int) -> int:
-        from xxhash import xxh64_intdigest
-
-        return xxh64_intdigest(key, seed)
-
     def __call__(self, key: bytes) -> int:
-        seed = self.seeds[self._hash(key, 0) % self.size]
-        return -seed - 1 if seed < 0 else self._hash(key, seed) % self.size
+        seed = self.seeds[xxh64_intdigest(key, 0) % self.size]
+        return -seed - 1 if seed < 0 else xxh64_intdigest(key, seed) % self.size
 
 
 class ByteBPE:
@@ -86,27 +82,35 @@ class ByteBPE:
         token, rank = self.entries[self.place(piece)]
         return (rank,) if token == piece else tuple(self._merge(piece))
 
-    def _merge(self, piece: bytes) -> Iterator[int]:
-        ranks, n = self.ranks, len(piece)
+    def _merge(self, piece: bytes) -> list[int]:
+        rank, n = self.ranks.get, len(piece)
         # A live part starting at i ends at end[i]; before[i] is the start of the part to its left.
         end, before = list(range(1, n + 1)), list(range(-1, n))
-        heap = [(r, i, i + 1, i + 2) for i in range(n - 1) if (r := ranks.get(piece[i : i + 2])) is not None]
+        # Heap entries pack rank, start and stop of a possible merge: lowest rank first, then leftmost.
+        bits = n.bit_length()
+        mask = (1 << bits) - 1
+        heap = [((r << bits) + i << bits) + i + 2 for i in range(n - 1) if (r := rank(piece[i : i + 2])) is not None]
         heapify(heap)
         while heap:
-            _, start, middle, stop = heappop(heap)
-            if end[start] != middle or end[middle] != stop:
-                continue  # one of the two parts has changed since
+            entry = heappop(heap)
+            start, stop = entry >> bits & mask, entry & mask
+            middle = end[start]
+            if not start < middle < stop or end[middle] != stop:
+                continue  # its parts have merged with others since
             end[start], end[middle] = stop, 0
             if stop < n:
                 before[stop] = start
-                if (r := ranks.get(piece[start : end[stop]])) is not None:
-                    heappush(heap, (r, start, stop, end[stop]))
-            if (left := before[start]) >= 0 and (r := ranks.get(piece[left:stop])) is not None:
-                heappush(heap, (r, left, start, stop))
-        at = 0
+                after = end[stop]
+                if (r := rank(piece[start:after])) is not None:
+                    heappush(heap, ((r << bits) + start << bits) + after)
+            left = before[start]
+            if left >= 0 and (r := rank(piece[left:stop])) is not None:
+                heappush(heap, ((r << bits) + left << bits) + stop)
+        ids, at = [], 0
         while at < n:
-            yield ranks[piece[at : end[at]]]
+            ids.append(self.ranks[piece[at : end[at]]])
             at = end[at]
+        return ids
 
     def encoder(self):
         """A function from text to ids that remembers the pre-tokens it has met."""

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField
 
-from platescope.llm.batches import map_texts
+from platescope.llm.batches import map_texts, slices
 from platescope.sources.store import materialize
 from platescope.sources.tables import read_table
 
@@ -41,6 +41,8 @@ MIN_PARAPHRASE = 0.6
 ANSWER_WORDS = 5
 # Benchmark items are sent to every task in blocks of this many.
 ITEMS_PER_BLOCK = 20_000
+# Words that a task works on at once; a longer document is worked on alone.
+PART_WORDS = 100_000
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-_/\\"
 
 
@@ -86,6 +88,12 @@ def coded_documents(docs: DataFrame, id_col: str, text_col: str, vocabulary: pa.
     return map_texts(docs, id_col, text_col, work, [StructField("codes", BinaryType())])
 
 
+def parts_of(batch: pd.DataFrame) -> Iterator[pd.DataFrame]:
+    """Successive rows with about PART_WORDS words in all."""
+    for start, length in slices(pa.array(batch["codes"].str.len()), 4 * PART_WORDS):
+        yield batch.iloc[start : start + length]
+
+
 def passages(column: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """(passage, word) of every benchmark word; passages are successive runs of PASSAGE words."""
     words = [np.frombuffer(c, np.int32) for c in column]
@@ -102,8 +110,9 @@ def document_frequencies(coded: DataFrame, words: int) -> tuple[np.ndarray, int]
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         total = np.zeros(words + 1, np.int64)
         for batch in batches:
-            passage, word = passages(batch["codes"])
-            total += np.bincount(np.unique(passage * (words + 1) + word) % (words + 1), minlength=words + 1)
+            for part in parts_of(batch):
+                passage, word = passages(part["codes"])
+                total += np.bincount(np.unique(passage * (words + 1) + word) % (words + 1), minlength=words + 1)
             total[0] += sum(-(-len(c) // (4 * PASSAGE)) for c in batch["codes"])
         held = np.flatnonzero(total)
         yield pd.DataFrame({"word": held, "passages": total[held]})
@@ -124,8 +133,8 @@ def gram_product(coded: DataFrame, weights: np.ndarray, thin: np.ndarray) -> np.
         total = np.zeros(thin.shape, np.float32)
         weighted = (thin * weights[:, None]).astype(np.float32)
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                passage, word = passages(batch["codes"].iloc[at : at + 256])
+            for part in parts_of(batch):
+                passage, word = passages(part["codes"])
                 if not len(word):
                     continue
                 start = np.flatnonzero(np.diff(passage, prepend=-1))
@@ -268,8 +277,7 @@ def _find(docs: DataFrame, benchmark: Benchmark, id_col: str, text_col: str, sch
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         columns = [field.split()[0] for field in schema.split(", ")]
         for batch in batches:
-            for at in range(0, len(batch), 256):
-                part = batch.iloc[at : at + 256]
+            for part in parts_of(batch):
                 found = searcher.matches([np.frombuffer(c, np.int32) for c in part["codes"]])
                 yield pd.DataFrame([(part[id_col].iloc[i], *match) for i, *match in found], columns=columns)
 
