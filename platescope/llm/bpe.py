@@ -28,8 +28,8 @@ from platescope.sources.tables import read_table
 # How a text is split before merging: contractions, words, numbers, other marks, white space.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
-# Pre-tokens a task remembers before it starts afresh.
-REMEMBERED = 400_000
+# Pre-tokens in each of the two halves of a task's memory.
+REMEMBERED = 250_000
 
 
 class PerfectHash:
@@ -118,15 +118,19 @@ class ByteBPE:
 
         split, encode = regex.compile(SPLIT_PATTERN).findall, self.encode_piece
 
+        earlier: dict[str, tuple[int, ...]] = {}
+
         class Seen(dict):
             def __missing__(self, piece: str) -> tuple[int, ...]:
-                self[piece] = ids = encode(piece.encode())
+                self[piece] = ids = earlier.get(piece) or encode(piece.encode())
                 return ids
 
         seen = Seen()
 
         def ids(text: str) -> list[int]:
-            if len(seen) > REMEMBERED:
+            if len(seen) > REMEMBERED:  # what is still in use comes back from the earlier half
+                earlier.clear()
+                earlier.update(seen)
                 seen.clear()
             return list(chain.from_iterable(map(seen.__getitem__, split(text))))
 
