@@ -26,8 +26,13 @@ EXACT = "decimal(38,12)"
 
 
 def exact_sum(c):
-    """Order-independent sum of doubles given as decimal texts, returned as a double."""
-    return F.sum(c.cast(EXACT)).cast("double")
+    """Order-independent sum of doubles given as decimal texts, returned as a double.
+
+    A group with a value that the decimal type cannot hold is summed as doubles.
+    """
+    exact = c.try_cast(EXACT)
+    fits = c.isNull() | ((F.abs(c) < 1e20) & exact.cast("double").eqNullSafe(c))
+    return F.when(F.bool_and(fits), F.sum(F.when(fits, exact)).cast("double")).otherwise(F.sum(c))
 
 
 def pool_replicates(flagged: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ def replicate_stats(ratios: DataFrame, params: AnalysisParams = CORRECTED) -> Da
             "_s2", F.aggregate("_v", F.lit(0.0), lambda acc, v: acc + (v - F.col("_x0")) * (v - F.col("_x0")))
         )
         .withColumn("pct_mean", F.col("_x0") + F.col("_s1") / F.col("n_reps"))
+        .withColumn("deviation", F.abs(F.col("pct_ratio") - F.col("_x0") - F.col("_s1") / F.col("n_reps")))
         .withColumn(
             "_var",
             F.greatest(
@@ -70,11 +71,12 @@ def flag_outliers(stats: DataFrame) -> DataFrame:
     Consequences: a zero well is always kept; a lone non-zero well and
     identical non-zero replicates (SD 0) are all flagged; with five or fewer
     replicates no other well can be flagged. Droplet counts play no part.
+    The distance to the mean is taken from the smallest replicate, so a spread
+    of a few rounding steps is not lost in the size of the values.
     """
-    p, m, sd = F.col("pct_ratio"), F.col("pct_mean"), F.col("two_sd")
-    inside = F.coalesce((m - sd < p) & (p < m + sd), F.lit(False))
-    kept = (p == F.lit(0.0)) | inside
-    return stats.withColumn("kept", kept).withColumn("outlier_well", outlier_label(F.col("kept")))
+    inside = F.coalesce(F.col("deviation") < F.col("two_sd"), F.lit(False))
+    kept = (F.col("pct_ratio") == F.lit(0.0)) | inside
+    return stats.withColumn("kept", kept).drop("deviation").withColumn("outlier_well", outlier_label(F.col("kept")))
 
 
 def flagged_wells(wells: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:

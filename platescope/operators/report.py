@@ -206,9 +206,13 @@ def read_reports(spark, path: str) -> DataFrame:
 
     Each export's report is one file, read in order within its split, so the
     row id Spark assigns while reading increases with the position in the file.
+    A run without any report gives no lines.
     """
     from pyspark.sql import Window
 
-    text = spark.read.text(path).select("export_id", F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
+    found = spark.read.text(path)
+    if "export_id" not in found.columns:  # no export has been reported yet
+        return spark.createDataFrame([], "export_id long, line_no long, line string")
+    text = found.select("export_id", F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
     order = Window.partitionBy("export_id").orderBy("_pos")
     return text.select("export_id", F.row_number().over(order).cast("long").alias("line_no"), "line")

@@ -254,11 +254,12 @@ WITH landed AS (
   FROM (SELECT *, list_sort(list(pct_ratio) OVER (PARTITION BY export_id, sample)) AS v FROM ratios)
 ), stats AS (
   SELECT * EXCLUDE (v, x0, s1, s2), x0 + s1 / n_reps AS pct_mean,
+         abs(pct_ratio - x0 - s1 / n_reps) AS deviation,
          CASE WHEN n_reps > 1 THEN 2.0 * sqrt(greatest((s2 - s1 * s1 / n_reps) / (n_reps - 1), 0.0)) END AS two_sd
   FROM folded
 ), flagged AS (
   SELECT *, CASE WHEN kept THEN '.' ELSE 'Yes' END AS outlier_well FROM (
-    SELECT *, (pct_ratio = 0 OR coalesce(pct_mean - two_sd < pct_ratio AND pct_ratio < pct_mean + two_sd, false))
+    SELECT *, (pct_ratio = 0 OR coalesce(deviation < two_sd, false))
               AS kept FROM stats)
 ), pooled AS (
   SELECT export_id, sample,

@@ -70,7 +70,7 @@ def summary_with_run_info(spark: SparkSession, tables_dir: str) -> DataFrame:
         "exported_ts",
         "instrument_id",
         "site",
-        F.coalesce(F.col("is_current"), F.lit(False)).alias("is_current"),
+        F.when(F.col("plate_id").isNotNull(), F.coalesce("is_current", F.lit(False))).alias("is_current"),
         "corr_pct_is",
         "status",
     )
@@ -288,7 +288,7 @@ SUMMARY_WITH_RUN_INFO_SQL = (
     CORRECTED_CHAIN_SQL
     + f""", {_CURRENT}
 SELECT s.export_id, s.sample, pe.plate_id, pe.file_name, pe.run_ts, pe.exported_ts, pe.instrument_id, i.site,
-       cur.current_export_id IS NOT NULL AS is_current, s.corr_pct_is, s.status
+       CASE WHEN pe.export_id IS NOT NULL THEN cur.current_export_id IS NOT NULL END AS is_current, s.corr_pct_is, s.status
 FROM summary s LEFT JOIN plate_exports pe ON pe.export_id = s.export_id
 LEFT JOIN cur ON cur.current_export_id = s.export_id
 LEFT JOIN instruments i ON i.instrument_id = pe.instrument_id"""

@@ -108,7 +108,7 @@ def reports_from_workbooks(
     made: list[str] = []
     parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_reports", made)
     rows = wb.workbook_rows(parsed).withColumnRenamed("file_id", "export_id")
-    when = run_ts or datetime.now(timezone.utc).replace(tzinfo=None)
+    when = run_ts or datetime.now(timezone.utc)
     report.write_reports(build_reports(spark, rows, profile, when), f"{out_dir}/reports")
     files.select("file_id", "path").write.mode("overwrite").csv(f"{out_dir}/files", header=True)
     wb.workbook_errors(parsed, files).write.mode("overwrite").csv(f"{out_dir}/errors", header=True)

@@ -14,6 +14,7 @@ holds a bounded amount of file bytes at a time.
 from __future__ import annotations
 
 import io
+import math
 import posixpath
 import re
 import sys
@@ -65,7 +66,6 @@ ERROR_SCHEMA = T.StructType(
 _PLAIN_DECIMAL = re.compile(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)")
 _CELL_REF = re.compile(r"([A-Z]+)([0-9]+)")
 _REL_NS = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
-_READ_ERRORS = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, EOFError, ValueError, OSError)
 
 
 class WorkbookError(Exception):
@@ -141,11 +141,20 @@ def _cell_value(cell, strings: list[str]):
     return "n", v
 
 
+def _number(text: str) -> float | None:
+    """A number cell's value; null if it holds text, a date or anything else but a finite number."""
+    try:
+        x = float(text)
+    except ValueError:
+        return None
+    return x if math.isfinite(x) else None
+
+
 def _conc(kind: str, value: str | None) -> float | None:
     if value is None:
         return None
     if kind == "n":
-        return float(value)
+        return _number(value)
     text = value.strip()
     return float(text) if _PLAIN_DECIMAL.fullmatch(text) else None
 
@@ -153,21 +162,29 @@ def _conc(kind: str, value: str | None) -> float | None:
 def _droplets(kind: str, value: str | None) -> int | None:
     if value is None or kind != "n":
         return None
-    x = float(value)
-    return int(x) if x.is_integer() else None
+    x = _number(value)
+    return int(x) if x is not None and x.is_integer() else None
 
 
 def read_workbook(content: bytes, sheet: str = "Sheet") -> list[dict]:
-    """Rows of the named sheet below its header; raises WorkbookError with a reason."""
+    """Rows of the named sheet below its header; raises WorkbookError with a reason.
+
+    A delivered file can be broken in any way, so whatever goes wrong while it
+    is read makes that file unreadable and nothing else.
+    """
     try:
-        z = zipfile.ZipFile(io.BytesIO(content))
-        part = _sheet_part(z, sheet)
-        strings = _shared_strings(z)
-        root = ElementTree.fromstring(z.read(part))
+        return _sheet_rows(content, sheet)
     except WorkbookError:
         raise
-    except _READ_ERRORS as exc:
+    except Exception as exc:
         raise WorkbookError("unreadable") from exc
+
+
+def _sheet_rows(content: bytes, sheet: str) -> list[dict]:
+    z = zipfile.ZipFile(io.BytesIO(content))
+    part = _sheet_part(z, sheet)
+    strings = _shared_strings(z)
+    root = ElementTree.fromstring(z.read(part))
     rows: dict[int, dict[int, tuple]] = {}
     next_row = 1
     for row in root.iter():
@@ -225,22 +242,14 @@ def _parse_batches(sheet: str):
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("file_id").to_pylist()
             contents = batch.column("content")
-            out = {n: [] for n in names}
-            for i, file_id in enumerate(ids):
+            for i, file_id in enumerate(batch.column("file_id").to_pylist()):
                 try:
                     recs = read_workbook(contents[i].as_py(), sheet)
-                    error = None
                 except WorkbookError as exc:
-                    recs, error = [], exc.reason
-                if error is not None:
-                    recs = [{"row_no": None, "error": error}]
-                for rec in recs:
-                    out["file_id"].append(file_id)
-                    for n in names[1:]:
-                        out[n].append(rec.get(n))
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+                    recs = [{"error": exc.reason}]
+                out = {n: [rec.get(n) for rec in recs] for n in names[1:]}
+                yield pa.RecordBatch.from_pydict({"file_id": [file_id] * len(recs), **out}, schema=arrow_schema)
 
     return parse
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platescope.config import CORRECTED
 from platescope.functions import parse_plain_decimal, utc_hour
 from platescope.sources import store, tables
-from platescope.streaming.sources import parquet_stream, run_until_caught_up, stream_dir
+from platescope.streaming.sources import table_stream, run_until_caught_up, stream_dir
 
 
 def landing_partials(batch: DataFrame, exports: DataFrame, batch_id: int) -> DataFrame:
@@ -47,7 +47,7 @@ def streaming_instrument_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``well_channels`` through the landing monitor; return the hourly view."""
     out = stream_dir(spark, "streaming_instrument_qc", tables_dir)
     exports = tables.plate_exports(spark, tables_dir)
-    src = parquet_stream(spark, tables_dir, f"{tables.WELL_CHANNELS}.parquet", max_files=1)
+    src = table_stream(spark, tables_dir, tables.WELL_CHANNELS, max_files=1)
     run_until_caught_up(src, monitor_handler(spark, exports, out), f"{out}/checkpoint", "instrument_qc_stream")
     return monitor_view(spark, out)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platescope.sources import store
+from platescope.sources.tables import table_path
 
 
 def parquet_stream(
@@ -22,6 +23,19 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+    """The files of a stored table as a stream, whether it is a single file or a folder of part files.
+
+    The last letter of the name is written as a pattern: a stream takes a
+    pattern for either form, but a plain path for a folder only.
+    """
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
+    if max_files:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
+
+
 def workbook_file_stream(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
     """New .xlsx files in ``folder`` as (file_id, path, content, size_bytes, modified_ts)."""
     reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.xlsx")

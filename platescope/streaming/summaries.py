@@ -16,7 +16,7 @@ from platescope.config import CORRECTED, AnalysisParams
 from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis
 from platescope.plans.stored import SAMPLE_BLOCK, landed_rows_of, merge_landed, replace_exports
 from platescope.sources import store, tables
-from platescope.streaming.sources import parquet_stream, run_until_caught_up, stream_dir
+from platescope.streaming.sources import table_stream, run_until_caught_up, stream_dir
 
 
 def landed_as_raw(landed: DataFrame) -> DataFrame:
@@ -59,6 +59,6 @@ def stored_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``well_channels`` through the summary maintenance; return the stored summary."""
     out = stream_dir(spark, "streaming_corrected_summary", tables_dir)
-    src = parquet_stream(spark, tables_dir, f"{tables.WELL_CHANNELS}.parquet", max_files=1)
+    src = table_stream(spark, tables_dir, tables.WELL_CHANNELS, max_files=1)
     run_until_caught_up(src, summary_batch_handler(spark, out), f"{out}/checkpoint", "corrected_summary_stream")
     return stored_summary(spark, out)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from platescope.sources import store, tables
 from platescope.sources import workbooks as wb
-from platescope.streaming.sources import parquet_stream, run_until_caught_up, stream_dir
+from platescope.streaming.sources import table_stream, run_until_caught_up, stream_dir
 
 
 def ingest_handler(spark: SparkSession, out_dir: str, sheet: str = "Sheet"):
@@ -47,6 +47,6 @@ def stored_errors(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream delivered workbooks through the ingest; return the stored rows."""
     out = stream_dir(spark, "streaming_workbook_ingest", tables_dir)
-    src = parquet_stream(spark, tables_dir, f"{tables.PLATE_WORKBOOKS}.parquet", max_files=1)
+    src = table_stream(spark, tables_dir, tables.PLATE_WORKBOOKS, max_files=1)
     run_until_caught_up(src, ingest_handler(spark, out), f"{out}/checkpoint", "workbook_stream")
     return stored_rows(spark, out)
