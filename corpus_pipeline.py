@@ -60,8 +60,7 @@ def tokenized(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Token ids of every document, with their number and whether they decode to the very text."""
     vocabulary = bpe.ByteBPE.load(bpe.default_vocabulary())
     rows = docs.select(F.struct("doc_id", "source", "lang", F.sha2(F.coalesce("text", F.lit("")), 256).alias("sha")).alias("document"), "text")
-    decoded = bpe.decode_ids(bpe.encode_texts(rows, vocabulary, id_col="document"), vocabulary)
-    return decoded.select(
+    return bpe.encode_texts(rows, vocabulary, id_col="document", check=True).select(
         "document.doc_id",
         "document.source",
         "document.lang",

@@ -29,7 +29,7 @@ from platescope.sources.tables import read_table
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 # Pre-tokens in each of the two halves of a task's memory.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class PerfectHash:
@@ -142,19 +142,29 @@ class ByteBPE:
         return lambda ids: b"".join(map(token, ids))
 
 
-def encode_texts(docs: DataFrame, bpe: ByteBPE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_texts(docs: DataFrame, bpe: ByteBPE, id_col: str = "doc_id", text_col: str = "text", check: bool = False) -> DataFrame:
     """Every row's id with its whole text as an array of token ``ids``.
 
+    With ``check``, ``decoded`` holds the bytes that the ids decode to; one
+    pass then does both, so ids are not sent to a second set of workers.
+
     Null and empty texts have no ids; repeated rows and rows without an id are
     encoded like any other; an empty table gives no rows.
     """
     ids = ArrayType(IntegerType(), False)
 
     def work():
-        encode = bpe.encoder()
-        return lambda texts: [pa.array([encode(t) for t in texts.to_pylist()], pa.list_(pa.field("element", pa.int32(), False)))]
+        encode, decode = bpe.encoder(), bpe.decoder()
+
+        def coded(texts: pa.Array) -> list:
+            found = [encode(t) for t in texts.to_pylist()]
+            columns = [pa.array(found, pa.list_(pa.field("element", pa.int32(), False)))]
+            return [*columns, pa.array(map(decode, found), pa.binary())] if check else columns
+
+        return coded
 
-    return map_texts(docs, id_col, text_col, work, [StructField("ids", ids)], limit=1 << 20)
+    fields = [StructField("ids", ids), StructField("decoded", BinaryType())]
+    return map_texts(docs, id_col, text_col, work, fields if check else fields[:1])
 
 
 def decode_ids(encoded: DataFrame, bpe: ByteBPE, ids_col: str = "ids") -> DataFrame:
@@ -183,8 +193,7 @@ def default_vocabulary() -> str:
 def document_tokens(spark: SparkSession, tables_dir: str, vocabulary: str | None = None) -> DataFrame:
     """Token counts of every row of ``documents``, with digests of its ids and of the text they decode to."""
     bpe = ByteBPE.load(vocabulary or default_vocabulary())
-    decoded = decode_ids(encode_texts(read_table(spark, tables_dir, "documents"), bpe), bpe)
-    return decoded.select(
+    return encode_texts(read_table(spark, tables_dir, "documents"), bpe, check=True).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

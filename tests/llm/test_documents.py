@@ -137,6 +137,7 @@ def test_bpe_equals_tiktoken_and_round_trips(docs, vocabulary):
         assert own(text) == encode(text)
     rows = bpe.decode_ids(bpe.encode_texts(docs, vocabulary), vocabulary).collect()
     assert sorted(bytes(r.decoded).decode() for r in rows) == sorted(text or "" for _, text, _ in ROWS)
+    assert sorted(rows, key=str) == sorted(bpe.encode_texts(docs, vocabulary, check=True).collect(), key=str)
     assert sorted({vocabulary.place(t) for t in vocabulary.ranks}) == list(range(len(vocabulary.ranks)))
 
 
