@@ -162,20 +162,21 @@ def latent_space(coded: DataFrame, items: list[np.ndarray], weights: np.ndarray)
     """Leading right singular vectors of the TF-IDF passages of corpus and benchmark.
 
     The benchmark's passages weigh as much as the whole corpus, so that the
-    space keeps the directions in which its items differ.
+    space keeps the directions in which its items differ. The corpus is passed
+    over once: as X'X is positive semidefinite, its product with the random
+    start also tells how it acts within the basis (Nyström's approximation).
     """
     rows = np.zeros((len(items), len(weights)))
     for i, item in enumerate(items):
         np.add.at(rows[i], item, weights[item])
     rows /= np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-12)
 
-    def multiply(thin: np.ndarray) -> np.ndarray:
-        corpus, own = gram_product(coded, weights, thin), rows.T @ (rows @ thin)
-        return corpus * (np.linalg.norm(own) / max(np.linalg.norm(corpus), 1e-12)) + own
-
     start = np.random.default_rng(3).standard_normal((len(weights), min(DIMENSIONS, len(weights))))
-    basis = np.linalg.qr(multiply(start))[0]
-    small = basis.T @ multiply(basis)
+    corpus, own = gram_product(coded, weights, start), rows.T @ (rows @ start)
+    product = corpus * (np.linalg.norm(own) / max(np.linalg.norm(corpus), 1e-12)) + own
+    basis, within = np.linalg.qr(product)
+    core = start.T @ product
+    small = within @ np.linalg.pinv((core + core.T) / 2, hermitian=True) @ within.T
     return basis @ np.linalg.eigh((small + small.T) / 2)[1]
 
 
