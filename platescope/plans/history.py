@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED
 from platescope.functions import utc_day, utc_month
+from platescope.operators.correction import control_levels
 from platescope.operators.sequence import number_in_time_order
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL
 from platescope.plans.audits import PLATE_QC_SUMMARY_SQL, export_quality
@@ -144,6 +145,35 @@ def control_background_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def lot_drift(controls: DataFrame, exports: DataFrame, lots: DataFrame) -> DataFrame:
+    """Background per control lot and its drift, the least-squares slope of the control mean per day.
+
+    ``controls`` are control levels per export. Plates without a record or
+    with a null lot form one group; a lot whose measured controls share one
+    run time has a null drift.
+    """
+    runs = controls.join(exports.select("export_id", "plate_id", "run_ts"), "export_id").join(
+        lots.select("plate_id", "control_lot"), "plate_id", "left"
+    )
+    day = F.unix_micros("run_ts") / F.lit(86_400e6)
+    return runs.groupBy("control_lot").agg(
+        F.count(F.lit(1)).alias("n_exports"),
+        F.min("run_ts").alias("first_run_ts"),
+        F.max("run_ts").alias("last_run_ts"),
+        F.avg("ctl_mean").alias("mean_ctl"),
+        F.max("ctl_mean").alias("max_ctl"),
+        F.avg("background").alias("mean_background"),
+        F.regr_slope("ctl_mean", day).alias("drift_per_day"),
+    )
+
+
+def control_lot_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negative-control background per control lot, to find contaminated or ageing lots."""
+    samples = Analysis(tables.well_channels(spark, tables_dir), CORRECTED).samples
+    exports, lots = tables.plate_exports(spark, tables_dir), tables.plate_controls(spark, tables_dir)
+    return lot_drift(control_levels(samples), exports, lots)
+
+
 def site_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly volume per site: current exports, patient results, distinct sample names."""
     raw = tables.well_channels(spark, tables_dir)
@@ -317,6 +347,18 @@ CONTROL_BACKGROUND_TREND_SQL = f"""SELECT instrument_id, run_month, count(*) AS
 FROM (SELECT c.*, pe.instrument_id, {_UTC_MONTH} AS run_month
       FROM ({CORRECTED_CHAIN_SQL} SELECT * FROM ctl) c JOIN plate_exports pe ON pe.export_id = c.export_id)
 GROUP BY instrument_id, run_month"""
+CONTROL_LOT_DRIFT_SQL = (
+    CORRECTED_CHAIN_SQL
+    + """, runs AS (
+  SELECT l.control_lot, pe.run_ts, epoch_us(pe.run_ts) / 86400e6 AS run_day, ctl.ctl_mean, ctl.background
+  FROM ctl JOIN plate_exports pe ON pe.export_id = ctl.export_id LEFT JOIN plate_controls l ON l.plate_id = pe.plate_id
+)
+SELECT control_lot, count(*) AS n_exports, min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts,
+       avg(ctl_mean) AS mean_ctl, max(ctl_mean) AS max_ctl, avg(background) AS mean_background,
+       CASE WHEN count(DISTINCT run_ts) FILTER (WHERE ctl_mean IS NOT NULL) > 1
+            THEN regr_slope(ctl_mean, run_day) END AS drift_per_day
+FROM runs GROUP BY control_lot"""
+)
 SITE_MONTHLY_VOLUME_SQL = (
     CORRECTED_CHAIN_SQL
     + f""", {_CURRENT}, ex AS (

@@ -13,6 +13,7 @@ WELL_CHANNELS = "well_channels"
 PLATE_EXPORTS = "plate_exports"
 INSTRUMENTS = "instruments"
 PLATE_WORKBOOKS = "plate_workbooks"
+PLATE_CONTROLS = "plate_controls"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -37,3 +38,7 @@ def instruments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def plate_workbooks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, PLATE_WORKBOOKS)
+
+
+def plate_controls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, PLATE_CONTROLS)

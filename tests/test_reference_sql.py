@@ -18,7 +18,7 @@ from platescope.plans import analysis, audits, history, legacy, reports, stored,
 from platescope.streaming import monitor
 
 MODULES = [analysis, audits, history, legacy, reports, stored, workbook_jobs, monitor]
-TABLES = ["well_channels", "plate_exports", "instruments", "plate_workbooks"]
+TABLES = ["well_channels", "plate_exports", "instruments", "plate_workbooks", "plate_controls"]
 
 
 def cases():
