@@ -71,10 +71,13 @@ def pair_by_well(ch: DataFrame) -> DataFrame:
 
 def rejected_wells(ch: DataFrame) -> DataFrame:
     """Wells that cannot be analysed: a repeated channel row, or no sample name."""
-    return (
-        well_groups(ch)
-        .where(F.col("reason").isNotNull())
-        .select("export_id", "well", "reason", (F.col("n_target") + F.col("n_ref")).alias("n_rows"))
+    return quarantined(well_groups(ch))
+
+
+def quarantined(groups: DataFrame) -> DataFrame:
+    """The rejected wells among ``well_groups`` rows."""
+    return groups.where(F.col("reason").isNotNull()).select(
+        "export_id", "well", "reason", (F.col("n_target") + F.col("n_ref")).alias("n_rows")
     )
 
 

@@ -69,7 +69,7 @@ class Analysis:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return pairing.rejected_wells(self.channels)
+        return pairing.quarantined(self.well_groups)
 
     @cached_property
     def flagged(self) -> DataFrame:

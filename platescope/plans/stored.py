@@ -17,17 +17,16 @@ from platescope.config import BASIC, CORRECTED
 from platescope.functions import parse_plain_decimal, utc_day
 from platescope.operators import sections
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL, SUMMARY_BASIC_SQL, latest_sql
-from platescope.operators import pooling
-from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis, basic_summary, corrected_samples
+from platescope.plans.chain import SUMMARY_BASIC_COLUMNS, SUMMARY_CORRECTED_COLUMNS, Analysis
 from platescope.sources import store, tables
 from platescope.sources.landing import land_channel_rows as landed_rows
 
-# Consecutive export or plate ids stored per partition: channel-row tables hold
-# a few hundred rows per export, well tables about a hundred, sample-level
-# tables about ten, so their blocks grow accordingly.
-BLOCK = 4096
-WELL_BLOCK = 8192
-SAMPLE_BLOCK = 65536
+# Consecutive export or plate ids stored per partition. An export has a few
+# hundred channel rows (about 4 KB stored), a hundred wells and ten samples; the
+# blocks are sized so that a full one fills files of 128 MB or more.
+BLOCK = 1 << 16
+WELL_BLOCK = 1 << 17
+SAMPLE_BLOCK = 1 << 20
 LANDED_COLUMNS = [
     "export_id",
     "plate_id",
@@ -44,15 +43,10 @@ LANDED_COLUMNS = [
 
 
 def landed_rows_of(spark: SparkSession, path: str, exports: DataFrame, block: int = BLOCK) -> DataFrame:
-    """Stored landed rows of the given exports, reading only their buckets.
-
-    The ids' blocks become a partition filter, so
-    Spark skips every other bucket's files before the export-level semi-join.
-    """
-    ids = exports.select("export_id").distinct()
-    buckets = store.bucket_ids(store.with_bucket(ids, "export_id", block))
-    stored_rows = spark.read.parquet(path).where(F.col(store.BUCKET).isin(buckets) & F.col("export_id").isNotNull())
-    return stored_rows.join(ids, "export_id", "left_semi").select(*LANDED_COLUMNS)
+    """Stored landed rows of the given exports, reading only their buckets."""
+    ids = store.with_bucket(exports.select("export_id").distinct(), "export_id", block)
+    near = store.in_buckets(spark.read.parquet(path), ids)
+    return near.join(ids.select("export_id"), "export_id", "left_semi").select(*LANDED_COLUMNS)
 
 
 def merge_landed(spark: SparkSession, batch: DataFrame, path: str, block: int = BLOCK) -> DataFrame:
@@ -101,13 +95,19 @@ def merge_current_rows(
     ties by the greater export_id) among those facts and the exports already
     stored; its rows replace the plate's stored rows as a whole. A plate whose
     current export has no rows keeps none. Merging in any order, or the same
-    input twice, gives the same table.
+    input twice, gives the same table. Only the buckets of plates in the batch,
+    and of stored plates that ``exports`` supersedes, are rewritten.
     """
     facts = exports.select("export_id", "plate_id", "exported_ts")
     landed = landed_rows(batch).drop("plate_id").join(facts, "export_id")
     new = store.with_bucket(landed, "plate_id", block)
     latest = facts.groupBy("plate_id").agg(F.max(F.struct("exported_ts", "export_id")).alias("known"))
-    touched = store.with_bucket(latest.select("plate_id"), "plate_id", block)
+    plates = batch.select("export_id").distinct().join(facts, "export_id").select("plate_id")
+    if store.path_exists(spark, path):
+        kept = store.read_stored(spark, path, new.schema, "plate_id").select("plate_id", "exported_ts", "export_id")
+        older = F.struct("exported_ts", "export_id") < F.col("known")
+        plates = plates.union(kept.distinct().join(latest, "plate_id").where(older).select("plate_id"))
+    touched = store.with_bucket(plates, "plate_id", block)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
         rows = merge_landings(old.unionByName(fresh), [store.BUCKET])
@@ -143,12 +143,11 @@ def replace_exports(
     ``results``), so an export that now has no result rows loses its old ones.
     """
     new = store.with_bucket(results, "export_id", block)
-    ids = (covered if covered is not None else results).select("export_id").distinct()
-    touched = store.with_bucket(ids, "export_id", block)
+    touched = None if covered is None else store.with_bucket(covered.select("export_id").distinct(), "export_id", block)
 
     def combine(old: DataFrame, fresh: DataFrame) -> DataFrame:
-        kept = old.join(ids, "export_id", "left_anti")
-        return kept.unionByName(fresh)
+        ids = (fresh if covered is None else covered).select("export_id").distinct()
+        return old.join(ids, "export_id", "left_anti").unionByName(fresh)
 
     return store.merge_buckets(spark, new, path, combine, job, touched).drop(store.BUCKET)
 
@@ -156,23 +155,21 @@ def replace_exports(
 def run_corrected_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """The whole corrected job: summary, wells, outliers and quarantined wells, stored.
 
-    Flagged wells are written once and read back, so the three well-level
-    outputs and the summary share one computation of the chain.
+    The raw rows are paired once; well groups, flagged wells and the ids of the
+    covered exports are written to staging, and all four outputs come from there.
     """
     a = Analysis(raw, CORRECTED)
-    made: list[str] = []
-    flagged = store.materialize(spark, a.flagged, "corrected_analysis", made)
-    covered = raw.select("export_id").distinct()
-    summary = corrected_samples(pooling.pool_replicates(flagged), CORRECTED).select(*SUMMARY_CORRECTED_COLUMNS)
-    for name, table, block in [
-        ("wells", sections.well_section(flagged, "corrected"), WELL_BLOCK),
-        ("outliers", sections.outlier_section(flagged, "corrected"), SAMPLE_BLOCK),
-        ("rejected", a.rejected, SAMPLE_BLOCK),
-    ]:
-        replace_exports(spark, table, f"{out_dir}/{name}", f"corrected_{name}", covered, block)
-    stored = replace_exports(spark, summary, f"{out_dir}/summary", "corrected_summary", covered, SAMPLE_BLOCK)
-    for staged in made:
-        store.remove_own(spark, staged)
+    with store.staging(spark) as made:
+        covered = store.materialize(spark, raw.select("export_id").distinct(), "corrected_analysis", made)
+        a.well_groups = store.materialize(spark, a.well_groups, "corrected_analysis", made)
+        a.flagged = store.materialize(spark, a.flagged, "corrected_analysis", made)
+        for name, table, block in [
+            ("wells", sections.well_section(a.flagged, "corrected"), WELL_BLOCK),
+            ("outliers", sections.outlier_section(a.flagged, "corrected"), SAMPLE_BLOCK),
+            ("rejected", a.rejected, SAMPLE_BLOCK),
+            ("summary", a.summary_corrected, SAMPLE_BLOCK),
+        ]:
+            stored = replace_exports(spark, table, f"{out_dir}/{name}", f"corrected_{name}", covered, block)
     return stored.select(*SUMMARY_CORRECTED_COLUMNS)
 
 
@@ -185,19 +182,16 @@ def corrected_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_basic_analysis(spark: SparkSession, raw: DataFrame, out_dir: str) -> DataFrame:
     """The whole basic job: rounded summary, wells and outliers, stored."""
     a = Analysis(raw, BASIC)
-    made: list[str] = []
-    flagged = store.materialize(spark, a.flagged, "basic_analysis", made)
-    covered = raw.select("export_id").distinct()
-    for name, table, block in [
-        ("wells", sections.well_section(flagged, "basic", BASIC), WELL_BLOCK),
-        ("outliers", sections.outlier_section(flagged, "basic", BASIC), SAMPLE_BLOCK),
-    ]:
-        replace_exports(spark, table, f"{out_dir}/{name}", f"basic_{name}", covered, block)
-    summary = basic_summary(pooling.pool_replicates(flagged), BASIC)
-    stored = replace_exports(spark, summary, f"{out_dir}/summary", "basic_summary", covered, SAMPLE_BLOCK)
-    for staged in made:
-        store.remove_own(spark, staged)
-    return stored.select(*summary.columns)
+    with store.staging(spark) as made:
+        covered = store.materialize(spark, raw.select("export_id").distinct(), "basic_analysis", made)
+        a.flagged = store.materialize(spark, a.flagged, "basic_analysis", made)
+        for name, table, block in [
+            ("wells", sections.well_section(a.flagged, "basic", BASIC), WELL_BLOCK),
+            ("outliers", sections.outlier_section(a.flagged, "basic", BASIC), SAMPLE_BLOCK),
+            ("summary", a.summary_basic, SAMPLE_BLOCK),
+        ]:
+            stored = replace_exports(spark, table, f"{out_dir}/{name}", f"basic_{name}", covered, block)
+    return stored.select(*SUMMARY_BASIC_COLUMNS)
 
 
 def basic_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -209,20 +203,20 @@ def basic_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_run_days(
     spark: SparkSession, raw: DataFrame, exports: DataFrame, path: str, days: list[date] | None = None
 ) -> DataFrame:
-    """Recompute the corrected summary of the given run days and merge it by day.
+    """Recompute the corrected summary of the given run days and merge it by export.
 
-    The stored table is partitioned by run_day; every export belongs to one
-    run day, so overwriting a day's partition replaces all earlier rows of
-    its exports, and running days in any order, any number of times, leaves
-    the summary of all days. ``days=None`` runs every day in one job.
+    Every export of those days loses its stored rows, also where they carry an
+    earlier run day or where it now has no result. Running days in any order,
+    any number of times, leaves the summary of all days. ``days=None`` runs
+    every day in one job.
     """
     ex = exports.select("export_id", utc_day(F.col("run_ts")).alias("run_day"))
     if days is not None:
         ex = ex.where(F.col("run_day").isin(list(days)))
     picked = raw.join(ex.select("export_id"), "export_id", "left_semi")
     summary = Analysis(picked, CORRECTED).summary_corrected.join(ex, "export_id")
-    store.overwrite_partitions(summary, path, ["run_day"])
-    return spark.read.parquet(path).select(*SUMMARY_CORRECTED_COLUMNS, "run_day")
+    stored = replace_exports(spark, summary, path, "run_days", ex, SAMPLE_BLOCK)
+    return stored.select(*SUMMARY_CORRECTED_COLUMNS, "run_day")
 
 
 def merge_run_days_from_landed(
@@ -242,12 +236,21 @@ def merge_run_days_from_landed(
     return merge_run_days(spark, rows, exports, path, days)
 
 
-def daily_summary_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Corrected summaries merged into a stored table one run day at a time (all days here)."""
+def daily_summary_upsert(spark: SparkSession, tables_dir: str, day: date | None = None) -> DataFrame:
+    """Corrected summaries merged into a stored table one run day at a time.
+
+    With ``day``, only that day's exports are recomputed, from the landed
+    store that ``land_channel_rows`` keeps (landed first if there is none).
+    Without it, all days run in one job over the raw table.
+    """
     path = store.store_path(spark, "daily_summary_upsert", tables_dir, "summary")
-    return merge_run_days(
-        spark, tables.well_channels(spark, tables_dir), tables.plate_exports(spark, tables_dir), path
-    )
+    exports = tables.plate_exports(spark, tables_dir)
+    if day is None:
+        return merge_run_days(spark, tables.well_channels(spark, tables_dir), exports, path)
+    landed = store.store_path(spark, "land_channel_rows", tables_dir, "landed")
+    if not store.path_exists(spark, landed):
+        land_channel_rows(spark, tables_dir)
+    return merge_run_days_from_landed(spark, landed, exports, path, [day])
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -16,10 +16,15 @@ from __future__ import annotations
 import hashlib
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Folder of all stored tables. Its number changes with their partitioning, so a merge never meets another layout.
+STORE_FOLDER = "platescope-store-2"
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -43,7 +48,7 @@ def shared_dir(spark: SparkSession) -> str:
 def store_path(spark: SparkSession, job: str, source: str, name: str) -> str:
     """Stable output folder of ``job`` for the tables at ``source``: reruns hit the same store."""
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
-    return f"{shared_dir(spark)}/platescope-store/{job}/{tag}/{name}"
+    return f"{shared_dir(spark)}/{STORE_FOLDER}/{job}/{tag}/{name}"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -86,12 +91,23 @@ def materialize(spark: SparkSession, df: DataFrame, job: str, made: list[str] |
     survives executor loss, unlike a local checkpoint. The folder is appended
     to ``made`` so the caller can remove it once nothing reads it."""
     path = staging_path(spark, job)
-    df.write.parquet(path)
     if made is not None:
         made.append(path)
+    df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staging(spark: SparkSession) -> Iterator[list[str]]:
+    """A list for ``materialize`` to note its folders in; they are removed at the end, also after a failure."""
+    made: list[str] = []
+    try:
+        yield made
+    finally:
+        for path in made:
+            remove_own(spark, path)
+
+
 BUCKET = "bucket"
 
 
@@ -100,24 +116,28 @@ def with_bucket(df: DataFrame, id_col: str, block: int) -> DataFrame:
 
     Ids are issued in order, so a batch of fresh exports or plates falls into
     few blocks and a merge rewrites only those; results never depend on it,
-    only the amount rewritten does.
+    only the amount rewritten does. A stored table keeps the block size it
+    was first written with.
     """
-    from pyspark.sql import functions as F
-
     return df.withColumn(BUCKET, F.floor(F.col(id_col) / F.lit(block)).cast("long"))
 
 
-def bucket_ids(buckets: DataFrame) -> list[int]:
-    """The distinct bucket ids of ``buckets``: one per block of ids touched by a
-    merge, far fewer than the rows, so a small list for a partition filter."""
-    return sorted(r[0] for r in buckets.select(BUCKET).distinct().collect())
+def in_buckets(stored: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The stored rows in any of ``buckets``, read from those partitions.
+
+    The lowest and highest bucket bound the partitions listed; within them the
+    join on the partition column lets Spark skip the others at run time.
+    """
+    low, high = buckets.agg(F.min(BUCKET), F.max(BUCKET)).first()
+    near = stored.where(F.col(BUCKET).between(F.lit(low), F.lit(high)))
+    return near.join(buckets.select(BUCKET).distinct(), BUCKET, "left_semi")
 
 
 def merge_buckets(
     spark: SparkSession,
     new: DataFrame,
     path: str,
-    combine,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
     job: str,
     touched: DataFrame | None = None,
     id_col: str = "export_id",
@@ -126,42 +146,28 @@ def merge_buckets(
 
     ``new`` carries the ``bucket`` column. ``combine(old, new)`` returns the
     rows each touched bucket should hold, given its stored rows and the new
-    ones. Only the touched buckets are read: their ids (one per id block)
-    become a partition filter that Spark prunes statically. The combined rows
-    are written to staging first, so the overwrite never reads the files it
-    replaces. A touched bucket left without rows gets one placeholder row
-    (null ``id_col``), so its old files are replaced too; readers skip it.
-    Reruns with the same input give the same table.
+    ones. ``touched`` lists the buckets to rewrite and must include those of
+    ``new`` (the default). The combined rows are written to staging first, so
+    the overwrite never reads the files it replaces. A touched bucket left
+    without rows gets one placeholder row (null ``id_col``), so its old files
+    are replaced too; readers skip it. Reruns with the same input give the
+    same table.
     """
-    from pyspark.sql import functions as F
-
     if not path_exists(spark, path):
         first = combine(new.where(F.lit(False)), new).select(*new.columns)
         overwrite_partitions(first, path, [BUCKET])
         return read_stored(spark, path, first.schema, id_col)
-    made: list[str] = []
-    new = materialize(spark, new, job, made)
-    buckets = new.select(BUCKET)
-    if touched is not None:
-        buckets = buckets.unionByName(touched.select(BUCKET))
-    ids = bucket_ids(buckets)
-    old = read_stored(spark, path, new.schema, id_col).where(F.col(BUCKET).isin(ids)).select(*new.columns)
-    rows = materialize(spark, combine(old, new).select(*new.columns), job, made)
-    filled = set(bucket_ids(rows))
-    empty = [b for b in ids if b not in filled]
-    if empty:
-        blanks = spark.createDataFrame([(b,) for b in empty], f"{BUCKET} long").select(
-            *[F.lit(None).cast(f.dataType).alias(f.name) for f in rows.schema.fields if f.name != BUCKET], BUCKET
-        )
-        rows = rows.unionByName(blanks.select(*rows.columns))
-    overwrite_partitions(rows, path, [BUCKET])
-    for staged in made:
-        remove_own(spark, staged)
+    with staging(spark) as made:
+        if touched is None:
+            touched = new = materialize(spark, new, job, made)
+        buckets = materialize(spark, touched.select(BUCKET).where(F.col(BUCKET).isNotNull()).distinct(), job, made)
+        old = in_buckets(read_stored(spark, path, new.schema, id_col), buckets).select(*new.columns)
+        rows = materialize(spark, combine(old, new).select(*new.columns), job, made)
+        emptied = buckets.join(rows.select(BUCKET).distinct(), BUCKET, "left_anti")
+        overwrite_partitions(rows.unionByName(emptied, allowMissingColumns=True), path, [BUCKET])
     return read_stored(spark, path, rows.schema, id_col)
 
 
 def read_stored(spark: SparkSession, path: str, schema, id_col: str) -> DataFrame:
     """A stored table without its placeholder rows."""
-    from pyspark.sql import functions as F
-
     return spark.read.schema(schema).parquet(path).where(F.col(id_col).isNotNull())

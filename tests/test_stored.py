@@ -113,6 +113,68 @@ def test_a_block_emptied_by_a_merge_loses_its_old_rows(spark, scratch_dir):
     assert spark.read.parquet(path).where("export_id IS NOT NULL").count() == 0
 
 
+def _files(path, bucket):
+    return sorted(os.listdir(os.path.join(path, f"bucket={bucket}")))
+
+
+def test_a_merge_leaves_the_files_of_other_blocks_alone(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "landed")
+    rows = [r for e in (1, 2, 3, 4) for r in plates.channel_rows(plates.GOLDEN[:3], e)]
+    stored.merge_landed(spark, plates.frame(spark, rows), path, block=1)
+    before = {b: _files(path, b) for b in (1, 2, 3, 4)}
+    again = plates.channel_rows(plates.GOLDEN[:4], 1) + plates.channel_rows(plates.GOLDEN[:4], 4)
+    out = stored.merge_landed(spark, plates.frame(spark, again), path, block=1)
+    assert {b for b in before if _files(path, b) != before[b]} == {1, 4}
+    assert {r["export_id"]: r["count"] for r in out.groupBy("export_id").count().collect()} == {1: 8, 2: 6, 3: 6, 4: 8}
+
+
+def test_current_rows_rewrite_only_plates_with_news(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "current")
+    t, later = datetime(2025, 1, 1), datetime(2025, 2, 1)
+    facts = [(1, 10, t, t), (2, 11, t, t), (3, 12, t, t)]
+    rows = [r for e, p in ((1, 10), (2, 11), (3, 12)) for r in plates.channel_rows(plates.GOLDEN[:3], e, p)]
+    stored.merge_current_rows(spark, plates.frame(spark, rows), _exports(spark, facts), path, block=1)
+    before = {b: _files(path, b) for b in (10, 11, 12)}
+    # Plate 10 gets a new export with rows, plate 12 one whose rows have not landed.
+    facts += [(4, 10, later, t), (5, 12, later, t)]
+    batch = plates.frame(spark, plates.channel_rows(plates.GOLDEN[:2], 4, 10))
+    out = stored.merge_current_rows(spark, batch, _exports(spark, facts), path, block=1)
+    assert {b for b in before if _files(path, b) != before[b]} == {10, 12}
+    assert {r["export_id"] for r in out.collect()} == {4, 2}
+
+
+def test_a_run_day_replaces_its_exports_wherever_they_are_stored(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "daily")
+    first, second = datetime(2025, 1, 1, 8), datetime(2025, 1, 2, 8)
+    raw = plates.frame(spark, plates.channel_rows(plates.GOLDEN, 1, 10) + plates.channel_rows(plates.GOLDEN, 2, 11))
+    stored.merge_run_days(spark, raw, _exports(spark, [(1, 10, first, first), (2, 11, first, first)]), path)
+    moved = _exports(spark, [(1, 10, first, first), (2, 11, first, second)])
+    out = stored.merge_run_days(spark, raw, moved, path, [date(2025, 1, 2)])
+    assert {(r["export_id"], r["run_day"]) for r in out.collect()} == {(1, date(2025, 1, 1)), (2, date(2025, 1, 2))}
+    assert out.count() == out.select("export_id", "sample").distinct().count()
+    # The day's only export has no rows any more.
+    out = stored.merge_run_days(spark, raw.where("export_id = 1"), moved, path, [date(2025, 1, 2)])
+    assert {r["export_id"] for r in out.collect()} == {1}
+
+
+def test_corrected_analysis_stores_all_tables_and_a_rerun_replaces_them(spark, scratch_dir):
+    # Made-up sheet: export 2 repeats one channel row under another row number, so that well is quarantined.
+    doubled = plates.channel_rows(plates.GOLDEN, 2)
+    doubled.append((*doubled[0][:2], 999, *doubled[0][3:]))
+    raw = plates.frame(spark, plates.channel_rows(plates.GOLDEN, 1) + doubled)
+    stored.run_corrected_analysis(spark, raw, scratch_dir)
+    counts = {n: spark.read.parquet(f"{scratch_dir}/{n}").count() for n in ("wells", "outliers", "rejected", "summary")}
+    a = Analysis(raw, CORRECTED)
+    again = stored.run_corrected_analysis(spark, raw, scratch_dir)
+    assert rows_of(again, "export_id", "sample") == rows_of(a.summary_corrected, "export_id", "sample")
+    assert counts == {n: spark.read.parquet(f"{scratch_dir}/{n}").count() for n in counts}
+    assert rows_of(spark.read.parquet(f"{scratch_dir}/rejected"), "export_id", "well") == rows_of(a.rejected, "export_id", "well")
+    # Without the repeat, the quarantined well is gone after the next run.
+    stored.run_corrected_analysis(spark, plates.frame(spark, plates.channel_rows(plates.GOLDEN, 2)), scratch_dir)
+    left = spark.read.parquet(f"{scratch_dir}/rejected").where("export_id = 2")
+    assert ("A01",) not in rows_of(left, "well") and left.count() == a.rejected.where("export_id = 2").count() - 1
+
+
 def test_run_days_from_the_landed_store_match_the_raw_table(spark, scratch_dir):
     raw = plates.frame(spark, plates.channel_rows(plates.GOLDEN, 1, 10) + plates.channel_rows(plates.GOLDEN[:9], 2, 11))
     ex = _exports(
