@@ -22,7 +22,7 @@ SUMMARY_TITLE = "Summary Results:"
 OUTLIER_TITLE = "Detected Outlier Values + or -2 std:"
 WELLS_TITLE = "Individual wells data:"
 DATE_LABEL = "Date and Time:"
-FACTOR_TEXT = "%IS correction Parameter:0.89 "
+FACTOR_TEXT = "%IS correction Parameter:{} "
 BACKGROUND_LABEL = "Negative control BCR-ABL1 background value:"
 SPACER = " "
 HEADERS = {
@@ -49,7 +49,7 @@ def format_time(ts: Column, zone: str, session_zone: str) -> Column:
 
 def run_metadata(
     exports: DataFrame,
-    controls: DataFrame,
+    controls: DataFrame | None,
     run_ts: datetime | Column,
     zone: str,
     session_zone: str,
@@ -57,12 +57,17 @@ def run_metadata(
 ) -> DataFrame:
     """Footer facts per export and profile: version, time, factor and printed background.
 
-    ``exports`` has one row per export_id; ``controls`` is control_levels.
+    ``exports`` has one row per export_id; ``controls`` is control_levels, or
+    None where no background is printed.
     """
     ts = run_ts if isinstance(run_ts, Column) else F.lit(run_ts).cast("timestamp")
     time_text = format_time(ts, zone, session_zone)
     profiles = F.explode(F.array(F.lit("basic"), F.lit("corrected"))).alias("profile")
-    base = exports.select("export_id").join(controls.select("export_id", "background"), "export_id", "left")
+    base = exports.select("export_id")
+    if controls is None:
+        base = base.withColumn("background", F.lit(None).cast("double"))
+    else:
+        base = base.join(controls.select("export_id", "background"), "export_id", "left")
     rows = base.select("export_id", "background", profiles)
     corrected = F.col("profile") == F.lit("corrected")
     return rows.select(
@@ -70,7 +75,7 @@ def run_metadata(
         "profile",
         F.when(corrected, F.lit(VERSION_TEXT["corrected"])).otherwise(F.lit(VERSION_TEXT["basic"])).alias("version_text"),
         time_text.alias("time_text"),
-        F.when(corrected, F.lit(FACTOR_TEXT)).alias("factor_text"),
+        F.when(corrected, F.lit(FACTOR_TEXT.format(params.is_factor))).alias("factor_text"),
         F.when(corrected, F.col("background")).alias("background"),
     )
 
@@ -107,7 +112,12 @@ def _ratio_cell(value: str, undefined: str | None = None, nd: bool = False) -> C
 
 
 def report_lines(
-    summary: DataFrame, outliers: DataFrame, wells: DataFrame, meta: DataFrame, profile: str
+    summary: DataFrame,
+    outliers: DataFrame,
+    wells: DataFrame,
+    meta: DataFrame,
+    profile: str,
+    params: AnalysisParams = CORRECTED,
 ) -> DataFrame:
     """All lines of each export's report, keyed by (export_id, block, line_no).
 
@@ -116,7 +126,8 @@ def report_lines(
     h = HEADERS[profile]
     if profile == "corrected":
         bg = F.coalesce(F.col("background").cast("string"), F.lit(""))
-        title = F.concat_ws(",", F.lit(SUMMARY_TITLE), F.lit(""), F.lit(""), bg, F.lit(""), F.lit(""), F.lit("0.89"))
+        factor = F.lit(str(params.is_factor))
+        title = F.concat_ws(",", F.lit(SUMMARY_TITLE), F.lit(""), F.lit(""), bg, F.lit(""), F.lit(""), factor)
         summary_rows = _line(
             summary,
             1,

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescope.config import BASIC, CORRECTED
+from platescope.config import BASIC, CORRECTED, AnalysisParams
 from platescope.operators import correction, report, sections
 from platescope.plans.analysis import BASIC_CHAIN_SQL, CORRECTED_CHAIN_SQL
 from platescope.plans.chain import Analysis
@@ -50,35 +50,46 @@ def data_complete_ts(raw: DataFrame) -> datetime:
 
 
 def footer_metadata(
-    spark: SparkSession, raw: DataFrame, a: Analysis, run_ts: datetime | None, zone: str
+    spark: SparkSession,
+    raw: DataFrame,
+    samples: DataFrame | None,
+    run_ts: datetime | None,
+    zone: str,
+    params: AnalysisParams = CORRECTED,
 ) -> DataFrame:
+    """Footer facts of every export; ``samples`` are the pooled samples that the background comes from, if printed."""
     ts = run_ts if run_ts is not None else data_complete_ts(raw)
     exports = raw.select("export_id").distinct()
-    controls = correction.control_levels(a.samples, CORRECTED)
-    return report.run_metadata(exports, controls, ts, zone, spark.conf.get("spark.sql.session.timeZone"))
+    controls = None if samples is None else correction.control_levels(samples, params)
+    return report.run_metadata(exports, controls, ts, zone, spark.conf.get("spark.sql.session.timeZone"), params)
 
 
 def run_metadata(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None, zone: str = "UTC") -> DataFrame:
     """Footer facts per export and profile: version, run time, factor, printed background."""
     raw = tables.well_channels(spark, tables_dir)
-    return footer_metadata(spark, raw, Analysis(raw, CORRECTED), run_ts, zone)
+    return footer_metadata(spark, raw, Analysis(raw, CORRECTED).samples, run_ts, zone)
 
 
 def build_reports(
-    spark: SparkSession, raw: DataFrame, profile: str, run_ts: datetime | None = None, zone: str = "UTC"
+    spark: SparkSession,
+    raw: DataFrame,
+    profile: str,
+    run_ts: datetime | None = None,
+    zone: str = "UTC",
+    params: AnalysisParams | None = None,
 ) -> DataFrame:
-    """Report lines of every export for one profile."""
-    params = CORRECTED if profile == "corrected" else BASIC
+    """Report lines of every export for one profile, with its default parameters unless others are given."""
+    corrected = profile == "corrected"
+    params = params or (CORRECTED if corrected else BASIC)
     a = Analysis(raw, params)
-    ctl_a = a if profile == "corrected" else Analysis(raw, CORRECTED)
-    meta = footer_metadata(spark, raw, ctl_a, run_ts, zone).where(F.col("profile") == profile)
-    summary = a.corrected if profile == "corrected" else a.summary_basic
+    meta = footer_metadata(spark, raw, a.samples if corrected else None, run_ts, zone, params)
     return report.report_lines(
-        summary,
+        a.corrected if corrected else a.summary_basic,
         sections.outlier_section(a.flagged, profile, params),
         sections.well_section(a.flagged, profile, params),
-        meta,
+        meta.where(F.col("profile") == profile),
         profile,
+        params,
     )
 
 

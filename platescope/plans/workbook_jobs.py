@@ -7,11 +7,15 @@ come from a single parse and later steps never re-read the file bytes.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescope.config import CORRECTED, AnalysisParams
+from platescope.config import BASIC, CORRECTED, AnalysisParams
+from platescope.operators import report
 from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis
+from platescope.plans.reports import build_reports
 from platescope.sources import store, tables
 from platescope.sources import workbooks as wb
 
@@ -75,12 +79,42 @@ def workbook_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFram
     return workbook_summary(ingest_workbooks(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+def write_workbook_reports(
+    spark: SparkSession,
+    files: DataFrame,
+    out_dir: str,
+    profile: str = "corrected",
+    run_ts: datetime | None = None,
+    params: AnalysisParams | None = None,
+) -> None:
+    """Analyse ``files(file_id, path, content)`` and write a report per usable file.
+
+    Reports go to ``out_dir/reports/export_id=<file_id>/`` and replace those of
+    an earlier run; ``out_dir/summary`` holds the summaries of all files,
+    ``out_dir/files`` maps file ids to paths and ``out_dir/errors`` lists
+    unusable files with the reason. The basic profile never reads the dye
+    column, so its files may lack it. ``run_ts`` defaults to now.
+    """
+    basic = profile == "basic"
+    params = params or (BASIC if basic else CORRECTED)
+    when = run_ts or datetime.now(timezone.utc)
+    with store.staging(spark) as made:
+        parsed = wb.parse_workbooks(files, params.sheet, optional=("dye",) if basic else ())
+        parsed = store.materialize(spark, parsed, "workbook_reports", made)
+        rows = wb.workbook_rows(parsed).withColumnRenamed("file_id", "export_id")
+        report.write_reports(build_reports(spark, rows, profile, when, params=params), f"{out_dir}/reports")
+        a = Analysis(rows, params)
+        summary = a.summary_basic if basic else a.summary_corrected
+        summary.withColumnRenamed("export_id", "file_id").write.mode("overwrite").parquet(f"{out_dir}/summary")
+        files.select("file_id", "path").write.mode("overwrite").csv(f"{out_dir}/files", header=True)
+        wb.workbook_errors(parsed, files).write.mode("overwrite").csv(f"{out_dir}/errors", header=True)
 
-WORKBOOK_DUPLICATES_SQL = """SELECT file_id, min(file_id) OVER d AS first_file_id, count(*) OVER d AS n_copies
-FROM plate_workbooks
-WINDOW d AS (PARTITION BY content)
-QUALIFY count(*) OVER d > 1"""
+
+def workbook_basic_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The basic job over delivered workbooks, older five-column ones included: stored reports, returned summaries."""
+    out = store.store_path(spark, "workbook_basic_reports", tables_dir, "output")
+    write_workbook_reports(spark, tables.plate_workbooks(spark, tables_dir), out, "basic")
+    return spark.read.parquet(f"{out}/summary")
 
 
 def reports_from_workbooks(
@@ -88,26 +122,17 @@ def reports_from_workbooks(
     folder: str,
     out_dir: str,
     profile: str = "corrected",
-    sheet: str = "Sheet",
-    run_ts=None,
+    run_ts: datetime | None = None,
+    params: AnalysisParams | None = None,
 ) -> DataFrame:
-    """Read a folder of delivered .xlsx exports and write one report per file.
+    """Read a folder of delivered .xlsx exports, write one report per file and return the written lines."""
+    write_workbook_reports(spark, wb.files_from_folder(spark, folder), out_dir, profile, run_ts, params)
+    return report.read_reports(spark, f"{out_dir}/reports")
 
-    Reports go to ``out_dir/reports/export_id=<file_id>/``; ``out_dir/files``
-    maps file ids to paths and ``out_dir/errors`` lists unusable files with
-    the reason. Returns the written report lines. ``run_ts`` defaults to now.
-    """
-    from datetime import datetime, timezone
 
-    from platescope.operators import report
-    from platescope.plans.reports import build_reports
+# ---------------------------------------------------------------- reference SQL
 
-    files = wb.files_from_folder(spark, folder)
-    with store.staging(spark) as made:
-        parsed = store.materialize(spark, wb.parse_workbooks(files, sheet), "workbook_reports", made)
-        rows = wb.workbook_rows(parsed).withColumnRenamed("file_id", "export_id")
-        when = run_ts or datetime.now(timezone.utc)
-        report.write_reports(build_reports(spark, rows, profile, when), f"{out_dir}/reports")
-        files.select("file_id", "path").write.mode("overwrite").csv(f"{out_dir}/files", header=True)
-        wb.workbook_errors(parsed, files).write.mode("overwrite").csv(f"{out_dir}/errors", header=True)
-    return report.read_reports(spark, f"{out_dir}/reports")
+WORKBOOK_DUPLICATES_SQL = """SELECT file_id, min(file_id) OVER d AS first_file_id, count(*) OVER d AS n_copies
+FROM plate_workbooks
+WINDOW d AS (PARTITION BY content)
+QUALIFY count(*) OVER d > 1"""

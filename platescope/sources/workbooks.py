@@ -166,21 +166,22 @@ def _droplets(kind: str, value: str | None) -> int | None:
     return int(x) if x is not None and x.is_integer() else None
 
 
-def read_workbook(content: bytes, sheet: str = "Sheet") -> list[dict]:
+def read_workbook(content: bytes, sheet: str = "Sheet", optional: tuple[str, ...] = ()) -> list[dict]:
     """Rows of the named sheet below its header; raises WorkbookError with a reason.
 
+    Columns named in ``optional`` may be absent and are null then.
     A delivered file can be broken in any way, so whatever goes wrong while it
     is read makes that file unreadable and nothing else.
     """
     try:
-        return _sheet_rows(content, sheet)
+        return _sheet_rows(content, sheet, optional)
     except WorkbookError:
         raise
     except Exception as exc:
         raise WorkbookError("unreadable") from exc
 
 
-def _sheet_rows(content: bytes, sheet: str) -> list[dict]:
+def _sheet_rows(content: bytes, sheet: str, optional: tuple[str, ...]) -> list[dict]:
     z = zipfile.ZipFile(io.BytesIO(content))
     part = _sheet_part(z, sheet)
     strings = _shared_strings(z)
@@ -207,7 +208,7 @@ def _sheet_rows(content: bytes, sheet: str) -> list[dict]:
     for col, (_, text) in header.items():
         if text in HEADER_COLUMNS and HEADER_COLUMNS[text] not in positions:
             positions[HEADER_COLUMNS[text]] = col
-    if len(positions) < len(HEADER_COLUMNS):
+    if not set(HEADER_COLUMNS.values()) <= {*positions, *optional}:
         raise WorkbookError("missing_column")
     out = []
     for r in sorted(rows):
@@ -216,15 +217,15 @@ def _sheet_rows(content: bytes, sheet: str) -> list[dict]:
         cells = rows[r]
         rec = {"row_no": r - 2}
         for name in TEXT_COLUMNS:
-            kind, value = cells.get(positions[name], ("s", None))
+            kind, value = cells.get(positions.get(name), ("s", None))
             rec[name] = value
-        rec["conc"] = _conc(*cells.get(positions["conc"], ("s", None)))
-        rec["droplets"] = _droplets(*cells.get(positions["droplets"], ("s", None)))
+        rec["conc"] = _conc(*cells.get(positions.get("conc"), ("s", None)))
+        rec["droplets"] = _droplets(*cells.get(positions.get("droplets"), ("s", None)))
         out.append(rec)
     return out
 
 
-def _parse_batches(sheet: str):
+def _parse_batches(sheet: str, optional: tuple[str, ...]):
     names = [f.name for f in PARSED_SCHEMA.fields]
     arrow_schema = pa.schema(
         [
@@ -245,7 +246,7 @@ def _parse_batches(sheet: str):
             contents = batch.column("content")
             for i, file_id in enumerate(batch.column("file_id").to_pylist()):
                 try:
-                    recs = read_workbook(contents[i].as_py(), sheet)
+                    recs = read_workbook(contents[i].as_py(), sheet, optional)
                 except WorkbookError as exc:
                     recs = [{"error": exc.reason}]
                 out = {n: [rec.get(n) for rec in recs] for n in names[1:]}
@@ -276,10 +277,13 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def parse_workbooks(files: DataFrame, sheet: str = "Sheet") -> DataFrame:
-    """files(file_id, content) -> one row per sheet data row, or one error row per unusable file."""
+def parse_workbooks(files: DataFrame, sheet: str = "Sheet", optional: tuple[str, ...] = ()) -> DataFrame:
+    """files(file_id, content) -> one row per sheet data row, or one error row per unusable file.
+
+    A file may lack the columns named in ``optional``.
+    """
     ship_with_tasks(__name__)
-    return spread_files(files.select("file_id", "content")).mapInArrow(_parse_batches(sheet), PARSED_SCHEMA)
+    return spread_files(files.select("file_id", "content")).mapInArrow(_parse_batches(sheet, optional), PARSED_SCHEMA)
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:

@@ -47,6 +47,14 @@ def test_basic_report_layout(spark):
     assert lines[-2:] == ["Date and Time:", "version: ddpcr v.3.1,2026-07-01 08:30:05"]
 
 
+def test_report_prints_the_parameters_it_was_made_with(spark):
+    params = CORRECTED.with_(is_factor=0.5, control="S2")
+    lines = lines_of(build_reports(spark, plates.golden(spark), "corrected", RUN_TS, params=params))
+    background = Analysis(plates.golden(spark), params).corrected.first()["background"]
+    assert lines[0] == f"Summary Results:,,,{background},,,0.5"
+    assert lines[-2:] == ["%IS correction Parameter:0.5 ", f"Negative control BCR-ABL1 background value:{background}"]
+
+
 def test_report_time_in_zone(spark):
     a = Analysis(plates.golden(spark), CORRECTED)
     meta = report.run_metadata(

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import types as T
 
-from platescope.plans.workbook_jobs import workbook_summary
+from platescope.config import BASIC
+from platescope.operators.report import read_reports
+from platescope.plans.workbook_jobs import workbook_summary, write_workbook_reports
 from platescope.plans.chain import Analysis
 from platescope.sources import workbooks as wb
 from tests import plates, xlsx
@@ -120,3 +122,29 @@ def test_reports_from_a_folder_of_workbooks(spark, scratch_dir):
     assert len(glob.glob(os.path.join(out, "reports", "export_id=*"))) == 2
     errors = spark.read.csv(os.path.join(out, "errors"), header=True).collect()
     assert [(r["reason"], r["path"].endswith("broken.xlsx")) for r in errors] == [("unreadable", True)]
+
+
+def _without_dye(rows):
+    at = xlsx.HEADER.index("DyeName(s)")
+    return [(r, [cell for cell in cells if cell[0] != at]) for r, cells in rows]
+
+
+def test_basic_reports_need_no_dye_column(spark, scratch_dir):
+    rows = xlsx.plate_rows(
+        [
+            (well, sample, channel, channel, float(conc), drops)
+            for well, sample, fam, hexv, drops in plates.GOLDEN
+            for channel, conc in (("FAM", fam), ("HEX", hexv))
+        ]
+    )
+    full, older = xlsx.workbook([("Sheet", rows)]), xlsx.workbook([("Sheet", _without_dye(rows))])
+    files = spark.createDataFrame([(1, "full", full), (2, "older", older), (3, "broken", full[:50])], FILES)
+    write_workbook_reports(spark, files, scratch_dir, "basic")
+    summary = spark.read.parquet(f"{scratch_dir}/summary")
+    found = {i: sorted(map(str, summary.where(f"file_id = {i}").drop("file_id").collect())) for i in (1, 2, 3)}
+    assert found[1] == found[2] and len(found[1]) == Analysis(plates.golden(spark), BASIC).summary_basic.count()
+    assert found[3] == []
+    assert {r["export_id"] for r in read_reports(spark, f"{scratch_dir}/reports").collect()} == {1, 2}
+    # The corrected profile reads the channel from that column.
+    reasons = wb.workbook_errors(wb.parse_workbooks(files), files).collect()
+    assert {(r["file_id"], r["reason"]) for r in reasons} == {(2, "missing_column"), (3, "unreadable")}
