@@ -178,14 +178,11 @@ def site_monthly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly volume per site: current exports, patient results, distinct sample names."""
     raw = tables.well_channels(spark, tables_dir)
     with_rows = raw.select("export_id").distinct()
-    cur = current_exports(tables.plate_exports(spark, tables_dir)).select(
-        F.col("current_export_id").alias("export_id")
-    )
-    pe = tables.plate_exports(spark, tables_dir).select("export_id", "instrument_id", "run_ts")
+    latest = F.max(F.struct("exported_ts", "export_id", "instrument_id", "run_ts")).alias("latest")
+    cur = tables.plate_exports(spark, tables_dir).groupBy("plate_id").agg(latest).select("latest.*")
     inst = F.broadcast(tables.instruments(spark, tables_dir).select("instrument_id", "site"))
     ex = (
         cur.join(with_rows, "export_id", "left_semi")
-        .join(pe, "export_id")
         .join(inst, "instrument_id", "left")
         .select("export_id", "site", utc_month(F.col("run_ts")).alias("run_month"))
     )
