@@ -53,15 +53,19 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_with_run_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Corrected summaries with their run facts: file, run time, reader, site, currency."""
+    latest = F.max(F.struct("exported_ts", "export_id")).over(Window.partitionBy("plate_id"))
     pe = tables.plate_exports(spark, tables_dir).select(
-        "export_id", "plate_id", "file_name", "run_ts", "exported_ts", "instrument_id"
-    )
-    cur = current_exports(tables.plate_exports(spark, tables_dir)).select(
-        F.col("current_export_id").alias("export_id"), F.lit(True).alias("is_current")
+        "export_id",
+        "plate_id",
+        "file_name",
+        "run_ts",
+        "exported_ts",
+        "instrument_id",
+        (F.col("export_id") == latest["export_id"]).alias("is_current"),
     )
     inst = F.broadcast(tables.instruments(spark, tables_dir).select("instrument_id", "site"))
     s = _summary(spark, tables_dir)
-    j = s.join(pe, "export_id", "left").join(cur, "export_id", "left").join(inst, "instrument_id", "left")
+    j = s.join(pe, "export_id", "left").join(inst, "instrument_id", "left")
     return j.select(
         "export_id",
         "sample",
@@ -71,7 +75,7 @@ def summary_with_run_info(spark: SparkSession, tables_dir: str) -> DataFrame:
         "exported_ts",
         "instrument_id",
         "site",
-        F.when(F.col("plate_id").isNotNull(), F.coalesce("is_current", F.lit(False))).alias("is_current"),
+        "is_current",
         "corr_pct_is",
         "status",
     )
