@@ -5,7 +5,6 @@ from __future__ import annotations
 import base64
 import json
 import os
-import re
 
 import numpy as np
 import pytest
@@ -188,7 +187,24 @@ def test_trees_as_expressions_equal_the_fitted_model(spark):
     found = personal_data.find_personal_data(docs, model).collect()
     assert all(r.n_card == r.doc_id % 2 and r.n_likely == 0 for r in found)
     near = spark.createDataFrame([(1, "card 4000/0000/0000/0002 of 1")], "doc_id int, text string")
-    assert re.fullmatch(r"|likely:5:24", personal_data.find_personal_data(near, model).first().spans)
+    assert personal_data.find_personal_data(near, model).first().spans == "likely:5:24"
+
+
+def test_trees_add_what_the_strict_patterns_miss(spark):
+    # Made-up personal data: reserved numbers and domains, among order numbers and addresses without a domain.
+    forms = [
+        "call (555) 010-{:04} today",
+        "card 4000/0000/0000/0002 no {}",
+        "mail jane{} [at] example [dot] org",
+        "order 1234-5678-9012-3456 of {}",
+        "part 77 1234567 90{:03} x",
+        "user{} @ home",
+    ]
+    rows = [(i, forms[i % 6].format(100 + i)) for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = personal_data.find_personal_data(docs, personal_data.train(docs)).collect()
+    assert {(r.doc_id % 6, r.n_likely) for r in found} == {(0, 1), (1, 1), (2, 1), (3, 0), (4, 0), (5, 0)}
+    assert {r.spans for r in found if r.doc_id % 6 < 2} == {"likely:5:19", "likely:5:24"}
 
 
 def test_benchmark_passages_and_paraphrases(spark):
