@@ -207,6 +207,19 @@ def test_trees_add_what_the_strict_patterns_miss(spark):
     assert {r.spans for r in found if r.doc_id % 6 < 2} == {"likely:5:19", "likely:5:24"}
 
 
+def test_neighbouring_numbers_are_each_proposed(spark):
+    # Made-up numbers in rows that read like one long number.
+    texts = ["é 555-010-0100 555-010-0199", "12 4000/0000/0000/0002", "tel " + " ".join(["555-010-0100"] * 5), "mail jane [at] example [dot] org. Then"]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = [{s.value for s in r.spans} for r in docs.select(personal_data.candidates(F.col("text")).alias("spans")).collect()]
+    assert {"555-010-0100", "555-010-0199"} <= found[0] and "4000/0000/0000/0002" in found[1]
+    assert "555-010-0100" in found[2] and "jane [at] example [dot] org" in found[3]
+    numbers = [(i, f"call 555-010-{i:04} 555-010-{i + 1:04} today" if i % 2 else f"part 77 1234567 90{i:03} x") for i in range(200)]
+    table = spark.createDataFrame(numbers, "doc_id int, text string")
+    rows = personal_data.find_personal_data(table, personal_data.train(table)).collect()
+    assert {(r.doc_id % 2, r.spans) for r in rows} == {(1, "likely:5:17,likely:18:30"), (0, "")}
+
+
 def test_benchmark_passages_and_paraphrases(spark):
     pick = np.random.default_rng(6)
     words = ["".join(pick.choice(list("abcdefghij"), 6)) for _ in range(3_000)]
