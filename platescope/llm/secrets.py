@@ -28,8 +28,13 @@ ASSIGNMENT = re.compile(
 )
 ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]+")
 HEX_RUN = re.compile(r"[0-9a-f]+")
-# Base64 runs may be folded after lines of at least 60 characters, as in PEM files.
-ENCODED = re.compile(r"[A-Za-z0-9+/]{32,}(?:(?<=[A-Za-z0-9+/]{60})\r?\n[A-Za-z0-9+/]+)*={0,2}")
+# Where the base64 text of a key can begin: with a DER sequence or the name of the OpenSSH format, also after a written-out line break.
+SSH_MAGIC = b"openssh-key-v1\0"
+SSH_OPENING = base64.b64encode(SSH_MAGIC).decode()
+OPENING = re.compile(rf"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P][A-Za-z0-9+/]{{10}}|{SSH_OPENING})")
+DIGITS = re.compile(r"[A-Za-z0-9+/]+")
+# Between two lines of a key: a line break, real or written out, and indentation.
+FOLD = re.compile(r"[\x20\t]*(?:\r?\n|(?:\\+r)?\\+n)[\x20\t]*")
 HEX_BYTES = re.compile(r"(?<![0-9A-Fa-f])(?:[0-9A-Fa-f]{2}){24,}(?![0-9A-Fa-f])")
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_.-])eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+\.[A-Za-z0-9_-]*(?![A-Za-z0-9_-])")
 
@@ -80,22 +85,33 @@ def is_der_key(data: bytes) -> bool:
     return tags[:2] == [0x02, 0x04] and inner[0][1] == b"\x01" and len(inner[1][1]) >= 16  # elliptic curve key
 
 
-def is_ssh_key(data: bytes) -> bool:
-    """An OpenSSH private key: three names, a key count, then length-prefixed keys to the end."""
-    magic = b"openssh-key-v1\0"
-    if not data.startswith(magic):
-        return False
-    at = len(magic)
+def der_size(head: bytes) -> int | None:
+    """Bytes of a DER key by its outer header; None if the bytes do not begin one."""
+    octets = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if head[0] != 0x30 or octets > 4 or head[1] == 0x80 or head[2 + octets] not in (0x02, 0x30):
+        return None
+    return 2 + octets + (int.from_bytes(head[2 : 2 + octets], "big") if octets else head[1])
+
+
+def ssh_size(data: bytes) -> int | None:
+    """Bytes of an OpenSSH private key: three names, a key count, then length-prefixed keys. None if it is none."""
+    if not data.startswith(SSH_MAGIC):
+        return None
+    at = len(SSH_MAGIC)
     for field in range(3 + 2):
         if field == 3:
             if data[at : at + 4] != b"\0\0\0\1":
-                return False
+                return None
             at += 4
         size = int.from_bytes(data[at : at + 4], "big")
         at += 4 + size
         if at > len(data):
-            return False
-    return at + 4 + int.from_bytes(data[at : at + 4], "big") == len(data)
+            return None
+    return at
+
+
+def is_ssh_key(data: bytes) -> bool:
+    return ssh_size(data) == len(data)
 
 
 def from_base64(run: str) -> bytes | None:
@@ -115,12 +131,46 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
 
 
+def encoded_lines(text: str, at: int) -> Iterator[tuple[str, int]]:
+    """Base64 digits from ``at`` on and where they end, line by line."""
+    while line := DIGITS.match(text, at):
+        yield line[0], line.end()
+        if not (fold := FOLD.match(text, line.end())):
+            return
+        at = fold.end()
+
+
+def key_end(text: str, start: int) -> int | None:
+    """Where the base64 text of a private key from ``start`` ends; None if there is no key.
+
+    The key states its own length, so that text on the next line is not taken for a part of it.
+    """
+    if text.startswith(SSH_OPENING, start):
+        digits = "".join(part for part, _ in encoded_lines(text, start))
+        size = ssh_size(from_base64(digits[: len(digits) - (len(digits) % 4 == 1)]))
+    else:
+        size = der_size(base64.b64decode(text[start : start + 12]))
+    missing, parts = -(-(size or 0) * 4 // 3), []
+    for part, end in encoded_lines(text, start):
+        missing -= len(part)
+        parts.append(part)
+        if missing <= 0:
+            break
+    if missing or not size:
+        return None
+    data = from_base64("".join(parts))
+    if not (is_der_key(data) or is_ssh_key(data)):
+        return None
+    return end + len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
+
+
 def confirmed_spans(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans whose decoded bytes have the structure of a private key or signed token."""
-    for m in ENCODED.finditer(text):
-        data = from_base64(m[0])
-        if data and (is_der_key(data) or is_ssh_key(data)):
-            yield m.start(), m.end(), "key"
+    end = 0
+    for m in OPENING.finditer(text):
+        if m.start() >= end and (found := key_end(text, m.start())):
+            end = found
+            yield m.start(), end, "key"
     for m in HEX_BYTES.finditer(text):
         if is_der_key(data := bytes.fromhex(m[0])) or is_ssh_key(data):
             yield m.start(), m.end(), "key"

@@ -114,6 +114,23 @@ def test_secrets_are_confirmed_by_structure(spark):
     assert found[0].spans == f"key:2:{len(texts[0])}"
 
 
+def test_encoded_keys_end_where_they_say():
+    # Made-up key material: the structure of an Ed25519 key and of longer keys around zero bytes.
+    short = base64.b64encode(b"\x30\x2e\x02\x01\x00\x30\x05\x06\x03\x2b\x65\x70\x04\x22\x04\x20" + bytes(32)).decode()
+    long = base64.b64encode(b"\x30\x81\x9f\x02\x01\x00\x30\x04\x06\x02\x2a\x86\x04\x81\x93" + bytes(147)).decode()
+    parts = [b"none", b"none", b"", None, bytes(51), bytes(136)]
+    ssh = base64.b64encode(b"openssh-key-v1\0" + b"".join(b"\0\0\0\1" if p is None else len(p).to_bytes(4, "big") + p for p in parts)).decode()
+    assert len(short) == 64 and "=" not in short + long
+    for key in (short, long, ssh):
+        folded = [key[i : i + 64] for i in range(0, len(key), 64)]
+        for fold in ("", "\n", "\r\n", "\n    ", "\\n", "\\r\\n"):
+            body = fold.join(folded)
+            for before, after in (("KEY=", "\nNEXT=1"), (f"-----BEGIN PRIVATE KEY-----{fold or ' '}", f"{fold or ' '}-----END PRIVATE KEY-----"), ("", "")):
+                spans = [s for s in secrets.confirmed_spans(before + body + after) if s[2] == "key"]
+                assert spans == [(len(before), len(before + body), "key")], (fold, before)
+        assert not [*secrets.confirmed_spans(key.rstrip("=") + "AAAA")] and not [*secrets.confirmed_spans(key[:-8])]
+
+
 def test_token_totals_follow_inserts_revisions_and_deletes(spark, scratch_dir):
     rollups = token_rollups.TokenRollups(spark, os.path.join(scratch_dir, "changes"))
 
