@@ -6,7 +6,7 @@
    with a thin matrix is summed over all passages on the executors; the driver
    only factors matrices of benchmark words by latent dimensions.
 3. Windows as long as the benchmark items are compared with them by cosine in
-   that space. A window that weighs too little to hold most of an item is passed over.
+   that space. Nothing but the cosine chooses the candidates.
 4. Candidates are confirmed by their longest common subsequence with the item;
    a looser match also counts if it holds the item's answer.
 """
@@ -32,9 +32,8 @@ from platescope.sources.tables import read_table
 # Words per passage of the TF-IDF matrix.
 PASSAGE = 32
 DIMENSIONS = 64
-# Least cosine of a candidate, and least squared weight of its window as a share of the item's.
+# Least cosine of a candidate.
 MIN_COSINE = 0.5
-MIN_ENERGY = 0.6
 # An item is found if this share of its words appears in order, or the lower share and the answer.
 MIN_COMMON = 0.8
 MIN_PARAPHRASE = 0.6
@@ -43,6 +42,8 @@ ANSWER_WORDS = 5
 ITEMS_PER_BLOCK = 20_000
 # Words that a task works on at once; a longer document is worked on alone.
 PART_WORDS = 100_000
+# Words whose windows are compared with the items at once.
+BLOCK_WORDS = 2_048
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-_/\\"
 
 
@@ -201,27 +202,37 @@ class Searcher:
         self.latent = (space * weights[:, None]).astype(np.float32)
         vectors = np.stack([self.latent[item].sum(axis=0) for item in self.items])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+        # Words in order are words of the text, so a match weighs at least as much as the lightest words it can consist of.
         self.energy = weights**2
-        self.least = MIN_ENERGY * np.array([self.energy[item].sum() for item in self.items])
-        # Items of similar length and weight share their windows.
+        self.least = np.array([np.sort(self.energy[item])[: math.ceil(MIN_PARAPHRASE * len(item))].sum() for item in self.items]) * (1 - 1e-6)
+        self.margin = np.array([len(item) // 2 for item in self.items])
+        # Items of similar length share their windows.
         length = np.ceil(np.log([len(item) for item in self.items]) / math.log(1.5)).astype(int)
-        weight = np.floor(np.log(self.least) / math.log(1.25)).astype(int)
-        pairs = np.stack([length, weight], axis=1)
-        self.classes = [(math.ceil(1.5 ** pair[0]), np.flatnonzero((pairs == pair).all(axis=1))) for pair in np.unique(pairs, axis=0)]
+        self.classes = [(math.ceil(1.5**n), np.flatnonzero(length == n)) for n in np.unique(length)]
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(item, start, end) of windows close to an item in the latent space."""
+        """(item, start, end) of windows close to an item in the latent space.
+
+        Those whose surroundings cannot hold a match by their weight are left out.
+        """
         energy = np.append(0, np.cumsum(self.energy[words]))
-        for length, members in self.classes:
-            start = np.arange(0, len(words) - length + 1, max(1, length // 8))
-            held = energy[start + length] - energy[start]
-            heavy = np.flatnonzero(held >= self.least[members].min())
-            for part in np.split(heavy, range(1024, len(heavy), 1024)):
-                own = self.latent[words[start[part][:, None] + np.arange(length)]].sum(axis=1)
-                cosine = own @ self.vectors[members].T / np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
-                close = (cosine >= MIN_COSINE) & (held[part][:, None] >= self.least[members])
-                for at, item in zip(*np.nonzero(close)):
-                    yield int(members[item]), int(start[part[at]]), int(start[part[at]]) + length
+        longest = max(length for length, _ in self.classes)
+        for first in range(0, len(words), BLOCK_WORDS):
+            # Sums over windows of every length are differences of the same running sums.
+            own_words = words[first : first + BLOCK_WORDS + longest]
+            running = np.zeros((len(own_words) + 1, self.latent.shape[1]))
+            np.cumsum(self.latent[own_words], axis=0, out=running[1:])
+            for length, members in self.classes:
+                step = max(1, length // 8)
+                start = np.arange(-(-first // step) * step, min(first + BLOCK_WORDS, len(words) - length + 1), step)
+                start = start[energy[start + length] > energy[start]]
+                own = (running[start - first + length] - running[start - first]).astype(np.float32)
+                least = MIN_COSINE * np.maximum(np.sqrt(np.einsum("ij,ij->i", own, own)), 1e-12)
+                window, item = np.nonzero(own @ self.vectors[members].T >= least[:, None])
+                begin, item = start[window], members[item]
+                around = energy[np.minimum(begin + length + self.margin[item], len(words))] - energy[np.maximum(begin - self.margin[item], 0)]
+                able = around >= self.least[item]
+                yield from zip(item[able].tolist(), begin[able].tolist(), (begin[able] + length).tolist())
 
     def matches(self, documents: list[np.ndarray]) -> Iterator[tuple]:
         """(position in documents, item id, share of the item's words found in order, answer found,

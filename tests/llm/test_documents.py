@@ -255,3 +255,20 @@ def test_benchmark_passages_and_paraphrases(spark):
     assert found == {(1, 7), (2, 7), (None, 8)}
     assert decontamination.find_benchmark_passages(table.limit(0), tests).count() == 0
     assert decontamination.find_benchmark_passages(table, tests.limit(0)).count() == 0
+
+
+def test_paraphrases_without_the_content_words(spark):
+    pick = np.random.default_rng(8)
+    common = [f"common{i}" for i in range(1_500)]
+    # Each item has 19 words that other texts use as well, the last five included, and 11 that only it has.
+    items = [[str(w) for w in pick.choice(common, 30, replace=False)] for _ in range(10)]
+    for n, item in enumerate(items):
+        item[1:23:2] = [f"content{n}x{i}" for i in range(11)]
+    rows = [(i, " ".join(pick.choice(common, 200))) for i in range(100, 200)]
+    for n, item in enumerate(items):
+        changed = " ".join("replaced" if w.startswith("content") else w for w in item)
+        rows.append((n, f"{' '.join(pick.choice(common, 90))} {changed} {' '.join(pick.choice(common, 40))}"))
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    tests = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(table, tests).collect()}
+    assert found == {(n, n) for n in range(10)}
