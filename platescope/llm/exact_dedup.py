@@ -4,7 +4,9 @@ Each shard of the index holds its live digests (the content) and a cuckoo
 filter over them. A digest that the filter has not seen is new without a look
 at the content; a hit is verified against the shard's digests. A filter that
 overflows is rebuilt, twice as large, from the stored digests. Digests can be
-taken out again, so withdrawn documents free their text for later copies.
+taken out again, so withdrawn documents free their text for later copies. For
+that the index also keeps which documents hold each digest: when the one that
+stays is withdrawn, the smallest id left takes its place.
 
 A batch is aggregated to one row per digest before it meets the index, so a
 text that a third of all documents share costs one row per task.
@@ -97,7 +99,7 @@ def _hashes(digests: pd.Series) -> np.ndarray:
 
 
 def merge_shard(batch: pd.DataFrame, held: pd.DataFrame, slots: bytes | None) -> tuple[pd.DataFrame, bytes]:
-    """One shard after a batch of (digest, keep_id, copies); negative copies are deletions.
+    """One shard after a batch of (digest, keep_id, copies); negative copies are deletions, with the id that stays after them.
 
     Returns the live digests and the filter's new table. A deletion of a digest
     that is not live changes nothing.
@@ -114,7 +116,7 @@ def merge_shard(batch: pd.DataFrame, held: pd.DataFrame, slots: bytes | None) ->
         held.loc[at, "copies"] += changed["copies"]
         arrived = changed["copies"] > 0
         ids = pd.concat([held.loc[at, "keep_id"], changed["keep_id"].where(arrived)], axis=1)
-        held.loc[at, "keep_id"] = ids.min(axis=1).astype("Int64")
+        held.loc[at, "keep_id"] = ids.min(axis=1).astype("Int64").where(arrived, changed["keep_id"])
     gone = held.index[held["copies"] <= 0]
     if len(gone):
         known.remove(_hashes(gone.to_series()))
@@ -127,10 +129,12 @@ def merge_shard(batch: pd.DataFrame, held: pd.DataFrame, slots: bytes | None) ->
 class DigestIndex:
     """Live digests in a folder that all executors share: one version per change.
 
-    ``entries()`` has a row per live digest: ``digest``, ``keep_id`` (smallest id
-    inserted while it was live; ids may be null and then come last) and ``copies``.
+    ``entries()`` has a row per live digest: ``digest``, ``keep_id`` (smallest live
+    id; ids may be null and then come last) and ``copies``. Beside the shards, each
+    change stores its documents as (digest, id, copies), negative for withdrawn ones.
     """
 
+    DOCUMENTS = "digest binary, id long, copies long"
     SCHEMA = "shard int, shards int, digest binary, keep_id long, copies long, slots binary"
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -144,16 +148,30 @@ class DigestIndex:
     def entries(self) -> DataFrame:
         return self._state().where("digest is not null").select("digest", "keep_id", "copies")
 
+    def _documents(self) -> DataFrame:
+        """(digest, id, copies) of all changes so far; the copies of a live document add up to more than 0."""
+        if not self.version:
+            return self.spark.createDataFrame([], self.DOCUMENTS)
+        return self.spark.read.schema(self.DOCUMENTS).parquet(*(f"{self.folder}/documents={n}" for n in range(1, self.version + 1)))
+
     def insert(self, digests: DataFrame) -> None:
         """Add rows of (id, digest)."""
-        self._merge(digests, 1)
+        batch = digests.groupBy("digest").agg(F.min("id").alias("keep_id"), F.count(F.lit(1)).alias("copies"))
+        self._merge(batch, digests.select("digest", F.col("id").cast("long").alias("id"), F.lit(1).cast("long").alias("copies")))
 
     def delete(self, digests: DataFrame) -> None:
-        """Withdraw rows of (id, digest); a digest with no copy left is live no more."""
-        self._merge(digests, -1)
-
-    def _merge(self, digests: DataFrame, sign: int) -> None:
-        batch = digests.groupBy("digest").agg(F.min("id").alias("keep_id"), (F.count(F.lit(1)) * sign).alias("copies"))
+        """Withdraw rows of (id, digest); a digest with no copy left is live no more. Rows that are not live change nothing."""
+        asked = digests.select("digest", F.col("id").cast("long").alias("id"), F.lit(0).cast("long").alias("copies"), F.lit(1).alias("asked"))
+        both = self._documents().withColumn("asked", F.lit(0)).unionByName(asked)
+        # Dealt by digest and id, so that a text with very many copies is spread.
+        sums = both.groupBy("digest", "id").agg(F.sum("copies").alias("live"), F.sum("asked").alias("asked"))
+        sums = sums.select("digest", "id", "live", F.least("live", "asked").alias("gone"))
+        sums = materialize(self.spark, sums.where("live > 0"), "live-documents")
+        left = F.min(F.when(F.col("live") > F.col("gone"), F.col("id")))
+        batch = sums.groupBy("digest").agg(left.alias("keep_id"), (-F.sum("gone")).alias("copies")).where("copies < 0")
+        self._merge(batch, sums.where("gone > 0").select("digest", "id", (-F.col("gone")).alias("copies")))
+
+    def _merge(self, batch: DataFrame, documents: DataFrame) -> None:
         batch = materialize(self.spark, batch, "digest-batch")
         state = self._state()
         total = batch.count() + state.where("digest is not null").count()
@@ -179,6 +197,7 @@ class DigestIndex:
 
         merged = routed(batch).groupBy("shard").cogroup(stored.groupBy("shard")).applyInPandas(merge, self.SCHEMA)
         merged.write.mode("overwrite").parquet(f"{self.folder}/version={self.version + 1}")
+        documents.write.mode("overwrite").parquet(f"{self.folder}/documents={self.version + 1}")
         self.version += 1
 
 

@@ -61,6 +61,30 @@ def test_index_inserts_deletes_and_grows(spark, scratch_dir):
     assert 360 in {r.keep_id for r in index.entries().collect()}
 
 
+def test_withdrawing_only_the_kept_copy(spark, scratch_dir):
+    index = exact_dedup.DigestIndex(spark, scratch_dir)
+
+    def rows(*ids):
+        table = spark.createDataFrame([(i,) for i in ids], "id long")
+        return table.select("id", exact_dedup.text_digest(F.lit("one text")).alias("digest"))
+
+    def state():
+        return [(r.keep_id, r.copies) for r in index.entries().collect()]
+
+    index.insert(rows(1, 5, None))
+    index.insert(rows(3))
+    index.delete(rows(1, 99))
+    assert state() == [(3, 3)]
+    fresh = spark.createDataFrame([(7, "one text")], "doc_id long, text string")
+    assert [(r.keep_id, r.kept) for r in exact_dedup.exact_duplicates(fresh, index=index).collect()] == [(3, False)]
+    index.delete(rows(3, 5, 7))
+    assert state() == [(None, 1)]
+    index.delete(rows(None, None))
+    assert state() == []
+    index.insert(rows(99))
+    assert state() == [(99, 1)]
+
+
 def test_cuckoo_filter_overflows_and_is_rebuilt():
     hashes = np.random.default_rng(1).integers(0, 1 << 63, 5_000).astype(np.uint64)
     assert not exact_dedup.CuckooFilter(64).add(hashes)
