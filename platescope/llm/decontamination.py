@@ -44,6 +44,8 @@ ITEMS_PER_BLOCK = 20_000
 PART_WORDS = 100_000
 # Words whose windows are compared with the items at once.
 BLOCK_WORDS = 2_048
+# Columns of the table that tells which words an item may hold; words are dealt over all but the first.
+WORD_COLUMNS = 1_024
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-_/\\"
 
 
@@ -206,32 +208,62 @@ class Searcher:
         self.energy = weights**2
         self.least = np.array([np.sort(self.energy[item])[: math.ceil(MIN_PARAPHRASE * len(item))].sum() for item in self.items]) * (1 - 1e-6)
         self.margin = np.array([len(item) // 2 for item in self.items])
+        # Nor can it be longer than the number of the text's words that the item holds: 1 for words it holds once, 2 for others.
+        self.holds = np.zeros((len(self.items), WORD_COLUMNS), np.uint8)
+        for row, item in zip(self.holds, self.items):
+            word, times = np.unique(item, return_counts=True)
+            np.maximum.at(row, self.columns(word), np.minimum(times, 2).astype(np.uint8))
+        self.fewest = np.array([math.ceil(MIN_PARAPHRASE * len(item) - 1e-9) for item in self.items])
         # Items of similar length share their windows.
         length = np.ceil(np.log([len(item) for item in self.items]) / math.log(1.5)).astype(int)
         self.classes = [(math.ceil(1.5**n), np.flatnonzero(length == n)) for n in np.unique(length)]
+        self.targets = [np.ascontiguousarray(self.vectors[members].T) for _, members in self.classes]
+
+    @staticmethod
+    def columns(words: np.ndarray) -> np.ndarray:
+        return np.where(words > 0, (words - 1) % (WORD_COLUMNS - 1) + 1, 0).astype(np.int16)
+
+    def shared(self, column: np.ndarray, earlier: np.ndarray, item: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """At least as many as the words that each item has in common with the text from ``begin`` to ``end``.
+
+        ``earlier`` is where each word stood before: one that the item holds once counts once.
+        """
+        if not len(item):
+            return item
+        size = (end - begin).astype(np.int32)
+        first = np.cumsum(size, dtype=np.int32) - size
+        at = np.arange(size.sum(), dtype=np.int32) + np.repeat(begin.astype(np.int32) - first, size)
+        held = self.holds.ravel().take(np.repeat(item.astype(np.int32) * WORD_COLUMNS, size) + column.take(at))
+        return np.add.reduceat(held > (earlier.take(at) >= np.repeat(begin.astype(np.int32), size)), first, dtype=np.int32)
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, start, end) of windows close to an item in the latent space.
 
-        Those whose surroundings cannot hold a match by their weight are left out.
+        Those whose surroundings cannot hold a match, by the weight or the number of their words, are left out.
         """
+        column, order = self.columns(words), np.argsort(words, kind="stable")
+        earlier = np.full(len(words), -1, np.int32)
+        earlier[order[1:]] = np.where(words[order[1:]] == words[order[:-1]], order[:-1], -1)
         energy = np.append(0, np.cumsum(self.energy[words]))
         longest = max(length for length, _ in self.classes)
         for first in range(0, len(words), BLOCK_WORDS):
             # Sums over windows of every length are differences of the same running sums.
             own_words = words[first : first + BLOCK_WORDS + longest]
-            running = np.zeros((len(own_words) + 1, self.latent.shape[1]))
+            running = np.zeros((len(own_words) + 1, self.latent.shape[1]), np.float32)
             np.cumsum(self.latent[own_words], axis=0, out=running[1:])
-            for length, members in self.classes:
+            for (length, members), targets in zip(self.classes, self.targets):
                 step = max(1, length // 8)
-                start = np.arange(-(-first // step) * step, min(first + BLOCK_WORDS, len(words) - length + 1), step)
-                start = start[energy[start + length] > energy[start]]
-                own = (running[start - first + length] - running[start - first]).astype(np.float32)
+                begin = -(-first // step) * step
+                stop = min(first + BLOCK_WORDS, len(words) - length + 1)
+                if begin >= stop:
+                    continue
+                own = running[begin - first + length : stop - first + length : step] - running[begin - first : stop - first : step]
                 least = MIN_COSINE * np.maximum(np.sqrt(np.einsum("ij,ij->i", own, own)), 1e-12)
-                window, item = np.nonzero(own @ self.vectors[members].T >= least[:, None])
-                begin, item = start[window], members[item]
-                around = energy[np.minimum(begin + length + self.margin[item], len(words))] - energy[np.maximum(begin - self.margin[item], 0)]
-                able = around >= self.least[item]
+                window, item = np.divmod(np.flatnonzero(own @ targets >= least[:, None]), len(members))
+                begin, item = begin + step * window, members[item]
+                left, right = np.maximum(begin - self.margin[item], 0), np.minimum(begin + length + self.margin[item], len(words))
+                able = np.flatnonzero(energy[right] - energy[left] >= self.least[item])
+                able = able[self.shared(column, earlier, item[able], left[able], right[able]) >= self.fewest[item[able]]]
                 yield from zip(item[able].tolist(), begin[able].tolist(), (begin[able] + length).tolist())
 
     def matches(self, documents: list[np.ndarray]) -> Iterator[tuple]:
