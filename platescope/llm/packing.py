@@ -24,39 +24,38 @@ from platescope.sources.tables import read_table
 LONGEST = 4096
 DOCUMENT_END = 2
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Words in each of the two halves of a task's memory.
-REMEMBERED = 200_000
+# Words that a task remembers before it starts anew.
+REMEMBERED = 400_000
 ID_BYTES = 4
 
 
-def word_encoder(vocabulary: str) -> Callable[[str], bytes]:
-    """A function from a text to its token ids as little-endian 32-bit numbers.
+def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
+    """A function from texts to their token ids as little-endian 32-bit numbers.
 
-    The vocabulary's tokens never reach across white space, so each word is
-    tokenized once and remembered.
+    The vocabulary ignores case, and its tokens never reach across white space
+    or from a letter into a mark, so each word is tokenized once, without the
+    full stop or comma after it, and remembered.
     """
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
     tokenizer.encode_special_tokens = True
-    earlier: dict[str, bytes] = {}
-
-    class Seen(dict):
-        def __missing__(self, word: str) -> bytes:
-            ids = earlier.get(word)
-            if ids is None:
-                ids = np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-            self[word] = ids
-            return ids
-
-    seen = Seen()
-
-    def encode(text: str) -> bytes:
-        if len(seen) > REMEMBERED:  # what is still in use comes back from the earlier half
-            earlier.clear()
-            earlier.update(seen)
+    seen: dict[str, bytes] = {}
+
+    def learn(words: set[str]) -> None:
+        new = list(words - seen.keys())
+        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            seen[word] = np.array(found.ids, "<u4").tobytes()
+
+    def encode(texts: pa.Array) -> list[bytes]:
+        if len(seen) > REMEMBERED:
             seen.clear()
-        return b"".join(map(seen.__getitem__, text.split(" ")))
+        words = [text.split(" ") for text in pc.replace_substring(pc.ascii_lower(texts), "\n", " ").to_pylist()]
+        new = set().union(*words) - seen.keys()
+        marked = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
+        learn(new - marked | {word[:-1] for word in marked} | {".", ","})
+        seen.update({word: seen[word[:-1]] + seen[word[-1]] for word in marked})
+        return [b"".join(map(seen.__getitem__, own)) for own in words]
 
     return encode
 
@@ -88,12 +87,12 @@ def pack(
     end = np.array([end_id], "<u4").tobytes()
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(vocabulary)
+        encode = text_encoder(vocabulary)
         for batch in batches:
             for at, count in slices(pc.binary_length(batch.column(1))):
                 rows, tokens = [], []
-                for row, text in enumerate(batch.column(1).slice(at, count)):
-                    ids = encode(text.as_py()) + end
+                for row, ids in enumerate(encode(batch.column(1).slice(at, count))):
+                    ids += end
                     total = len(ids) // ID_BYTES
                     for start, length in pieces(total, longest):
                         rows.append((at + row, start, length, total))
