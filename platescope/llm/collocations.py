@@ -37,7 +37,7 @@ MIN_COUNT = 100
 TOP = 2_000
 PHRASES_PER_TRIE = 1 << 20
 # Candidates that a task counts before it sends them on.
-HELD = 1 << 21
+HELD = 1 << 18
 # Top lists are first drawn up within this many parts of each language.
 PARTS = 64
 UNKNOWN_LANGUAGE = "und"
