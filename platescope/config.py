@@ -26,6 +26,8 @@ class AnalysisParams:
     is_factor: float = 0.89
     # Exact sample name of the negative control.
     control: str = "Negative"
+    # Column that names each export's own control, where that differs between exports; it takes the place of ``control``.
+    control_col: str | None = None
     # Decimal places of ratios in the basic report.
     digits: int = 4
     # Name of the data sheet in a workbook.

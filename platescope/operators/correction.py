@@ -7,7 +7,7 @@ exchange is needed: samples are already clustered by export.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
@@ -15,10 +15,16 @@ from platescope.functions import clamp_positive, nd_status, percent, percent_is
 from platescope.operators.pooling import by_export
 
 
+def is_control(params: AnalysisParams) -> Column:
+    """True for the sample that is its export's negative control."""
+    name = F.lit(params.control) if params.control_col is None else F.col(params.control_col)
+    return F.coalesce(F.col("sample") == name, F.lit(False))
+
+
 def control_levels(samples: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
     """Per export with a usable control (one with a kept well): the subtracted mean
     over all control wells and the printed background, its sum over kept wells."""
-    return samples.where(F.col("sample") == F.lit(params.control)).select(
+    return samples.where(is_control(params)).select(
         "export_id",
         F.col("target_mean_all").alias("ctl_mean"),
         F.col("target_sum").alias("background"),
@@ -31,7 +37,7 @@ def attach_control(samples: DataFrame, params: AnalysisParams = CORRECTED) -> Da
     """Adds ``has_control``, ``ctl_mean`` and ``background`` of the sample's own export."""
     ctl = F.max(
         F.when(
-            F.col("sample") == F.lit(params.control),
+            is_control(params),
             F.struct(F.col("target_mean_all").alias("m"), F.col("target_sum").alias("b")),
         )
     ).over(by_export())
@@ -50,7 +56,7 @@ def correct_background(samples: DataFrame, params: AnalysisParams = CORRECTED) -
     The control corrects itself to exactly 0 when none of its wells was
     flagged; without a usable control the value is null.
     """
-    own_control = (F.col("sample") == F.lit(params.control)) & (F.col("n_kept") == F.col("n_all"))
+    own_control = is_control(params) & (F.col("n_kept") == F.col("n_all"))
     raw = F.col("target_sum") - F.col("n_kept") * F.col("ctl_mean")
     corr = F.when(~F.col("has_control"), F.lit(None).cast("double")).when(own_control, F.lit(0.0)).otherwise(raw)
     return attach_control(samples, params).withColumn("corr_target_raw", corr)

@@ -35,10 +35,10 @@ def exact_sum(c):
     return F.when(F.bool_and(fits), F.sum(F.when(fits, exact)).cast("double")).otherwise(F.sum(c))
 
 
-def pool_replicates(flagged: DataFrame) -> DataFrame:
-    """Per sample with a kept well: sums over kept wells, counts, all-well mean, first rows."""
+def pool_wells(flagged: DataFrame) -> DataFrame:
+    """Per sample: sums over kept wells, counts, all-well mean, first rows."""
     kept = F.col("kept")
-    g = flagged.groupBy("export_id", "sample").agg(
+    return flagged.groupBy("export_id", "sample").agg(
         F.coalesce(exact_sum(F.when(kept, F.col("target_conc"))), F.lit(0.0)).alias("target_sum"),
         F.coalesce(exact_sum(F.when(kept, F.col("ref_conc"))), F.lit(0.0)).alias("ref_sum"),
         F.coalesce(F.sum(F.when(kept, F.col("droplets"))), F.lit(0)).cast("long").alias("droplets_sum"),
@@ -48,7 +48,11 @@ def pool_replicates(flagged: DataFrame) -> DataFrame:
         F.min("row_no").alias("first_row"),
         F.min(F.when(kept, F.col("row_no"))).alias("first_kept_row"),
     )
-    return g.where(F.col("n_kept") > 0)
+
+
+def pool_replicates(flagged: DataFrame) -> DataFrame:
+    """``pool_wells`` of the samples with a kept well."""
+    return pool_wells(flagged).where(F.col("n_kept") > 0)
 
 
 def pooled_ratios(samples: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:

@@ -1,25 +1,19 @@
 """Well ratios and replicate quality control.
 
-The replicate statistics are window aggregates over ``(export_id, sample)``
-with a whole-partition frame, evaluated on the export-clustered wells without
-another exchange. Mean and standard deviation are named once and reused by
-the flag.
+The replicate statistics come from one aggregate per ``(export_id, sample)``,
+which hands the wells back together with them. It runs on the export-clustered
+wells without another exchange.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
 from platescope.functions import droplets_label, outlier_label, percent, percent_is, well_ratio
 
 
-def by_replicates() -> Window:
-    """Window over the replicate wells of one sample in one export."""
-    return Window.partitionBy("export_id", "sample")
-
-
 def well_ratios(wells: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
     """ratio = target / ref (0 when ref is 0 or a value is missing), its percent and %IS."""
     ratio = well_ratio(F.col("target_conc"), F.col("ref_conc"))
@@ -34,34 +28,30 @@ def replicate_stats(ratios: DataFrame, params: AnalysisParams = CORRECTED) -> Da
     """Replicate count, mean and k x sample SD of the percent ratio on every well.
 
     The statistics include the well itself and zero wells; the SD is null for
-    a sample of one well. They are folded over the sample's values in sorted
-    order, shifted by the smallest value, so they are the same bits whatever
-    the partitioning or row order, and identical replicates get an SD of
-    exactly 0. A sample's values (at most a plate's wells) are gathered per
-    window partition, never beyond one sample.
+    a sample of one well. One aggregate per sample gathers its wells (at most a
+    plate's) and folds them once, in the order of their values and shifted by
+    the smallest. So the statistics are the same bits whatever the partitioning
+    or row order, and identical replicates get an SD of exactly 0.
     """
-    vals = F.array_sort(F.collect_list("pct_ratio").over(by_replicates()))
+    keys = ["export_id", "sample"]
+    well = F.struct("pct_ratio", *[c for c in ratios.columns if c not in (*keys, "pct_ratio")])
+    samples = ratios.groupBy(*keys).agg(F.array_sort(F.collect_list(well)).alias("_wells"))
+    x0, n = F.col("_x0"), F.col("n_reps")
+
+    def over_wells(term):
+        return F.aggregate("_wells", F.lit(0.0), lambda acc, w: acc + term(w["pct_ratio"] - x0))
+
+    variance = F.greatest((F.col("_s2") - F.col("_s1") * F.col("_s1") / n) / (n - F.lit(1)), F.lit(0.0))
     return (
-        ratios.withColumn("_v", vals)
-        .withColumn("n_reps", F.size("_v").cast("long"))
-        .withColumn("_x0", F.col("_v")[0])
-        .withColumn("_s1", F.aggregate("_v", F.lit(0.0), lambda acc, v: acc + (v - F.col("_x0"))))
-        .withColumn(
-            "_s2", F.aggregate("_v", F.lit(0.0), lambda acc, v: acc + (v - F.col("_x0")) * (v - F.col("_x0")))
-        )
-        .withColumn("pct_mean", F.col("_x0") + F.col("_s1") / F.col("n_reps"))
-        .withColumn("deviation", F.abs(F.col("pct_ratio") - F.col("_x0") - F.col("_s1") / F.col("n_reps")))
-        .withColumn(
-            "_var",
-            F.greatest(
-                (F.col("_s2") - F.col("_s1") * F.col("_s1") / F.col("n_reps")) / (F.col("n_reps") - F.lit(1)),
-                F.lit(0.0),
-            ),
-        )
-        .withColumn(
-            "two_sd", F.when(F.col("n_reps") > 1, F.lit(float(params.k)) * F.sqrt(F.col("_var")))
-        )
-        .drop("_v", "_x0", "_s1", "_s2", "_var")
+        samples.withColumn("n_reps", F.size("_wells").cast("long"))
+        .withColumn("_x0", F.col("_wells")[0]["pct_ratio"])
+        .withColumn("_s1", over_wells(lambda d: d))
+        .withColumn("_s2", over_wells(lambda d: d * d))
+        .withColumn("pct_mean", x0 + F.col("_s1") / n)
+        .withColumn("two_sd", F.when(n > 1, F.lit(float(params.k)) * F.sqrt(variance)))
+        .select(*keys, "n_reps", "_x0", "_s1", "pct_mean", "two_sd", F.inline("_wells"))
+        .withColumn("deviation", F.abs(F.col("pct_ratio") - x0 - F.col("_s1") / n))
+        .drop("_x0", "_s1")
     )
 
 

@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from platescope.config import CORRECTED
 from platescope.functions import utc_day, utc_month
 from platescope.operators.correction import control_levels
-from platescope.operators.sequence import number_in_time_order
+from platescope.operators.pooling import pool_replicates
+from platescope.operators.ranks import value_at_percent
+from platescope.operators.sequence import number_in_time_order, number_runs_in_time_order
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL
 from platescope.plans.audits import PLATE_QC_SUMMARY_SQL, export_quality
 from platescope.plans.chain import Analysis
-from platescope.sources import tables
+from platescope.sources import store, tables
 
 
 def current_exports(exports: DataFrame) -> DataFrame:
@@ -81,6 +83,20 @@ def summary_with_run_info(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def sample_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every patient result of each plate's current export, with its run facts.
+
+    ``measured`` tells whether a corrected percent could be computed at all.
+    """
+    latest = F.max(F.struct("exported_ts", "export_id", "run_ts", "instrument_id")).alias("latest")
+    current = tables.plate_exports(spark, tables_dir).groupBy("plate_id").agg(latest).select("plate_id", "latest.*")
+    results = Analysis(tables.well_channels(spark, tables_dir), CORRECTED).corrected.where(
+        (F.col("sample") != CORRECTED.control) & (F.col("status") != "no_control")
+    )
+    measured = F.col("corr_pct_is_raw").isNotNull().alias("measured")
+    return results.select("sample", "export_id", "corr_pct_is", "status", measured).join(current.drop("exported_ts"), "export_id")
+
+
 def sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each sample name followed across its plates' current exports over time.
 
@@ -88,16 +104,8 @@ def sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     previous visit's %IS; names are split into run-hour buckets so a name with
     very many visits is never sorted in a single task.
     """
-    pe = tables.plate_exports(spark, tables_dir).select("export_id", "plate_id", "run_ts", "instrument_id")
-    cur = current_exports(tables.plate_exports(spark, tables_dir)).select(
-        F.col("current_export_id").alias("export_id")
-    )
-    s = _summary(spark, tables_dir).where(
-        (F.col("sample") != CORRECTED.control) & (F.col("status") != "no_control")
-    )
-    visits = s.join(cur, "export_id", "left_semi").join(pe, "export_id")
     numbered = number_in_time_order(
-        visits.select("sample", "export_id", "plate_id", "run_ts", "instrument_id", "corr_pct_is", "status"),
+        sample_visits(spark, tables_dir),
         key="sample",
         ts="run_ts",
         tie="export_id",
@@ -118,6 +126,63 @@ def sample_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Percent on the international scale up to which a sample is in major response.
+MAJOR_RESPONSE = 0.1
+
+
+def episodes(visits: DataFrame, limit: float = MAJOR_RESPONSE) -> DataFrame:
+    """Successive periods in and out of response per sample, over its measured visits."""
+    measured = visits.where("measured").withColumn("in_response", F.col("corr_pct_is") <= F.lit(limit))
+    numbered = number_runs_in_time_order(measured, "sample", "run_ts", "export_id", "in_response", number_col="episode_no")
+    return numbered.groupBy("sample", "episode_no", "in_response").agg(
+        F.min("run_ts").alias("first_run_ts"),
+        F.max("run_ts").alias("last_run_ts"),
+        F.count(F.lit(1)).alias("n_visits"),
+        F.min("corr_pct_is").alias("min_pct_is"),
+        F.max("corr_pct_is").alias("max_pct_is"),
+    )
+
+
+def response_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each sample name reached, held and lost major response."""
+    return episodes(sample_visits(spark, tables_dir))
+
+
+BLANK_PERCENT = 95
+
+
+def within_blank(flagged: DataFrame, exports: DataFrame, made: list[str], percent: int = BLANK_PERCENT) -> DataFrame:
+    """Positive samples whose mean target is no higher than most negative-control wells of the same reader.
+
+    ``flagged`` are flagged wells, ``exports`` names the reader of each export.
+    The limit of a reader is the exact value at rank ceil(percent / 100 x n) of
+    its n control wells.
+    """
+    readers = exports.select("export_id", "instrument_id")
+    control = F.col("sample") == CORRECTED.control
+    blanks = flagged.where(control & F.col("target_conc").isNotNull()).join(readers, "export_id")
+    limits = value_at_percent(blanks, "instrument_id", "target_conc", percent, made).select(
+        F.col("instrument_id").alias("reader"), F.col("n").alias("n_blanks"), F.col("target_conc").alias("blank_limit")
+    )
+    positive = pool_replicates(flagged).where(~control & (F.col("target_sum") > 0)).join(readers, "export_id")
+    compared = positive.withColumn("target_mean", F.col("target_sum") / F.col("n_kept")).join(
+        limits, F.col("instrument_id").eqNullSafe(F.col("reader"))
+    )
+    mean, limit = F.col("target_mean"), F.col("blank_limit")
+    return compared.where(mean - limit <= F.lit(1e-9) * F.greatest(F.abs(mean), F.abs(limit))).select(
+        "export_id", "sample", "instrument_id", "target_mean", "blank_limit", "n_blanks"
+    )
+
+
+def results_within_blank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positive patient results that the same reader also shows in negative-control wells: likely false positives, stored."""
+    path = store.store_path(spark, "results_within_blank", tables_dir, "results")
+    with store.staging(spark) as made:
+        flagged = store.materialize(spark, Analysis(tables.well_channels(spark, tables_dir), CORRECTED).flagged, "within_blank", made)
+        within_blank(flagged, tables.plate_exports(spark, tables_dir), made).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def instrument_daily_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily quality per reader: exports, wells, flagged and low wells, flagged share."""
     raw = tables.well_channels(spark, tables_dir)
@@ -337,6 +402,39 @@ SELECT sample, export_id, plate_id, run_ts, instrument_id,
        lag(corr_pct_is) OVER (PARTITION BY sample ORDER BY run_ts, export_id) AS prev_pct_is, status
 FROM v"""
 )
+RESPONSE_EPISODES_SQL = (
+    CORRECTED_CHAIN_SQL
+    + f""", {_CURRENT}, v AS (
+  SELECT s.sample, s.export_id, pe.run_ts, s.corr_pct_is, s.corr_pct_is <= 0.1 AS in_response
+  FROM summary s JOIN plate_exports pe ON pe.export_id = s.export_id
+  WHERE s.sample <> 'Negative' AND s.status <> 'no_control' AND s.corr_pct_is_raw IS NOT NULL
+    AND s.export_id IN (SELECT current_export_id FROM cur)
+), turns AS (
+  SELECT *, CASE WHEN in_response = lag(in_response) OVER w THEN 0 ELSE 1 END AS turned
+  FROM v WINDOW w AS (PARTITION BY sample ORDER BY run_ts, export_id)
+), runs AS (
+  SELECT *, CAST(sum(turned) OVER (PARTITION BY sample ORDER BY run_ts, export_id) AS BIGINT) AS episode_no FROM turns
+)
+SELECT sample, episode_no, in_response, min(run_ts) AS first_run_ts, max(run_ts) AS last_run_ts, count(*) AS n_visits,
+       min(corr_pct_is) AS min_pct_is, max(corr_pct_is) AS max_pct_is
+FROM runs GROUP BY sample, episode_no, in_response"""
+)
+RESULTS_WITHIN_BLANK_SQL = (
+    CORRECTED_CHAIN_SQL
+    + """, blanks AS (
+  SELECT pe.instrument_id, w.target_conc,
+         row_number() OVER (PARTITION BY pe.instrument_id ORDER BY w.target_conc) AS place,
+         count(*) OVER (PARTITION BY pe.instrument_id) AS n_blanks
+  FROM wells w JOIN plate_exports pe ON pe.export_id = w.export_id
+  WHERE w.sample = 'Negative' AND w.target_conc IS NOT NULL
+), limits AS (
+  SELECT instrument_id, target_conc AS blank_limit, n_blanks FROM blanks WHERE place = (95 * n_blanks + 99) // 100
+)
+SELECT p.export_id, p.sample, pe.instrument_id, p.target_sum / p.n_kept AS target_mean, l.blank_limit, l.n_blanks
+FROM pooled p JOIN plate_exports pe ON pe.export_id = p.export_id
+JOIN limits l ON l.instrument_id IS NOT DISTINCT FROM pe.instrument_id
+WHERE p.sample <> 'Negative' AND p.target_sum > 0 AND p.target_sum / p.n_kept <= l.blank_limit * (1 + 1e-9)"""
+)
 INSTRUMENT_DAILY_QC_SQL = f"""SELECT instrument_id, run_day, count(*) AS n_exports, CAST(sum(n_wells) AS BIGINT) AS n_wells,
        CAST(sum(n_flagged) AS BIGINT) AS n_flagged, CAST(sum(n_low) AS BIGINT) AS n_low,
        CAST(sum(n_flagged) AS DOUBLE) / nullif(sum(n_wells), 0) AS flagged_share

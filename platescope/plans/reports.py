@@ -77,11 +77,15 @@ def build_reports(
     run_ts: datetime | None = None,
     zone: str = "UTC",
     params: AnalysisParams | None = None,
+    analysis: Analysis | None = None,
 ) -> DataFrame:
-    """Report lines of every export for one profile, with its default parameters unless others are given."""
+    """Report lines of every export for one profile, with its default parameters unless others are given.
+
+    ``analysis`` is an analysis of ``raw`` whose tables are to be used.
+    """
     corrected = profile == "corrected"
-    params = params or (CORRECTED if corrected else BASIC)
-    a = Analysis(raw, params)
+    params = params or (analysis.params if analysis else CORRECTED if corrected else BASIC)
+    a = analysis or Analysis(raw, params)
     meta = footer_metadata(spark, raw, a.samples if corrected else None, run_ts, zone, params)
     return report.report_lines(
         a.corrected if corrected else a.summary_basic,

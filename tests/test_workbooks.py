@@ -119,7 +119,7 @@ def test_reports_from_a_folder_of_workbooks(spark, scratch_dir):
         ",SAMPLE,BCR-ABL1,corr.BCR-ABL1,ABL1,corr.%RATIO,corr.%IS,DROPLETS",
         ",S1,50.0,45.0,500.0,9.0,8.01,68999",
     ]
-    assert len(glob.glob(os.path.join(out, "reports", "export_id=*"))) == 2
+    assert len(glob.glob(os.path.join(out, "reports", "export_block=*", "export_id=*"))) == 2
     errors = spark.read.csv(os.path.join(out, "errors"), header=True).collect()
     assert [(r["reason"], r["path"].endswith("broken.xlsx")) for r in errors] == [("unreadable", True)]
 
