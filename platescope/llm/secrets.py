@@ -12,6 +12,7 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -93,9 +94,24 @@ def der_size(head: bytes) -> int | None:
     return 2 + octets + (int.from_bytes(head[2 : 2 + octets], "big") if octets else head[1])
 
 
-def ssh_size(data: bytes) -> int | None:
+class Encoded:
+    """The bytes of base64 digits from ``start`` on, decoded only where they are read."""
+
+    def __init__(self, digits: str, start: int):
+        self.digits, self.start = digits, start
+
+    def __len__(self) -> int:
+        return (len(self.digits) - self.start) * 3 // 4
+
+    def __getitem__(self, part: slice) -> bytes:
+        first, stop = part.start or 0, min(part.stop, len(self))
+        digits = self.digits[self.start + first // 3 * 4 : self.start - (-stop // 3) * 4]
+        return (from_base64(digits) or b"")[first % 3 :][: max(0, stop - first)]
+
+
+def ssh_size(data: bytes | Encoded) -> int | None:
     """Bytes of an OpenSSH private key: three names, a key count, then length-prefixed keys. None if it is none."""
-    if not data.startswith(SSH_MAGIC):
+    if data[: len(SSH_MAGIC)] != SSH_MAGIC:
         return None
     at = len(SSH_MAGIC)
     for field in range(3 + 2):
@@ -131,44 +147,53 @@ def is_signed_token(token: str) -> bool:
     return isinstance(header, dict) and isinstance(header.get("alg"), str) and isinstance(payload, dict)
 
 
-def encoded_lines(text: str, at: int) -> Iterator[tuple[str, int]]:
-    """Base64 digits from ``at`` on and where they end, line by line."""
-    while line := DIGITS.match(text, at):
-        yield line[0], line.end()
-        if not (fold := FOLD.match(text, line.end())):
-            return
-        at = fold.end()
-
-
-def key_end(text: str, start: int) -> int | None:
-    """Where the base64 text of a private key from ``start`` ends; None if there is no key.
-
-    The key states its own length, so that text on the next line is not taken for a part of it.
-    """
-    if text.startswith(SSH_OPENING, start):
-        digits = "".join(part for part, _ in encoded_lines(text, start))
-        size = ssh_size(from_base64(digits[: len(digits) - (len(digits) % 4 == 1)]))
-    else:
-        size = der_size(base64.b64decode(text[start : start + 12]))
-    missing, parts = -(-(size or 0) * 4 // 3), []
-    for part, end in encoded_lines(text, start):
-        missing -= len(part)
-        parts.append(part)
-        if missing <= 0:
-            break
-    if missing or not size:
-        return None
-    data = from_base64("".join(parts))
-    if not (is_der_key(data) or is_ssh_key(data)):
-        return None
-    return end + len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
+class EncodedLines:
+    """Successive lines of base64 digits, read once for all keys that may begin on one of them."""
+
+    def __init__(self, text: str, at: int):
+        self.begins: dict[int, int] = {}  # where a line starts in the text, and in the joined digits
+        self.ends: list[int] = []
+        self.sizes: list[int] = []  # digits up to the end of each line
+        parts, size = [], 0
+        while line := DIGITS.match(text, at):
+            self.begins[at] = size
+            size += len(line[0])
+            parts.append(line[0])
+            self.ends.append(line.end())
+            self.sizes.append(size)
+            if not (fold := FOLD.match(text, line.end())):
+                break
+            at = fold.end()
+        self.digits = "".join(parts)
+
+    def key_end(self, text: str, start: int) -> int | None:
+        """Where the base64 text of a private key from ``start`` ends; None if there is no key.
+
+        The key states its own length, so that text on the next line is not
+        taken for a part of it, and a length beyond the last line rules it out.
+        """
+        begin = self.begins[start]
+        data = Encoded(self.digits, begin)
+        size = ssh_size(data) if text.startswith(SSH_OPENING, start) else der_size(data[:9])
+        if not size or size > len(data):
+            return None
+        last = begin - (-size * 4 // 3)
+        line = bisect_left(self.sizes, last)
+        if self.sizes[line] != last or not (is_der_key(whole := data[:size]) or is_ssh_key(whole)):
+            return None
+        end = self.ends[line]
+        return end + len(text[end : end + 2]) - len(text[end : end + 2].lstrip("="))
 
 
 def confirmed_spans(text: str) -> Iterator[tuple[int, int, str]]:
     """Spans whose decoded bytes have the structure of a private key or signed token."""
-    end = 0
+    end, lines = 0, None
     for m in OPENING.finditer(text):
-        if m.start() >= end and (found := key_end(text, m.start())):
+        if m.start() < end:
+            continue
+        if lines is None or m.start() not in lines.begins:
+            lines = EncodedLines(text, m.start())
+        if found := lines.key_end(text, m.start()):
             end = found
             yield m.start(), end, "key"
     for m in HEX_BYTES.finditer(text):

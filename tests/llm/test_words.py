@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pytest
 
-from platescope.llm import collocations, packing, spelling
+from platescope.llm import collocations, packing, secrets, spelling
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 COLUMNS = "doc_id long, text string, lang string, n long, word string, score string"
@@ -134,3 +135,11 @@ def test_words_are_counted_whole(spark, monkeypatch):
     counts = dict(map(tuple, spelling.count_words(documents(spark, texts)).collect()))
     assert counts == {"apfelmus": 6, "Äpfel": 2, "äpfel": 2, "apfelmus" * 3: 2}
     assert spelling.spelling_variants(spelling.count_words(documents(spark, texts).where("false"))).collect() == []
+
+
+@pytest.mark.parametrize("line", ["MIT/////AgAA", "MIIEpAIBAAKC", secrets.SSH_OPENING + "AAAA"])
+def test_many_lines_that_look_like_keys_take_little_time(line):
+    text = (line + "\n") * (1_000_000 // len(line))
+    start = time.process_time()
+    assert list(secrets.confirmed_spans(text)) == []
+    assert time.process_time() - start < 3
