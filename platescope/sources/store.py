@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 # Folder of all stored tables. Its number changes with their partitioning, so a merge never meets another layout.
-STORE_FOLDER = "platescope-store-2"
+STORE_FOLDER = "platescope-store-3"
 
 
 def shared_dir(spark: SparkSession) -> str:

@@ -21,10 +21,12 @@ import sys
 import zipfile
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from typing import IO
 from xml.etree import ElementTree
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -166,36 +168,57 @@ def _droplets(kind: str, value: str | None) -> int | None:
     return int(x) if x is not None and x.is_integer() else None
 
 
+# Rows that leave the reader at once.
+PIECE_ROWS = 10_000
+
+
 def read_workbook(content: bytes, sheet: str = "Sheet", optional: tuple[str, ...] = ()) -> list[dict]:
-    """Rows of the named sheet below its header; raises WorkbookError with a reason.
+    """Rows of the named sheet below its header; raises WorkbookError with a reason."""
+    return [row for piece in workbook_pieces(content, sheet, optional) for row in piece]
+
+
+def workbook_pieces(content: bytes, sheet: str = "Sheet", optional: tuple[str, ...] = ()) -> Iterator[list[dict]]:
+    """Rows of the named sheet below its header, in pieces of PIECE_ROWS; raises WorkbookError with a reason.
 
     Columns named in ``optional`` may be absent and are null then.
-    A delivered file can be broken in any way, so whatever goes wrong while it
-    is read makes that file unreadable and nothing else.
+    A delivered file can be broken in any way and anywhere, so the whole sheet is
+    read before its first piece is given out: whatever goes wrong makes that
+    file unreadable and nothing else. A sheet of several pieces is then read
+    again, so that its rows are never held together.
     """
     try:
-        return _sheet_rows(content, sheet, optional)
+        first: list[dict] = []
+        count = 0
+        for row in _sheet_rows(content, sheet, optional):
+            count += 1
+            if count <= PIECE_ROWS:
+                first.append(row)
     except WorkbookError:
         raise
     except Exception as exc:
         raise WorkbookError("unreadable") from exc
-
-
-def _sheet_rows(content: bytes, sheet: str, optional: tuple[str, ...]) -> list[dict]:
-    z = zipfile.ZipFile(io.BytesIO(content))
-    part = _sheet_part(z, sheet)
-    strings = _shared_strings(z)
-    root = ElementTree.fromstring(z.read(part))
-    rows: dict[int, dict[int, tuple]] = {}
-    next_row = 1
-    for row in root.iter():
-        if _local(row.tag) != "row":
+    yield first
+    if count > PIECE_ROWS:
+        rows = islice(_sheet_rows(content, sheet, optional), PIECE_ROWS, None)
+        while piece := list(islice(rows, PIECE_ROWS)):
+            yield piece
+
+
+def _cells_by_row(sheet: IO[bytes], strings: list[str]) -> Iterator[tuple[int, dict[int, tuple]]]:
+    """(row number, cells by column) in file order; each row is forgotten once it is given out."""
+    data, number = None, 0
+    for event, node in ElementTree.iterparse(sheet, ("start", "end")):
+        kind = _local(node.tag)
+        if event == "start":
+            data = node if kind == "sheetData" else data
             continue
-        r = int(row.get("r", next_row))
-        next_row = r + 1
-        cells = rows.setdefault(r, {})
-        next_col = 0
-        for cell in row:
+        if kind != "row":
+            continue
+        earlier, number = number, int(node.get("r", number + 1))
+        if number <= earlier:
+            raise WorkbookError("unreadable")
+        cells, next_col = {}, 0
+        for cell in node:
             if _local(cell.tag) != "c":
                 continue
             ref = cell.get("r")
@@ -203,29 +226,34 @@ def _sheet_rows(content: bytes, sheet: str, optional: tuple[str, ...]) -> list[d
             col = _column_index(m.group(1)) if m else next_col
             next_col = col + 1
             cells[col] = _cell_value(cell, strings)
-    header = rows.get(1, {})
-    positions = {}
-    for col, (_, text) in header.items():
-        if text in HEADER_COLUMNS and HEADER_COLUMNS[text] not in positions:
-            positions[HEADER_COLUMNS[text]] = col
-    if not set(HEADER_COLUMNS.values()) <= {*positions, *optional}:
-        raise WorkbookError("missing_column")
-    out = []
-    for r in sorted(rows):
-        if r < 2:
-            continue
-        cells = rows[r]
-        rec = {"row_no": r - 2}
-        for name in TEXT_COLUMNS:
-            kind, value = cells.get(positions.get(name), ("s", None))
-            rec[name] = value
-        rec["conc"] = _conc(*cells.get(positions.get("conc"), ("s", None)))
-        rec["droplets"] = _droplets(*cells.get(positions.get("droplets"), ("s", None)))
-        out.append(rec)
-    return out
-
-
-def _parse_batches(sheet: str, optional: tuple[str, ...]):
+        yield number, cells
+        if data is not None:
+            data.clear()
+
+
+def _sheet_rows(content: bytes, sheet: str, optional: tuple[str, ...]) -> Iterator[dict]:
+    with zipfile.ZipFile(io.BytesIO(content)) as z:
+        part = _sheet_part(z, sheet)
+        strings = _shared_strings(z)
+        with z.open(part) as data:
+            rows = _cells_by_row(data, strings)
+            number, header = next(rows, (1, {}))
+            positions: dict[str, int] = {}
+            for col, (_, text) in (header.items() if number == 1 else ()):
+                if text in HEADER_COLUMNS:
+                    positions.setdefault(HEADER_COLUMNS[text], col)
+            if not set(HEADER_COLUMNS.values()) <= {*positions, *optional}:
+                raise WorkbookError("missing_column")
+            for number, cells in rows:
+                rec = {"row_no": number - 2}
+                for name in TEXT_COLUMNS:
+                    rec[name] = cells.get(positions.get(name), ("s", None))[1]
+                rec["conc"] = _conc(*cells.get(positions.get("conc"), ("s", None)))
+                rec["droplets"] = _droplets(*cells.get(positions.get("droplets"), ("s", None)))
+                yield rec
+
+
+def _parse_batches(optional: tuple[str, ...]):
     names = [f.name for f in PARSED_SCHEMA.fields]
     arrow_schema = pa.schema(
         [
@@ -243,14 +271,18 @@ def _parse_batches(sheet: str, optional: tuple[str, ...]):
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            contents = batch.column("content")
-            for i, file_id in enumerate(batch.column("file_id").to_pylist()):
+            contents, sheets = batch.column("content"), batch.column("sheet").to_pylist()
+
+            def pieces(i: int) -> Iterator[list[dict]]:
                 try:
-                    recs = read_workbook(contents[i].as_py(), sheet, optional)
+                    yield from workbook_pieces(contents[i].as_py(), sheets[i], optional)
                 except WorkbookError as exc:
-                    recs = [{"error": exc.reason}]
-                out = {n: [rec.get(n) for rec in recs] for n in names[1:]}
-                yield pa.RecordBatch.from_pydict({"file_id": [file_id] * len(recs), **out}, schema=arrow_schema)
+                    yield [{"error": exc.reason}]
+
+            for i, file_id in enumerate(batch.column("file_id").to_pylist()):
+                for recs in pieces(i):
+                    out = {n: [rec.get(n) for rec in recs] for n in names[1:]}
+                    yield pa.RecordBatch.from_pydict({"file_id": [file_id] * len(recs), **out}, schema=arrow_schema)
 
     return parse
 
@@ -277,13 +309,15 @@ def spread_files(files: DataFrame) -> DataFrame:
     return files
 
 
-def parse_workbooks(files: DataFrame, sheet: str = "Sheet", optional: tuple[str, ...] = ()) -> DataFrame:
+def parse_workbooks(files: DataFrame, sheet: str | Column = "Sheet", optional: tuple[str, ...] = ()) -> DataFrame:
     """files(file_id, content) -> one row per sheet data row, or one error row per unusable file.
 
-    A file may lack the columns named in ``optional``.
+    ``sheet`` is the name of the data sheet, or a column of ``files`` with one
+    name per file. A file may lack the columns named in ``optional``.
     """
     ship_with_tasks(__name__)
-    return spread_files(files.select("file_id", "content")).mapInArrow(_parse_batches(sheet, optional), PARSED_SCHEMA)
+    name = sheet if isinstance(sheet, Column) else F.lit(sheet)
+    return spread_files(files.select("file_id", "content", name.alias("sheet"))).mapInArrow(_parse_batches(optional), PARSED_SCHEMA)
 
 
 def workbook_rows(parsed: DataFrame) -> DataFrame:

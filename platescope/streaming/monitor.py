@@ -1,10 +1,12 @@
 """Hourly landing monitor per reader, fed by channel rows as they land.
 
-Each micro-batch is reduced to partial counts per (reader, landing hour,
-export) and stored under its batch id; a replayed batch overwrites its own
-partition, so counts are exact across restarts. The monitor view sums the
-partials and counts distinct exports. Rows count in the hour they landed;
-nothing is dropped as late, and no streaming state grows with the data.
+Each micro-batch is reduced to partial counts per landing hour and export and
+merged into the stored partials of its span of batches. A replayed batch
+replaces its own rows, so counts are exact across restarts, and a span of many
+batches stays in few files. The view adds up the partials and looks up each
+export's reader when it is read, so export facts may arrive after the rows.
+Rows count in the hour they landed; nothing is dropped as late, and no streaming
+state grows with the data.
 """
 
 from __future__ import annotations
@@ -18,27 +20,36 @@ from platescope.sources import store, tables
 from platescope.streaming.sources import table_stream, run_until_caught_up, stream_dir
 
 
-def landing_partials(batch: DataFrame, exports: DataFrame, batch_id: int) -> DataFrame:
+# Batches whose partial counts are stored together.
+SPAN = 64
+
+
+def landing_partials(batch: DataFrame, batch_id: int) -> DataFrame:
     is_channel = F.col("dye").isin(CORRECTED.target_channel, CORRECTED.ref_channel)
     unreadable = is_channel & parse_plain_decimal(F.col("conc")).isNull()
-    j = batch.join(exports.select("export_id", "instrument_id"), "export_id", "left")
-    return j.groupBy("instrument_id", utc_hour(F.col("ingest_ts")).alias("landing_hour"), "export_id").agg(
+    return batch.groupBy(utc_hour(F.col("ingest_ts")).alias("landing_hour"), "export_id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(unreadable).alias("n_unreadable")
     ).withColumn("batch_id", F.lit(batch_id).cast("long"))
 
 
-def monitor_handler(spark: SparkSession, exports: DataFrame, out_dir: str):
+def monitor_handler(spark: SparkSession, out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite_partitions(landing_partials(batch, exports, batch_id), f"{out_dir}/partials", ["batch_id"])
+        def combine(old: DataFrame, new: DataFrame) -> DataFrame:
+            return old.where(F.col("batch_id") != batch_id).unionByName(new)
+
+        partials = store.with_bucket(landing_partials(batch, batch_id), "batch_id", SPAN)
+        store.merge_buckets(spark, partials, f"{out_dir}/partials", combine, "instrument_qc")
 
     return handle
 
 
-def monitor_view(spark: SparkSession, out_dir: str) -> DataFrame:
-    p = spark.read.parquet(f"{out_dir}/partials")
-    return p.groupBy("instrument_id", "landing_hour").agg(
+def monitor_view(spark: SparkSession, out_dir: str, exports: DataFrame) -> DataFrame:
+    """Rows, exports and unreadable cells per reader and landing hour, by the export facts known now."""
+    landed = spark.read.parquet(f"{out_dir}/partials").where(F.col("export_id").isNotNull())
+    per_export = landed.groupBy("export_id", "landing_hour").agg(F.sum("n_rows").alias("n_rows"), F.sum("n_unreadable").alias("n_unreadable"))
+    return per_export.join(exports.select("export_id", "instrument_id"), "export_id", "left").groupBy("instrument_id", "landing_hour").agg(
         F.sum("n_rows").cast("long").alias("n_rows"),
-        F.count_distinct("export_id").alias("n_exports"),
+        F.count(F.lit(1)).alias("n_exports"),
         F.sum("n_unreadable").cast("long").alias("n_unreadable"),
     )
 
@@ -46,10 +57,9 @@ def monitor_view(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_instrument_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``well_channels`` through the landing monitor; return the hourly view."""
     out = stream_dir(spark, "streaming_instrument_qc", tables_dir)
-    exports = tables.plate_exports(spark, tables_dir)
     src = table_stream(spark, tables_dir, tables.WELL_CHANNELS, max_files=1)
-    run_until_caught_up(src, monitor_handler(spark, exports, out), f"{out}/checkpoint", "instrument_qc_stream")
-    return monitor_view(spark, out)
+    run_until_caught_up(src, monitor_handler(spark, out), f"{out}/checkpoint", "instrument_qc_stream")
+    return monitor_view(spark, out, tables.plate_exports(spark, tables_dir))
 
 
 STREAMING_INSTRUMENT_QC_SQL = """SELECT pe.instrument_id,

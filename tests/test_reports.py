@@ -80,7 +80,7 @@ def test_written_reports_one_file_per_export_and_rerun_replaces(spark, scratch_d
     out = os.path.join(scratch_dir, "reports")
     report.write_reports(lines, out)
     report.write_reports(lines, out)
-    dirs = sorted(glob.glob(os.path.join(out, "export_id=*")))
+    dirs = sorted(glob.glob(os.path.join(out, "export_block=*", "export_id=*")))
     assert [os.path.basename(d) for d in dirs] == ["export_id=1", "export_id=2"]
     for d in dirs:
         files = glob.glob(os.path.join(d, "part-*"))

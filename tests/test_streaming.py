@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
 from platescope.config import CORRECTED
@@ -46,15 +47,19 @@ def test_monitor_counts_each_landing_once(spark, scratch_dir):
     golden = plates.channel_rows(plates.GOLDEN, 1)
     repeats = [r[:9] + (plates.later(r[9], 3),) for r in golden[:4]]
     plates.frame(spark, golden).write.parquet(os.path.join(landing, "a"))
-    exports = spark.createDataFrame([(1, 4101)], "export_id long, instrument_id long")
+    known = spark.createDataFrame([(1, 4101)], "export_id long, instrument_id long")
 
-    def run():
+    def run(exports=known):
         schema = plates.SCHEMA
         src = spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", 1).parquet(landing)
-        run_until_caught_up(src, monitor.monitor_handler(spark, exports, out), os.path.join(out, "ck"), "t_monitor")
-        return {(r["landing_hour"].hour, r["n_rows"], r["n_exports"]) for r in monitor.monitor_view(spark, out).collect()}
+        run_until_caught_up(src, monitor.monitor_handler(spark, out), os.path.join(out, "ck"), "t_monitor")
+        found = monitor.monitor_view(spark, out, exports).collect()
+        return {(r["instrument_id"], r["landing_hour"].hour, r["n_rows"], r["n_exports"]) for r in found}
 
-    assert run() == {(9, 34, 1)}
+    # The export's facts arrive after its rows.
+    assert run(known.where("false")) == {(None, 9, 34, 1)}
+    assert run() == {(4101, 9, 34, 1)}
     plates.frame(spark, repeats).write.parquet(os.path.join(landing, "b"))
-    assert run() == {(9, 34, 1), (12, 4, 1)}
-    assert run() == {(9, 34, 1), (12, 4, 1)}
+    assert run() == {(4101, 9, 34, 1), (4101, 12, 4, 1)}
+    assert run() == {(4101, 9, 34, 1), (4101, 12, 4, 1)}
+    assert len(glob.glob(os.path.join(out, "partials", "bucket=*"))) == 1
