@@ -36,6 +36,7 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
     or from a letter into a mark, so each word is tokenized once, without the
     full stop or comma after it, and remembered.
     """
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core: further threads only wait for it
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
