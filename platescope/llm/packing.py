@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,17 +25,19 @@ from platescope.sources.tables import read_table
 LONGEST = 4096
 DOCUMENT_END = 2
 VOCABULARY_FILE = "word_bpe_49k.json"
-# Words that a task remembers before it starts anew.
-REMEMBERED = 400_000
+# Words that a process remembers before it starts anew.
+REMEMBERED = 1_000_000
 ID_BYTES = 4
 
 
+@lru_cache(maxsize=1)
 def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
     """A function from texts to their token ids as little-endian 32-bit numbers.
 
     The vocabulary ignores case, and its tokens never reach across white space
     or from a letter into a mark, so each word is tokenized once, without the
-    full stop or comma after it, and remembered.
+    full stop or comma after it, and remembered, also for later tasks of the same
+    process.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core: further threads only wait for it
     from tokenizers import Tokenizer
