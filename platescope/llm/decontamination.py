@@ -42,8 +42,14 @@ ANSWER_WORDS = 5
 ITEMS_PER_BLOCK = 20_000
 # Words that a task works on at once; a longer document is worked on alone.
 PART_WORDS = 100_000
-# Words whose windows are compared with the items at once.
-BLOCK_WORDS = 2_048
+# Windows that begin in the same run of this many words are first looked at together.
+TILE = 32
+# Bits that tell which words stand around a tile.
+SIGNATURE_BITS = 1_024
+# Pairs of a tile and an item that are compared at once.
+PAIRS_AT_ONCE = 1 << 17
+# Words around windows that are compared with items at once.
+WORDS_AT_ONCE = 1 << 21
 # Columns of the table that tells which words an item may hold; words are dealt over all but the first.
 WORD_COLUMNS = 1_024
 PUNCTUATION = ".,;:!?\"'()[]{}<>|*#$%&-_/\\"
@@ -204,20 +210,24 @@ class Searcher:
         self.latent = (space * weights[:, None]).astype(np.float32)
         vectors = np.stack([self.latent[item].sum(axis=0) for item in self.items])
         self.vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        # Words in order are words of the text, so a match weighs at least as much as the lightest words it can consist of.
-        self.energy = weights**2
-        self.least = np.array([np.sort(self.energy[item])[: math.ceil(MIN_PARAPHRASE * len(item))].sum() for item in self.items]) * (1 - 1e-6)
         self.margin = np.array([len(item) // 2 for item in self.items])
-        # Nor can it be longer than the number of the text's words that the item holds: 1 for words it holds once, 2 for others.
+        # Words in order are words of the text, so a match needs that many of the item's words around it.
+        self.fewest = np.array([math.ceil(MIN_PARAPHRASE * len(item) - 1e-9) for item in self.items])
+        # How often an item may count a word: 1 for words it holds once, 2 for others.
         self.holds = np.zeros((len(self.items), WORD_COLUMNS), np.uint8)
         for row, item in zip(self.holds, self.items):
             word, times = np.unique(item, return_counts=True)
             np.maximum.at(row, self.columns(word), np.minimum(times, 2).astype(np.uint8))
-        self.fewest = np.array([math.ceil(MIN_PARAPHRASE * len(item) - 1e-9) for item in self.items])
+        # Each word sets one bit. Words of an item that share a bit all count as held if one is.
+        number = np.arange(len(weights) - 1)
+        self.bits = np.zeros((len(weights), SIGNATURE_BITS // 64), np.uint64)
+        self.bits[number + 1, number // 64 % self.bits.shape[1]] = np.uint64(1) << (number % 64).astype(np.uint64)
+        self.item_bits = np.stack([np.bitwise_or.reduce(self.bits[item]) for item in self.items])
+        own = np.bitwise_count(self.item_bits).sum(axis=1, dtype=np.int32)
+        self.fewest_bits = self.fewest - np.array([len(item) for item in self.items]) + own
         # Items of similar length share their windows.
         length = np.ceil(np.log([len(item) for item in self.items]) / math.log(1.5)).astype(int)
         self.classes = [(math.ceil(1.5**n), np.flatnonzero(length == n)) for n in np.unique(length)]
-        self.targets = [np.ascontiguousarray(self.vectors[members].T) for _, members in self.classes]
 
     @staticmethod
     def columns(words: np.ndarray) -> np.ndarray:
@@ -228,43 +238,72 @@ class Searcher:
 
         ``earlier`` is where each word stood before: one that the item holds once counts once.
         """
-        if not len(item):
-            return item
         size = (end - begin).astype(np.int32)
-        first = np.cumsum(size, dtype=np.int32) - size
-        at = np.arange(size.sum(), dtype=np.int32) + np.repeat(begin.astype(np.int32) - first, size)
-        held = self.holds.ravel().take(np.repeat(item.astype(np.int32) * WORD_COLUMNS, size) + column.take(at))
-        return np.add.reduceat(held > (earlier.take(at) >= np.repeat(begin.astype(np.int32), size)), first, dtype=np.int32)
+        out = np.zeros(len(item), np.int32)
+        for start, length in slices(pa.array(size), WORDS_AT_ONCE):
+            part = slice(start, start + length)
+            own, row = size[part], item[part].astype(np.int32) * WORD_COLUMNS
+            first = np.cumsum(own, dtype=np.int32) - own
+            at = np.arange(own.sum(), dtype=np.int32) + np.repeat(begin[part].astype(np.int32) - first, own)
+            held = self.holds.ravel().take(np.repeat(row, own) + column.take(at))
+            out[part] = np.add.reduceat(held > (earlier.take(at) >= np.repeat(begin[part].astype(np.int32), own)), first, dtype=np.int32)
+        return out
+
+    def able_tiles(self, tiles: np.ndarray, length: int, members: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """(tile, item) wherever enough of the item's bits are set around the windows that begin in the tile."""
+        margin = int(self.margin[members].max())
+        before, after = -(-margin // TILE), (TILE + length + margin - 2) // TILE
+        padded = np.pad(tiles, ((before, after), (0, 0)))
+        around = tiles.copy()
+        for shift in range(before + after + 1):
+            around |= padded[shift : shift + len(tiles)]
+        bits, fewest = self.item_bits[members].T, self.fewest_bits[members]
+        rows = max(1, PAIRS_AT_ONCE // len(members))
+        for first in range(0, len(tiles), rows):
+            part = around[first : first + rows]
+            count = np.zeros((len(part), len(members)), np.int16 if length < 1 << 14 else np.int32)
+            for lane, own in enumerate(bits):
+                count += np.bitwise_count(part[:, lane, None] & own)
+            tile, item = np.nonzero(count >= fewest.astype(count.dtype))
+            yield first + tile, members[item]
+
+    def close(self, words: np.ndarray, begin: np.ndarray, length: int, item: np.ndarray) -> np.ndarray:
+        """Whether each window's cosine with its item reaches MIN_COSINE."""
+        out = np.zeros(len(begin), bool)
+        rows = max(1, (1 << 20) // (length * self.latent.shape[1]))
+        for first in range(0, len(begin), rows):
+            part = slice(first, first + rows)
+            own = self.latent[words[begin[part, None] + np.arange(length)]].sum(axis=1)
+            norm = np.maximum(np.sqrt(np.einsum("ij,ij->i", own, own)), 1e-12)
+            out[part] = np.einsum("ij,ij->i", own, self.vectors[item[part]]) >= MIN_COSINE * norm
+        return out
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(item, start, end) of windows close to an item in the latent space.
 
-        Those whose surroundings cannot hold a match, by the weight or the number of their words, are left out.
+        Windows whose surroundings hold too few of the item's words for any match are left out before the
+        cosine is taken: first by the bits of whole tiles, then by the words themselves.
         """
         column, order = self.columns(words), np.argsort(words, kind="stable")
         earlier = np.full(len(words), -1, np.int32)
         earlier[order[1:]] = np.where(words[order[1:]] == words[order[:-1]], order[:-1], -1)
-        energy = np.append(0, np.cumsum(self.energy[words]))
-        longest = max(length for length, _ in self.classes)
-        for first in range(0, len(words), BLOCK_WORDS):
-            # Sums over windows of every length are differences of the same running sums.
-            own_words = words[first : first + BLOCK_WORDS + longest]
-            running = np.zeros((len(own_words) + 1, self.latent.shape[1]), np.float32)
-            np.cumsum(self.latent[own_words], axis=0, out=running[1:])
-            for (length, members), targets in zip(self.classes, self.targets):
-                step = max(1, length // 8)
-                begin = -(-first // step) * step
-                stop = min(first + BLOCK_WORDS, len(words) - length + 1)
-                if begin >= stop:
-                    continue
-                own = running[begin - first + length : stop - first + length : step] - running[begin - first : stop - first : step]
-                least = MIN_COSINE * np.maximum(np.sqrt(np.einsum("ij,ij->i", own, own)), 1e-12)
-                window, item = np.divmod(np.flatnonzero(own @ targets >= least[:, None]), len(members))
-                begin, item = begin + step * window, members[item]
+        padded = np.pad(words, (0, -len(words) % TILE)).reshape(-1, TILE)
+        tiles = np.concatenate([np.bitwise_or.reduce(self.bits[padded[i : i + 512]], axis=1) for i in range(0, len(padded), 512)])
+        for length, members in self.classes:
+            step = max(1, length // 8)
+            for tile, item in self.able_tiles(tiles, length, members):
+                start, margin = tile * TILE, self.margin[item]
+                left, right = np.maximum(start - margin, 0), np.minimum(start + TILE - 1 + length + margin, len(words))
+                able = self.shared(column, earlier, item, left, right) >= self.fewest[item]
+                start, item = start[able], item[able]
+                begin = -(-start[:, None] // step) * step + np.arange(0, TILE, step)
+                row, at = np.nonzero((begin < start[:, None] + TILE) & (begin + length <= len(words)))
+                begin, item = begin[row, at], item[row]
                 left, right = np.maximum(begin - self.margin[item], 0), np.minimum(begin + length + self.margin[item], len(words))
-                able = np.flatnonzero(energy[right] - energy[left] >= self.least[item])
-                able = able[self.shared(column, earlier, item[able], left[able], right[able]) >= self.fewest[item[able]]]
-                yield from zip(item[able].tolist(), begin[able].tolist(), (begin[able] + length).tolist())
+                able = self.shared(column, earlier, item, left, right) >= self.fewest[item]
+                begin, item = begin[able], item[able]
+                near = self.close(words, begin, length, item)
+                yield from zip(item[near].tolist(), begin[near].tolist(), (begin[near] + length).tolist())
 
     def matches(self, documents: list[np.ndarray]) -> Iterator[tuple]:
         """(position in documents, item id, share of the item's words found in order, answer found,

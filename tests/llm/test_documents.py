@@ -296,3 +296,52 @@ def test_paraphrases_without_the_content_words(spark):
     tests = spark.createDataFrame([(n, " ".join(item)) for n, item in enumerate(items)], "item_id long, text string")
     found = {(r.doc_id, r.item_id) for r in decontamination.find_benchmark_passages(table, tests).collect()}
     assert found == {(n, n) for n in range(10)}
+
+
+def paraphrased_benchmark():
+    """Items, and coded texts that each hold one of them with up to two fifths of its words replaced, dropped or moved."""
+    pick = np.random.default_rng(9)
+    frequency = 1 / np.arange(1, 801)
+    frequency /= frequency.sum()
+    items = [pick.choice(800, size, p=frequency) + 1 for size in pick.integers(12, 70, 40)]
+    texts = []
+    for n in range(240):
+        item = items[n % 40].copy()
+        changed = np.flatnonzero(pick.random(len(item) - 5) < pick.random() * 0.4)
+        if n % 3 == 0:
+            item[changed] = 0
+        elif n % 3 == 1:
+            item = np.delete(item, changed)
+        else:
+            item[changed] = item[pick.permutation(changed)]
+        around = pick.choice(801, 150, p=np.append(0.4, 0.6 * frequency))
+        texts.append(np.concatenate([around[: n % 150], item, around[n % 150 :]]).astype(np.int32))
+    vocabulary = decontamination.pa.array([f"w{i}" for i in range(800)])
+    benchmark = decontamination.Benchmark(list(range(40)), vocabulary, [i.astype(np.int32) for i in items])
+    return benchmark, texts, np.append(0, np.log(1 / frequency))
+
+
+def test_tests_on_shared_words_lose_no_match():
+    benchmark, texts, weights = paraphrased_benchmark()
+    space = np.linalg.qr(np.random.default_rng(10).standard_normal((801, 64)))[0]
+    searcher = decontamination.Searcher(benchmark, weights, space)
+    found = set(searcher.matches(texts))
+    assert len(found) > 150
+    searcher.fewest[:], searcher.fewest_bits[:] = 0, -1
+    assert set(searcher.matches(texts)) == found
+
+
+def test_cosine_finds_what_a_full_comparison_finds():
+    benchmark, texts, weights = paraphrased_benchmark()
+    space = np.linalg.qr(np.random.default_rng(10).standard_normal((801, 64)))[0]
+    found = {(at, item) for at, item, *_ in decontamination.Searcher(benchmark, weights, space).matches(texts)}
+    every = set()
+    for at, text in enumerate(texts):
+        for n, item in enumerate(benchmark.items):
+            for start in range(0, len(text), 4):
+                window = text[start : start + len(item) * 3 // 2]
+                share = decontamination.common_words(item, window) / len(item)
+                answered = item[-5:].tobytes() in window[window > 0].tobytes()
+                if share >= decontamination.MIN_COMMON or (share >= decontamination.MIN_PARAPHRASE and answered):
+                    every.add((at, n))
+    assert len(every) > 150 and len(every & found) >= 0.9 * len(every)
