@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,10 @@ DOCUMENT_END = 2
 VOCABULARY_FILE = "word_bpe_49k.json"
 # Words that a process remembers before it starts anew.
 REMEMBERED = 1_000_000
+# New words that are tokenized as one text.
+WORDS_PER_TEXT = 1_000
+# How the vocabulary spells the end of a word.
+WORD_END = "</w>"
 ID_BYTES = 4
 
 
@@ -36,29 +41,42 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
 
     The vocabulary ignores case, and its tokens never reach across white space
     or from a letter into a mark, so each word is tokenized once, without the
-    full stop or comma after it, and remembered, also for later tasks of the same
-    process.
+    marks after it, and remembered, also for later tasks of the same process.
     """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core: further threads only wait for it
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(vocabulary)
     tokenizer.encode_special_tokens = True
-    seen: dict[str, bytes] = {}
+    closing = np.zeros(tokenizer.get_vocab_size(), bool)  # tokens that end a run of letters, of marks or a digit
+    closing[[number for token, number in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+    seen: dict[str, bytes] = {"": b""}
+
+    def tokenize(texts: list[str]) -> Iterator[np.ndarray]:
+        return (np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def learn(words: set[str]) -> None:
-        new = list(words - seen.keys())
-        for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            seen[word] = np.array(found.ids, "<u4").tobytes()
+        new = words - seen.keys()
+        letters = [word for word in new if word.isalpha()]
+        groups = [letters[i : i + WORDS_PER_TEXT] for i in range(0, len(letters), WORDS_PER_TEXT)]
+        for group, ids in zip(groups, tokenize([" ".join(group) for group in groups])):
+            ends = ID_BYTES * (np.flatnonzero(closing[ids]) + 1)
+            if len(ends) == len(group):  # otherwise one of them consists of several runs
+                own = ids.tobytes()
+                seen.update((word, own[start:end]) for word, start, end in zip(group, [0, *ends.tolist()], ends.tolist()))
+        rest = list(new - seen.keys())
+        seen.update((word, ids.tobytes()) for word, ids in zip(rest, tokenize(rest)))
 
     def encode(texts: pa.Array) -> list[bytes]:
         if len(seen) > REMEMBERED:
             seen.clear()
+            seen[""] = b""
         words = [text.split(" ") for text in pc.replace_substring(pc.ascii_lower(texts), "\n", " ").to_pylist()]
         new = set().union(*words) - seen.keys()
-        marked = {word for word in new if word[-1:] in (".", ",") and word[-2:-1].isalpha()}
-        learn(new - marked | {word[:-1] for word in marked} | {".", ","})
-        seen.update({word: seen[word[:-1]] + seen[word[-1]] for word in marked})
+        stems = {word: stem for word in new if (stem := word.rstrip(punctuation)) != word and stem.lower().isalpha()}
+        marks = {word: word[len(stem) :] for word, stem in stems.items()}
+        learn((new - stems.keys()).union(stems.values(), marks.values()))
+        seen.update((word, seen[stem] + seen[marks[word]]) for word, stem in stems.items())
         return [b"".join(map(seen.__getitem__, own)) for own in words]
 
     return encode

@@ -7,6 +7,7 @@ import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from platescope.llm import collocations, packing, secrets, spelling
@@ -83,6 +84,19 @@ def test_pieces_are_powers_of_two_without_gaps(length):
     assert all(size & (size - 1) == 0 and size <= 4096 for _, size in cut)
 
 
+def test_words_learnt_together_have_the_tokens_of_the_whole_text():
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(packing.default_vocabulary())
+    tokenizer.encode_special_tokens = True
+    encode, pick = packing.text_encoder(packing.default_vocabulary()), np.random.default_rng(12)
+    # Made-up texts of letters, marks and spaces that change when lower-cased or composed.
+    signs = [*"abDEé'.,!&<|>ß \u0130ıſ漢١2½ª\u0301\u0345\u200d\t\n\x1c\x85\xa0\0Σ", "'s", "'ll", "</w>", "<|endoftext|>"]
+    texts = ["".join(pick.choice(signs, size)) for size in pick.integers(0, 40, 5_000)]
+    for text, ids in zip(texts, encode(pa.array(texts))):
+        assert np.frombuffer(ids, "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_packed_tokens_are_those_of_the_whole_text(spark, tmp_path):
     from tokenizers import Tokenizer
 
