@@ -56,7 +56,7 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
         return (np.array(found.ids, "<u4") for found in tokenizer.encode_batch_fast(texts, add_special_tokens=False))
 
     def learn(words: set[str]) -> None:
-        new = words - seen.keys()
+        new = words.difference(seen)
         letters = [word for word in new if word.isalpha()]
         groups = [letters[i : i + WORDS_PER_TEXT] for i in range(0, len(letters), WORDS_PER_TEXT)]
         for group, ids in zip(groups, tokenize([" ".join(group) for group in groups])):
@@ -64,7 +64,7 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
             if len(ends) == len(group):  # otherwise one of them consists of several runs
                 own = ids.tobytes()
                 seen.update((word, own[start:end]) for word, start, end in zip(group, [0, *ends.tolist()], ends.tolist()))
-        rest = list(new - seen.keys())
+        rest = list(new.difference(seen))
         seen.update((word, ids.tobytes()) for word, ids in zip(rest, tokenize(rest)))
 
     def encode(texts: pa.Array) -> list[bytes]:
@@ -72,10 +72,10 @@ def text_encoder(vocabulary: str) -> Callable[[pa.Array], list[bytes]]:
             seen.clear()
             seen[""] = b""
         words = [text.split(" ") for text in pc.replace_substring(pc.ascii_lower(texts), "\n", " ").to_pylist()]
-        new = set().union(*words) - seen.keys()
+        new = set().union(*words).difference(seen)
         stems = {word: stem for word in new if (stem := word.rstrip(punctuation)) != word and stem.lower().isalpha()}
         marks = {word: word[len(stem) :] for word, stem in stems.items()}
-        learn((new - stems.keys()).union(stems.values(), marks.values()))
+        learn(new.difference(stems).union(stems.values(), marks.values()))
         seen.update((word, seen[stem] + seen[marks[word]]) for word, stem in stems.items())
         return [b"".join(map(seen.__getitem__, own)) for own in words]
 
