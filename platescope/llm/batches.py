@@ -1,20 +1,41 @@
-"""Arrow plumbing shared by the text operators: bounded slices of a column of texts."""
+"""Plumbing shared by the text operators: the package on the workers, and bounded slices of a column of texts."""
 
 from __future__ import annotations
 
+import os
+import zipfile
 from collections.abc import Callable, Iterator
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
+import platescope
+
 # Bytes of text that a task works on at once; a longer text is worked on alone.
 SLICE_BYTES = 1 << 20
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the workers with the session's tasks, once per Spark application.
+
+    Python code on executors then runs wherever the job was started from.
+    """
+    sc = spark.sparkContext
+    archive = Path(sc._temp_dir, "platescope.zip")  # Spark serves it from there and removes it at the end
+    root = Path(platescope.__file__).parent
+    if archive.exists() or not root.is_dir():
+        return
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as out:
+        for path in sorted(root.rglob("*.py")):
+            out.write(path, os.path.join(root.name, path.relative_to(root)))
+    sc.addPyFile(str(archive))
+
+
 def slices(sizes: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Start and length of successive slices of rows whose ``sizes`` add up to about ``limit``."""
     ends = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False).astype(np.int64) + 1)
@@ -39,6 +60,7 @@ def map_texts(
     Arrow array of texts into one array or list per field. Only the two named
     columns are read, so further columns of ``df`` never clash with the results.
     """
+    ship_package(df.sparkSession)
     pair = df.select(F.col(key).alias("key"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     schema = StructType([StructField(key, pair.schema["key"].dataType), *fields])
 

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 
 from xxhash import xxh64_intdigest
 
-from platescope.llm.batches import map_texts, slices
+from platescope.llm.batches import map_texts, ship_package, slices
 from platescope.sources.tables import read_table
 
 # How a text is split before merging: contractions, words, numbers, other marks, white space.
@@ -182,6 +182,7 @@ def decode_ids(encoded: DataFrame, bpe: ByteBPE, ids_col: str = "ids") -> DataFr
                 texts = [None if ids is None else decode(ids) for ids in part.column(ids_col).to_pylist()]
                 yield part.append_column("decoded", pa.array(texts, pa.binary()))
 
+    ship_package(encoded.sparkSession)
     return kept.mapInArrow(run, StructType([*kept.schema, StructField("decoded", BinaryType())]))
 
 

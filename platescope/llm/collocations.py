@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from platescope.llm.batches import slices
+from platescope.llm.batches import ship_package, slices
 from platescope.sources.store import materialize, staging
 from platescope.sources.tables import read_table
 
@@ -234,6 +234,7 @@ def frequent_phrases(
     Tables are stored in folders noted in ``made``.
     """
     spark = docs.sparkSession
+    ship_package(spark)
     texts = docs.select(
         F.coalesce(F.col(lang_col).cast("string"), F.lit(UNKNOWN_LANGUAGE)).alias("lang"),
         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"),

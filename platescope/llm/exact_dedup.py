@@ -19,6 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platescope.llm.batches import ship_package
 from platescope.sources.store import materialize, staging_path
 from platescope.sources.tables import read_table
 
@@ -26,6 +27,8 @@ SLOTS = 4
 MAX_ROUNDS = 200
 # Digests that one shard is laid out for; more digests give more shards.
 SHARD_DIGESTS = 50_000
+# Batches in which a table enters the index, so a merge holds a part of its digests and later parts meet the filters.
+BATCHES = 4
 
 
 class CuckooFilter:
@@ -139,6 +142,7 @@ class DigestIndex:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder, self.version = spark, folder, 0
+        ship_package(spark)
 
     def _state(self) -> DataFrame:
         if not self.version:
@@ -219,7 +223,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     index = index or DigestIndex(spark, staging_path(spark, "digest-index"))
     rows = docs.select(F.col(id_col).alias("id"), text_digest(F.col(text_col)).alias("digest"))
     rows = materialize(spark, rows, "text-digests")
-    index.insert(rows)
+    for batch in range(BATCHES):
+        index.insert(rows.where(F.pmod(F.xxhash64("id"), F.lit(BATCHES)) == batch))
     return rows.join(index.entries(), "digest").select(
         F.col("id").alias(id_col),
         "keep_id",

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
-from platescope.llm.batches import slices
+from platescope.llm.batches import ship_package, slices
 from platescope.sources.tables import read_table
 
 LONGEST = 4096
@@ -122,6 +122,7 @@ def pack(
                 row, *numbers = (pa.array(column, pa.int64()) for column in zip(*rows))
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(row), *numbers, pa.array(tokens, pa.binary())], names=schema.names)
 
+    ship_package(docs.sparkSession)
     packed = pair.mapInArrow(split, schema)
     return packed.select(
         id_col, "start", "length", "tokens", "doc_tokens", F.monotonically_increasing_id().alias("sequence_id"), F.lit(0).cast("long").alias("offset")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from platescope.llm.batches import ship_package
 from platescope.sources.store import materialize
 from platescope.sources.tables import read_table
 
@@ -106,6 +107,7 @@ class Cascade:
     def build(cls, listed: DataFrame, universe: DataFrame) -> "Cascade":
         """From distinct keys (h1, h2); ``universe`` holds the keys that are not listed."""
         spark = listed.sparkSession
+        ship_package(spark)
         inside, outside = listed, universe
         levels: list[BloomLevel] = []
         while keys := inside.count():
@@ -144,6 +146,7 @@ def judge_urls(urls: DataFrame, rules: DataFrame, id_col: str = "page_id", url_c
     are each judged; an empty table gives no rows.
     """
     spark = urls.sparkSession
+    ship_package(spark)
     host, path = host_and_path(F.col(url_col))
     parts = urls.select(F.col(id_col), host.alias("host"), path.alias("path"))
     shape = rules.agg(F.max(F.size(F.split("host", r"\."))), F.collect_set(F.length("path"))).first()

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from platescope.llm.batches import ship_package
 from platescope.sources.store import staging_path
 from platescope.sources.tables import read_table
 
@@ -118,6 +119,7 @@ def write_archives(pages: DataFrame, folder: str, captured: datetime, least_revi
         for frame in compressed(records):
             yield pa.RecordBatch.from_arrays([pa.array([frame], pa.binary())], ["value"])
 
+    ship_package(pages.sparkSession)
     frames = rows.mapInArrow(archive, "value binary")
     frames.select(F.col("value").cast("string")).write.option("lineSep", SEPARATOR).text(folder)
 
@@ -164,6 +166,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 
     target = to_arrow_schema(_parse_datatype_string(schema))
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
+    ship_package(spark)
     return files.select("content").mapInArrow(read, schema)
 
 

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import json
 import os
+import re
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -44,6 +48,19 @@ def test_exact_duplicates(docs):
     assert exact_dedup.exact_duplicates(docs.limit(0)).count() == 0
 
 
+def test_exact_duplicates_match_brute_force(spark, tables_root):
+    """Each batch after the first meets an index that already holds copies of its texts."""
+    table = spark.read.parquet(os.path.join(tables_root, "sf0.001", "documents.parquet"))
+    table = table.unionByName(table.withColumns({"doc_id": F.col("doc_id") + 100_000, "text": F.concat(F.regexp_replace("text", " ", "\t "), F.lit("\n\n"))}))
+    table = table.unionByName(table.where("doc_id % 3 = 0").withColumn("doc_id", F.col("doc_id") + 500_000))
+    groups = {}
+    rows = [(r.doc_id, re.sub(r"[\x20\x09-\x0D]+", " ", r.text or "")) for r in table.collect()]
+    for doc_id, text in rows:
+        groups.setdefault(text, []).append(doc_id)
+    want = {(i, min(groups[t]), len(groups[t]), i == min(groups[t]), hashlib.sha256(t.encode()).hexdigest()) for i, t in rows}
+    assert {tuple(r) for r in exact_dedup.exact_duplicates(table).collect()} == want
+
+
 def test_index_inserts_deletes_and_grows(spark, scratch_dir):
     index = exact_dedup.DigestIndex(spark, scratch_dir)
 
@@ -345,3 +362,58 @@ def test_cosine_finds_what_a_full_comparison_finds():
                 if share >= decontamination.MIN_COMMON or (share >= decontamination.MIN_PARAPHRASE and answered):
                     every.add((at, n))
     assert len(every) > 150 and len(every & found) >= 0.9 * len(every)
+
+
+def test_token_totals_follow_a_changing_table(spark, scratch_dir):
+    """Revised, added, withdrawn and moved documents against a plain count; other tokenizers keep their totals."""
+    import tiktoken
+
+    def rank_file(name, *pairs):
+        path = os.path.join(scratch_dir, name)
+        tokens = [bytes([b]) for b in range(256)] + [p.encode() for p in pairs]
+        with open(path, "wb") as out:
+            out.writelines(base64.b64encode(t) + b" %d\n" % n for n, t in enumerate(tokens))
+        return path, tiktoken.Encoding(name, pat_str=bpe.SPLIT_PATTERN, mergeable_ranks={t: n for n, t in enumerate(tokens)}, special_tokens={})
+
+    def totals(rows, name, encoding):
+        sums = {}
+        for _, text, lang, source in rows:
+            n, tokens = sums.get((source, lang, name), (0, 0))
+            sums[source, lang, name] = n + 1, tokens + len(encoding.encode_ordinary(text or ""))
+        return {(*k, *v) for k, v in sums.items()}
+
+    def table(rows):
+        return spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("digest", F.lit("x"))
+
+    small, large = rank_file("small"), rank_file("large", "th", "an", "the")
+    rollups = token_rollups.TokenRollups(spark, os.path.join(scratch_dir, "totals"))
+
+    def found():
+        return {tuple(r) for r in rollups.totals().select("source", "lang", "tokenizer", "documents", "tokens").collect()}
+
+    assert rollups.update(table([]), small[0]) == 0 and found() == set()
+    first = [(1, "the band", "en", "web"), (2, "the band", "en", "web"), (3, None, None, None), (3, None, None, None), (4, "an " * 50_000, "en", "books")]
+    assert rollups.update(table(first), small[0]) == 3
+    assert found() == totals(first, "small", small[1])
+    assert rollups.update(table(first), small[0]) == 0
+    rollups.update(table(first), large[0])
+    later = [(1, "the hand", "en", "web"), (2, "the band", "en", "books"), (3, None, None, None), (5, "", "de", "web")]
+    assert rollups.update(table(later), large[0]) == 1 + 2  # the new text, and texts that are new to their group
+    assert found() == totals(first, "small", small[1]) | totals(later, "large", large[1])
+
+
+def test_runs_from_any_folder(scratch_dir):
+    """Executors get the package with the tasks, so only the starting process needs to find it."""
+    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+    code = f"""
+import sys
+sys.path.insert(0, {root!r})
+from pyspark.sql import SparkSession
+from platescope.llm import exact_dedup, simhash
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").config("spark.sql.shuffle.partitions", "2").getOrCreate()
+docs = spark.createDataFrame([(1, "one text"), (2, "one text")], "doc_id long, text string")
+print("rows", exact_dedup.exact_duplicates(docs).count(), simhash.near_duplicates(docs).count())
+"""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=scratch_dir, env=env, capture_output=True, text=True, timeout=300)
+    assert "rows 2 2" in done.stdout, done.stderr[-2000:]
