@@ -265,6 +265,26 @@ def test_trees_add_what_the_strict_patterns_miss(spark):
     assert {r.spans for r in found if r.doc_id % 6 < 2} == {"likely:5:19", "likely:5:24"}
 
 
+def test_trees_know_damaged_formats_without_telling_words(spark):
+    # Made-up personal data: reserved numbers and domains. No word nearby tells what they are.
+    def card(i):  # sixteen digits with a right check digit
+        body = f"40000000{i:07}"
+        total = sum(sum(divmod(int(d) * (2 - n % 2), 10)) for n, d in enumerate(body))
+        return body + str(-total % 10)
+
+    forms = [lambda i: f"+1 (555) 010-{i:04}", card, lambda i: f"jane{i}@mail.example.org", lambda i: card(i)[:-1] + str((int(card(i)[-1]) + 3) % 10)]
+    docs = spark.createDataFrame([(i, f"so it was {forms[i % 4](i)} and then") for i in range(800)], "doc_id int, text string")
+    model = personal_data.train(docs)
+    assert all(r.n_likely == 0 for r in personal_data.find_personal_data(docs, model).collect())
+    fresh = [  # none of them is a match of a strict pattern
+        ("1.555.010.9001", 1), ("+1 (555) 010-9002 10.0.0.256", 1), ("/".join(re.findall("....", card(9003))), 1),
+        ("jane9004 @ mail.example.org", 1), (forms[3](9005), 0), ("-".join(re.findall("....", forms[3](9006))), 0),
+    ]
+    table = spark.createDataFrame([(i, f"so it was {value} and then") for i, (value, _) in enumerate(fresh)], "doc_id int, text string")
+    found = {r.doc_id: r.n_likely for r in personal_data.find_personal_data(table, model).collect()}
+    assert found == {i: n for i, (_, n) in enumerate(fresh)}
+
+
 def test_neighbouring_numbers_are_each_proposed(spark):
     # Made-up numbers in rows that read like one long number.
     texts = ["é 555-010-0100 555-010-0199", "12 4000/0000/0000/0002", "tel " + " ".join(["555-010-0100"] * 5), "mail jane [at] example [dot] org. Then"]
