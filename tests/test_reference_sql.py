@@ -14,10 +14,10 @@ import os
 import duckdb
 import pytest
 
-from platescope.plans import analysis, audits, history, laboratory, legacy, reports, stored, workbook_jobs
+from platescope.plans import analysis, audits, history, laboratory, legacy, reports, results, stored, workbook_jobs
 from platescope.streaming import monitor
 
-MODULES = [analysis, audits, history, laboratory, legacy, reports, stored, workbook_jobs, monitor]
+MODULES = [analysis, audits, history, laboratory, legacy, reports, results, stored, workbook_jobs, monitor]
 TABLES = ["well_channels", "plate_exports", "instruments", "plate_workbooks", "plate_controls"]
 
 
