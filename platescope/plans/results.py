@@ -1,4 +1,4 @@
-"""Jobs that grade corrected results, keep their periods of validity and try out other rules."""
+"""Jobs that grade results, merge their droplet counts, keep their periods of validity and try out other rules."""
 
 from __future__ import annotations
 
@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, AnalysisParams
-from platescope.plans.analysis import SUMMARY_CORRECTED_SQL
+from platescope.plans.analysis import CORRECTED_CHAIN_SQL, SUMMARY_CORRECTED_SQL
 from platescope.plans.chain import Analysis
 from platescope.sources import store, tables
+from platescope.sources.landing import collapse_repeats
 
 # Reaction volume of a well in µL: concentrations times this give copies.
 REACTION_UL = 20
@@ -38,6 +39,55 @@ def response_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.withColumn("level", response_level(F.col("corr_pct_is"), F.col("ref_copies")))
 
 
+# Standard normal quantile of two-sided 95 % limits.
+Z = 1.96
+
+
+def copies_per_droplet(positives: Column, negatives: Column) -> tuple[Column, Column, Column]:
+    """Mean copies per droplet by the Poisson law, with the lower and upper limit of the Wilson score interval.
+
+    Null where there are no droplets or the value is infinite.
+    """
+    n = F.nullif(positives + negatives, F.lit(0)).cast("double")
+    share, spread = positives / n, Z * Z / n
+    middle = (share + spread / 2) / (1 + spread)
+    half = F.sqrt(spread * (share * (1 - share) + spread / 4)) / (1 + spread)
+    # The limits multiply to share² / (1 + spread); their difference would lose digits for small shares.
+    low = F.when(positives == 0, F.lit(0.0)).otherwise(-F.log1p(-share * share / (1 + spread) / (middle + half)))
+    high = F.when(negatives > 0, -F.log1p(-(middle + half)))
+    return -F.log1p(-share), F.when(n.isNotNull(), low), high
+
+
+def merged_counts(raw: DataFrame, params: AnalysisParams = CORRECTED) -> DataFrame:
+    """Percent ratio of every pooled sample from the summed droplet counts of its kept wells, with 95 % limits.
+
+    A well counts if both of its channels have their numbers of positive and
+    negative droplets; a sample without such a well has null values.
+    """
+    rows = collapse_repeats(raw.where(F.col("dye").isin(params.target_channel, params.ref_channel)), ["well", "dye", "positives", "negatives"])
+    target, ref = F.col("dye") == params.target_channel, F.col("dye") == params.ref_channel
+    names = {"tp": (target, "positives"), "tn": (target, "negatives"), "rp": (ref, "positives"), "rn": (ref, "negatives")}
+    counts = rows.groupBy("export_id", "well").agg(*(F.max(F.when(own, F.col(c))).alias(name) for name, (own, c) in names.items()))
+    counts = counts.where(" and ".join(f"{name} >= 0" for name in names))
+    kept = Analysis(raw, params).flagged.where("kept").select("export_id", "well", "sample")
+    pooled = kept.join(counts, ["export_id", "well"], "left").groupBy("export_id", "sample").agg(
+        F.count("tp").alias("n_wells"), *(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in names)
+    )
+    (t, t_low, t_high), (r, r_low, r_high) = (copies_per_droplet(F.col(p), F.col(n)) for p, n in (("tp", "tn"), ("rp", "rn")))
+
+    def percent(part: Column, whole: Column) -> Column:
+        return 100 * part / F.nullif(whole, F.lit(0.0))
+
+    return pooled.select(
+        "export_id", "sample", "n_wells", percent(t, r).alias("pct_ratio"), percent(t_low, r_high).alias("pct_low"), percent(t_high, r_low).alias("pct_high")
+    )
+
+
+def droplet_count_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Uncorrected sample results from merged droplet counts, with their counting uncertainty."""
+    return merged_counts(tables.well_channels(spark, tables_dir))
+
+
 # Consecutive plates stored per partition of the table of valid results.
 PLATE_BLOCK = 1 << 20
 VALIDITY_COLUMNS = ["plate_id", "export_id", "sample", "valid_from", "valid_to", "corr_pct_is", "status"]
@@ -151,6 +201,36 @@ SELECT export_id, sample, corr_pct_is, ref_sum * 20 AS ref_copies,
             WHEN corr_pct_is <= 0.1 * (1 + 1e-9) THEN 'MR3' ELSE 'none' END AS level
 FROM ({SUMMARY_CORRECTED_SQL}) WHERE sample <> 'Negative' AND status <> 'no_control'"""
 
+DROPLET_COUNT_RESULTS_SQL = (
+    CORRECTED_CHAIN_SQL
+    + """, sheet AS (
+  SELECT export_id, row_no, arg_max(well, ingest_ts) AS well, any_value(dye) AS dye,
+         arg_max(positives, ingest_ts) AS p, arg_max(negatives, ingest_ts) AS n
+  FROM well_channels WHERE dye IN ('FAM', 'HEX') GROUP BY ALL
+), counted AS (
+  SELECT t.export_id, t.well, t.p AS tp, t.n AS tn, r.p AS rp, r.n AS rn FROM sheet t JOIN sheet r USING (export_id, well)
+  WHERE t.dye = 'FAM' AND r.dye = 'HEX' AND least(t.p, t.n, r.p, r.n) >= 0
+    AND t.p IS NOT NULL AND t.n IS NOT NULL AND r.p IS NOT NULL AND r.n IS NOT NULL
+), sums AS (
+  SELECT f.export_id, f.sample, count(c.tp) AS n_wells, coalesce(sum(tp), 0)::DOUBLE AS tp, coalesce(sum(tn), 0)::DOUBLE AS tn,
+         coalesce(sum(rp), 0)::DOUBLE AS rp, coalesce(sum(rn), 0)::DOUBLE AS rn
+  FROM flagged f LEFT JOIN counted c USING (export_id, well) WHERE f.kept GROUP BY ALL
+), long AS (
+  SELECT export_id, sample, n_wells, tp AS p, tn AS n, 't' AS side FROM sums
+  UNION ALL SELECT export_id, sample, n_wells, rp, rn, 'r' FROM sums
+), limits AS (
+  SELECT *, (p + 1.9208) / (p + n + 3.8416) AS mid, 1.96 / (p + n + 3.8416) * sqrt(p * n / nullif(p + n, 0) + 0.9604) AS half FROM long
+), level AS (
+  SELECT *, CASE WHEN n > 0 THEN 2 * atanh(p / (p + 2 * n)) END AS v,
+         CASE WHEN p + n = 0 THEN NULL WHEN p = 0 THEN 0 ELSE 2 * atanh(lower / (2 - lower)) END AS lo,
+         CASE WHEN n > 0 THEN 2 * atanh((mid + half) / (2 - mid - half)) END AS hi
+  FROM (SELECT *, p * p / nullif((p + n) * (p + n + 3.8416) * (mid + half), 0) AS lower FROM limits)
+)
+SELECT t.export_id, t.sample, t.n_wells, 100 * t.v / nullif(r.v, 0) AS pct_ratio,
+       100 * t.lo / nullif(r.hi, 0) AS pct_low, 100 * t.hi / nullif(r.lo, 0) AS pct_high
+FROM level t JOIN level r USING (export_id, sample) WHERE t.side = 't' AND r.side = 'r'"""
+)
+
 RESULT_VALIDITY_SQL = f"""
 WITH landed AS (
   SELECT export_id, row_no, min(ingest_ts) AS ts FROM well_channels GROUP BY ALL

@@ -1,4 +1,4 @@
-"""Response levels, periods of validity and other rules on made-up plates, against rows worked out by hand."""
+"""Response levels, merged droplet counts, periods of validity and other rules on made-up plates, against rows worked out by hand."""
 
 from __future__ import annotations
 
@@ -23,6 +23,16 @@ def test_levels_need_enough_reference_copies(spark):
     assert table.where(~results.response_level(F.col("pct"), F.col("copies")).eqNullSafe(F.col("want"))).count() == 0
 
 
+def test_droplet_counts_without_positives_or_negatives(spark):
+    """1,000 droplets with 100 positive ones: the share 0.1 has the limits 0.0829 and 0.1202."""
+    rows = [(0, 1000), (100, 900), (1000, 0), (0, 0)]
+    table = spark.createDataFrame(rows, "p long, n long").select("p", "n", *results.copies_per_droplet(F.col("p"), F.col("n")))
+    found = {(r[0], r[1]): tuple(None if v is None else round(v, 4) for v in r[2:]) for r in table.collect()}
+    assert found[100, 900] == (0.1054, 0.0865, 0.1280)
+    assert found[0, 1000] == (0.0, 0.0, 0.0038) and found[0, 0] == (None, None, None)
+    assert found[1000, 0][0] is None and found[1000, 0][1] > 5 and found[1000, 0][2] is None
+
+
 def test_later_exports_end_periods(spark, scratch_dir):
     """Export 3 was made before export 2 but is complete after it, so it is never valid; export 4 has no sample."""
     wells = [("A01", "S1", "10", "100", 15000), ("A02", "S1", "12", "100", 15000)]
@@ -68,7 +78,7 @@ def test_rules_against_separate_analyses(spark, tables_root):
         assert found[k, least] == (len(then), len(now.keys() - then.keys()), len(then.keys() - now.keys()), bare, crossed)
 
 
-@pytest.mark.parametrize("job", [results.response_levels, results.result_validity, results.rule_change_impact])
+@pytest.mark.parametrize("job", [results.response_levels, results.droplet_count_results, results.result_validity, results.rule_change_impact])
 def test_empty_tables(spark, scratch_dir, tables_root, job):
     for name in ("well_channels", "plate_exports"):
         spark.read.parquet(os.path.join(tables_root, "sf0.001", f"{name}.parquet")).limit(0).write.parquet(os.path.join(scratch_dir, f"{name}.parquet"))
