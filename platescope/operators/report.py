@@ -11,11 +11,11 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platescope.config import CORRECTED, VERSION_TEXT, AnalysisParams
-from platescope.sources.store import path_exists
+from platescope.sources import report_files
 
 # Section titles, header rows and footer texts of the two report profiles,
 # exactly as printed.
@@ -208,42 +208,25 @@ def write_reports(lines: DataFrame, path: str) -> None:
     """One text file per export under ``path/export_block=<block>/export_id=<id>/``; rerun exports are replaced.
 
     All lines of an export go to one task, sorted there, so each export
-    directory holds exactly one file with its lines in report order.
+    directory holds exactly one file with its lines in report order. They are
+    dealt by block and export: the sections are already spread by export, each
+    in tasks of its own, and a shuffle by export alone would be left out.
     """
-    (
-        lines.repartition("export_id")
-        .withColumn("export_block", report_block(F.col("export_id")))
+    ordered = (
+        lines.withColumn("export_block", report_block(F.col("export_id")))
+        .repartition("export_block", "export_id")
         .sortWithinPartitions("export_block", "export_id", "block", "line_no")
-        .select("export_block", "export_id", "line")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("export_block", "export_id")
-        .text(path)
     )
+    report_files.write_files(ordered.select("export_block", "export_id", "line"), path)
 
 
 def read_reports(spark, path: str, exports: DataFrame | None = None) -> DataFrame:
     """Written reports read back as (export_id, line_no, line), line_no 1-based in file order.
 
-    With ``exports``, only the reports of those export_ids are read, and only
-    the folders of their blocks are listed. Each export's report is one file,
-    read in order within its split, so the row id Spark assigns while reading
-    increases with the position in the file. A run without any report gives no
-    lines.
+    With ``exports``, only the reports of those export_ids are read, and no
+    folder is listed. A run without any report gives no lines.
     """
-    none = spark.createDataFrame([], "export_id long, line_no long, line string")
     if exports is None:
-        found = spark.read.text(path)
-    else:
-        blocks = exports.select(report_block(F.col("export_id")).alias("b")).distinct().orderBy("b").collect()  # at most BLOCK rows
-        folders = [folder for row in blocks if path_exists(spark, folder := f"{path}/export_block={row.b}")]
-        if not folders:
-            return none
-        found = spark.read.option("basePath", path).text(folders)
-    if "export_id" not in found.columns:  # no export has been reported yet
-        return none
-    text = found.select("export_id", F.col("value").alias("line"), F.monotonically_increasing_id().alias("_pos"))
-    if exports is not None:
-        text = text.join(exports.select("export_id").distinct(), "export_id", "left_semi")
-    order = Window.partitionBy("export_id").orderBy("_pos")
-    return text.select("export_id", F.row_number().over(order).cast("long").alias("line_no"), "line")
+        return report_files.read_files(report_files.stored_reports(spark, path), path)
+    ids = exports.select(F.col("export_id").cast("long").alias("export_id")).distinct()
+    return report_files.read_files(ids.select(report_block(F.col("export_id")).alias("block"), "export_id"), path)

@@ -97,6 +97,17 @@ def test_written_reports_one_file_per_export_and_rerun_replaces(spark, scratch_d
         assert cells[1] == r["sample"] and float(cells[2]) == r["target_sum"] and int(cells[7]) == r["droplets_sum"]
 
 
+def test_many_reports_are_one_file_each(spark, scratch_dir):
+    # Enough exports for the sections to be spread over several tasks.
+    raw = plates.frame(spark, [row for export_id in range(1, 41) for row in plates.channel_rows(plates.GOLDEN, export_id)])
+    spread = build_reports(spark, raw.repartition(8, "export_id"), "basic", RUN_TS)
+    report.write_reports(spread, scratch_dir)
+    files = glob.glob(os.path.join(scratch_dir, "export_block=*", "export_id=*", "*"))
+    assert len(files) == 40
+    back = report.read_reports(spark, scratch_dir).where("export_id = 33").orderBy("line_no").collect()
+    assert [r["line"] for r in back] == lines_of(spread, 33)
+
+
 def test_sections_for_basic_profile(spark):
     a = Analysis(plates.golden(spark), BASIC)
     out = sections.outlier_section(a.flagged, "basic", BASIC).orderBy("report_pos").collect()
