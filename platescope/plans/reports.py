@@ -97,11 +97,19 @@ def build_reports(
     )
 
 
+def staged_analysis(spark: SparkSession, raw: DataFrame, params: AnalysisParams, made: list[str]) -> Analysis:
+    """An analysis whose flagged wells, which every section of a report reads, are worked out once and stored."""
+    a = Analysis(raw, params)
+    a.flagged = store.materialize(spark, a.flagged, "reports", made)
+    return a
+
+
 def _write_and_read(spark: SparkSession, tables_dir: str, profile: str, out_dir: str | None) -> DataFrame:
     raw = tables.well_channels(spark, tables_dir)
-    lines = build_reports(spark, raw, profile)
     path = out_dir or store.store_path(spark, f"{profile}_reports", tables_dir, "reports")
-    report.write_reports(lines, path)
+    with store.staging(spark) as made:
+        a = staged_analysis(spark, raw, CORRECTED if profile == "corrected" else BASIC, made)
+        report.write_reports(build_reports(spark, raw, profile, analysis=a), path)
     return report.read_reports(spark, path)
 
 
