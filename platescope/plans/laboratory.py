@@ -9,8 +9,7 @@ from platescope.config import CORRECTED, AnalysisParams
 from platescope.functions import matches_ignoring_case_and_space
 from platescope.operators import pooling, report
 from platescope.plans.analysis import CORRECTED_CHAIN_SQL, _strip_sql
-from platescope.plans.chain import Analysis
-from platescope.plans.reports import build_reports
+from platescope.plans.reports import build_reports, staged_analysis
 from platescope.sources import store, tables
 
 CONTROL_NAME = "control_name"
@@ -33,8 +32,7 @@ def with_control_name(samples: DataFrame, control: str = CORRECTED.control) -> D
 def write_laboratory_reports(spark: SparkSession, raw: DataFrame, params: AnalysisParams, reports_path: str, summary_path: str) -> None:
     """Write a corrected report per export and the summary of all, by each export's own control."""
     with store.staging(spark) as made:
-        a = Analysis(raw, params.with_(control_col=CONTROL_NAME))
-        a.flagged = store.materialize(spark, a.flagged, "laboratory_reports", made)
+        a = staged_analysis(spark, raw, params.with_(control_col=CONTROL_NAME), made)
         a.samples = with_control_name(pooling.pool_wells(a.flagged), params.control).where(F.col("n_kept") > 0)
         report.write_reports(build_reports(spark, raw, "corrected", analysis=a), reports_path)
         a.corrected.select(
