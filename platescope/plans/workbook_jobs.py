@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from platescope.config import BASIC, CORRECTED, AnalysisParams
 from platescope.operators import report
 from platescope.plans.chain import SUMMARY_CORRECTED_COLUMNS, Analysis
-from platescope.plans.reports import build_reports
+from platescope.plans.reports import build_reports, staged_analysis
 from platescope.sources import store, tables
 from platescope.sources import workbooks as wb
 
@@ -102,8 +102,8 @@ def write_workbook_reports(
         parsed = wb.parse_workbooks(files, params.sheet, optional=("dye",) if basic else ())
         parsed = store.materialize(spark, parsed, "workbook_reports", made)
         rows = wb.workbook_rows(parsed).withColumnRenamed("file_id", "export_id")
-        report.write_reports(build_reports(spark, rows, profile, when, params=params), f"{out_dir}/reports")
-        a = Analysis(rows, params)
+        a = staged_analysis(spark, rows, params, made)
+        report.write_reports(build_reports(spark, rows, profile, when, analysis=a), f"{out_dir}/reports")
         summary = a.summary_basic if basic else a.summary_corrected
         summary.withColumnRenamed("export_id", "file_id").write.mode("overwrite").parquet(f"{out_dir}/summary")
         files.select("file_id", "path").write.mode("overwrite").csv(f"{out_dir}/files", header=True)
