@@ -57,7 +57,7 @@ def monitor_view(spark: SparkSession, out_dir: str, exports: DataFrame) -> DataF
 def streaming_instrument_qc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``well_channels`` through the landing monitor; return the hourly view."""
     out = stream_dir(spark, "streaming_instrument_qc", tables_dir)
-    src = table_stream(spark, tables_dir, tables.WELL_CHANNELS, max_files=1)
+    src = table_stream(spark, tables_dir, tables.WELL_CHANNELS)
     run_until_caught_up(src, monitor_handler(spark, out), f"{out}/checkpoint", "instrument_qc_stream")
     return monitor_view(spark, out, tables.plate_exports(spark, tables_dir))
 

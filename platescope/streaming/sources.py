@@ -23,16 +23,21 @@ def parquet_stream(
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
+# Size of the files that one batch takes from a backlog. Each batch rewrites the stored blocks that it touches, so
+# a batch should be about as large as a block; files that arrive one by one are still taken as they come.
+BATCH_BYTES = 256 << 20
+
+
+def table_stream(spark: SparkSession, tables_dir: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The files of a stored table as a stream, whether it is a single file or a folder of part files.
 
+    A batch takes files of ``batch_bytes`` together, and at least one file.
+
     The last letter of the name is written as a pattern: a stream takes a
     pattern for either form, but a plain path for a folder only.
     """
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 

@@ -57,6 +57,6 @@ def stored_summary(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_corrected_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream ``well_channels`` through the summary maintenance; return the stored summary."""
     out = stream_dir(spark, "streaming_corrected_summary", tables_dir)
-    src = table_stream(spark, tables_dir, tables.WELL_CHANNELS, max_files=1)
+    src = table_stream(spark, tables_dir, tables.WELL_CHANNELS)
     run_until_caught_up(src, summary_batch_handler(spark, out), f"{out}/checkpoint", "corrected_summary_stream")
     return stored_summary(spark, out)

@@ -45,6 +45,6 @@ def stored_errors(spark: SparkSession, out_dir: str) -> DataFrame:
 def streaming_workbook_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream delivered workbooks through the ingest; return the stored rows."""
     out = stream_dir(spark, "streaming_workbook_ingest", tables_dir)
-    src = table_stream(spark, tables_dir, tables.PLATE_WORKBOOKS, max_files=1)
+    src = table_stream(spark, tables_dir, tables.PLATE_WORKBOOKS)
     run_until_caught_up(src, ingest_handler(spark, out), f"{out}/checkpoint", "workbook_stream")
     return stored_rows(spark, out)

@@ -8,7 +8,7 @@ import os
 from platescope.config import CORRECTED
 from platescope.plans.chain import Analysis
 from platescope.streaming import monitor, summaries
-from platescope.streaming.sources import parquet_stream, run_until_caught_up
+from platescope.streaming.sources import parquet_stream, run_until_caught_up, table_stream
 from tests import plates
 
 
@@ -63,3 +63,18 @@ def test_monitor_counts_each_landing_once(spark, scratch_dir):
     assert run() == {(4101, 9, 34, 1), (4101, 12, 4, 1)}
     assert run() == {(4101, 9, 34, 1), (4101, 12, 4, 1)}
     assert len(glob.glob(os.path.join(out, "partials", "bucket=*"))) == 1
+
+
+def test_a_backlog_of_small_files_is_taken_together(spark, scratch_dir):
+    raw = plates.frame(spark, plates.channel_rows(plates.GOLDEN, 1))
+    raw.repartition(3).write.parquet(os.path.join(scratch_dir, "well_channels.parquet"))
+
+    def batches(name, **limit):
+        sizes = []
+        src = table_stream(spark, scratch_dir, "well_channels", **limit)
+        run_until_caught_up(src, lambda batch, _: sizes.append(batch.count()), os.path.join(scratch_dir, name), name)
+        return sizes
+
+    assert batches("together") == [raw.count()]
+    one_by_one = batches("apart", batch_bytes=1)
+    assert len(one_by_one) == 3 and sum(one_by_one) == raw.count()
