@@ -29,7 +29,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from platescope.sources.store import materialize
+from platescope.sources.store import materialize, staging
 from platescope.sources.tables import read_table
 
 # Marks that stand around matches; where a text has them itself they are read as another private-use character.
@@ -78,8 +78,8 @@ TELEPHONE = (
     r"^(?:\+?[0-9]{1,3}[\x20.\-/]?)?(?:\([0-9]{2,4}\)[\x20.\-/]?|[0-9]{2,4}[\x20.\-/])[0-9]{3,4}[\x20.\-/][0-9]{3,4}$"
 )
 
-# The trees are fitted on at most this many candidate spans.
-TRAINING_SPANS = 20_000
+# A task that fits the trees holds about this many spans.
+SPANS_PER_TASK = 200_000
 TREES, DEPTH = 12, 3
 # Share of true personal data among the spans that the threshold lets through, on the held-out half.
 PRECISION = 0.95
@@ -279,17 +279,16 @@ class SpanModel:
         high = self._tree(lines, values)
         return F.when(values[self.names[int(feature)]] <= float(bound), low).otherwise(high)
 
-    def calibrate(self, judged: list[tuple[float, int, float]]) -> None:
-        """Set each threshold to the least margin from which PRECISION of the (margin, at, label) rows are true.
-        Where the trees hold a span for no personal data (a margin of 0 or less), it is never redacted."""
+    def calibrate(self, judged: list[tuple[float, int, float, int]]) -> None:
+        """Set each threshold to the least margin from which PRECISION of the spans are true, given how many of
+        each (margin, at) are true and how many there are. Where the trees hold a span for no personal data (a margin of 0 or less), it is never redacted."""
         for at in self.thresholds:
-            rows = sorted(((margin, label) for margin, own, label in judged if own == at), reverse=True)
-            true = 0.0
-            for n, (margin, label) in enumerate(rows, 1):
-                true += label
-                last = n == len(rows) or rows[n][0] < margin
-                if last and margin > 0 and true >= PRECISION * n:
-                    self.thresholds[at] = margin
+            true = n = 0
+            for margin, own, own_true, own_n in sorted(judged, reverse=True):
+                if own == at:
+                    true, n = true + own_true, n + own_n
+                    if margin > 0 and true >= PRECISION * n:
+                        self.thresholds[at] = margin
 
     def selects(self, values: Column) -> Column:
         least = F.when(values["at"] == 1, self.thresholds[1]).otherwise(self.thresholds[0])
@@ -297,8 +296,8 @@ class SpanModel:
 
 
 def train(docs: DataFrame, text_col: str = "text") -> SpanModel | None:
-    """Fit the trees on one half of up to TRAINING_SPANS settled candidates, chosen by hash, and calibrate on
-    the other. None if the candidates are all personal data or all not."""
+    """Fit the trees on one half of all settled candidates, chosen by hash, and calibrate on the other.
+    None if the candidates are all personal data or all not."""
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(text.alias("text")).where(F.col("text").rlike(CANDIDATE_HINT))
     known = rows.select(F.inline(planted(F.col("text")))).withColumnRenamed("span", "own")
@@ -312,15 +311,20 @@ def train(docs: DataFrame, text_col: str = "text") -> SpanModel | None:
     # Of a planted number, a part that is cut out of it is no personal data.
     label = F.when(F.col("own").isNull(), settled).when(F.col("span") == F.col("own"), F.col("known")).when(F.col("cut") == 1, 0.0)
     spans = spans.select(label.alias("label"), "order", *values).where("label is not null")
-    sample = materialize(docs.sparkSession, spans.orderBy("order", *values).limit(TRAINING_SPANS), "span-sample").coalesce(1)
-    sample = VectorAssembler(inputCols=list(values), outputCol="features").transform(sample)
-    fitted, held = sample.where("order % 2 = 0"), sample.where("order % 2 <> 0")
-    if fitted.select("label").distinct().count() < 2:
-        return None
-    fit = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5).fit(fitted)
-    model = SpanModel([(w, t.toDebugString.split("\n", 1)[1]) for w, t in zip(fit.treeWeights, fit.trees)], list(values))
-    margin = model.margin(F.struct(*values))
-    model.calibrate([(r[0], int(r[1]), r[2]) for r in held.select(margin, "at", "label").collect()])  # at most TRAINING_SPANS
+    with staging(docs.sparkSession) as made:
+        spans = materialize(docs.sparkSession, spans, "spans", made)
+        # In a fixed order, so that the same spans give the same trees.
+        spans = spans.repartition(1 + spans.count() // SPANS_PER_TASK, "order").sortWithinPartitions("order", *values)
+        spans = VectorAssembler(inputCols=list(values), outputCol="features").transform(spans)
+        fitted, held = spans.where("order % 2 = 0"), spans.where("order % 2 <> 0")
+        if fitted.select("label").distinct().count() < 2:
+            return None
+        fit = GBTClassifier(maxIter=TREES, maxDepth=DEPTH, seed=5).fit(fitted)
+        model = SpanModel([(w, t.toDebugString.split("\n", 1)[1]) for w, t in zip(fit.treeWeights, fit.trees)], list(values))
+        # Margins are sums of leaves, so there are few different ones, however many spans.
+        margin = model.margin(F.struct(*values)).alias("margin")
+        judged = held.groupBy(margin, "at").agg(F.sum("label"), F.count(F.lit(1)))
+        model.calibrate([(m, int(at), true, n) for m, at, true, n in judged.collect()])
     return model
 
 

@@ -437,3 +437,22 @@ print("rows", exact_dedup.exact_duplicates(docs).count(), simhash.near_duplicate
     env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
     done = subprocess.run([sys.executable, "-c", code], cwd=scratch_dir, env=env, capture_output=True, text=True, timeout=300)
     assert "rows 2 2" in done.stdout, done.stderr[-2000:]
+
+
+def test_personal_data_is_learned_from_every_span(spark, monkeypatch):
+    # Made-up telephone and serial numbers and addresses, more than 20,000 spans once each text is there 16 times.
+    n = F.col("id")
+    phone = F.format_string("call +49 %d %07d now", 30 + n % 60, n * 7919 % 9_999_991)
+    serial = F.format_string("part %d of lot", 10_000_000_000 + n * 104_729)
+    mail = F.format_string("mail user%d at example or user%d @ example.org today", n, n)
+    docs = spark.range(2_400).select("id", F.when(n % 3 == 0, phone).when(n % 3 == 1, serial).otherwise(mail).alias("text"))
+    fit, learned = personal_data.GBTClassifier.fit, []
+
+    def counted(self, spans):
+        learned.append(spans.count())
+        return fit(self, spans)
+
+    monkeypatch.setattr(personal_data.GBTClassifier, "fit", counted)
+    personal_data.train(docs)
+    personal_data.train(docs.crossJoin(spark.range(16).select(F.col("id").alias("copy"))))
+    assert learned[1] > 10_000 and learned[1] == 16 * learned[0]
