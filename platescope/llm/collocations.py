@@ -37,7 +37,7 @@ MIN_COUNT = 100
 TOP = 2_000
 PHRASES_PER_TRIE = 1 << 20
 # Candidates that a task counts before it sends them on.
-HELD = 1 << 18
+HELD = 1 << 20
 # Top lists are first drawn up within this many parts of each language.
 PARTS = 64
 UNKNOWN_LANGUAGE = "und"
@@ -75,55 +75,81 @@ def count_words(batches: Batches) -> Batches:
         yield pa.RecordBatch.from_arrays([*columns, pa.concat_arrays([n, pa.array([total], pa.int64())])], ["lang", "word", "n"])
 
 
+DIGIT_BITS = 6
+DIGITS = 1 << DIGIT_BITS
+# Turns in which nodes look for a block with room before the rest get blocks of their own.
+TURNS = 512
+
+
+class Branches:
+    """One level of a double array: from a node and a digit to the child node; 0 is no node.
+
+    A node's children lie in one block of DIGITS slots, turned so that several
+    nodes share a block. The nodes with most children choose first, as many at
+    a time as there are blocks, so the time grows with the number of nodes.
+    """
+
+    def __init__(self, node: np.ndarray, digit: np.ndarray, child: np.ndarray):
+        order = np.argsort(node, kind="stable")
+        node, digit, child = node[order], digit[order], child[order]
+        begin = np.flatnonzero(np.diff(node, prepend=-1))
+        children = np.bitwise_or.reduceat(np.uint64(1) << digit.astype(np.uint64), begin) if len(node) else np.zeros(0, np.uint64)
+        taken = np.zeros(2 * len(node) // DIGITS + 1, np.uint64)
+        place = np.zeros(len(begin), np.int64)
+        waiting = np.argsort(-np.bitwise_count(children).astype(np.int64), kind="stable")
+        for turn in range(TURNS):
+            if not len(waiting):
+                break
+            own, shift = waiting[: len(taken)], turn % DIGITS
+            block = (np.arange(len(own)) + turn * 7_919) % len(taken)
+            turned = children[own] << np.uint64(shift) | children[own] >> np.uint64(-shift % DIGITS)
+            fits = taken[block] & turned == 0
+            taken[block[fits]] |= turned[fits]
+            place[own[fits]] = block[fits] * DIGITS + shift
+            waiting = np.concatenate([own[~fits], waiting[len(own) :]])
+        place[waiting] = (len(taken) + np.arange(len(waiting))) * DIGITS
+        self.base = np.zeros(int(node.max(initial=0)) + 1, np.int32)
+        self.base[node[begin]] = place
+        self.parent = np.zeros((len(taken) + len(waiting)) * DIGITS, np.int32)
+        self.child = np.zeros(len(self.parent), np.int32)
+        slot = self.slots(node, digit)
+        self.parent[slot], self.child[slot] = node, child
+
+    def slots(self, node: np.ndarray, digit: np.ndarray) -> np.ndarray:
+        base = self.base[node]
+        return base & -DIGITS | base + digit & DIGITS - 1
+
+
 class Trie:
-    """Double-array trie from two neighbouring states to the state of the longer phrase; 0 is no phrase."""
+    """Double-array trie from two neighbouring states to the state of the longer phrase; 0 is no phrase.
+
+    The second state is read digit by digit, so no node has more than DIGITS children.
+    """
 
     def __init__(self, first: np.ndarray, second: np.ndarray, state: np.ndarray):
-        order = np.lexsort((second, first))
-        first, second, state = first[order], second[order], state[order]
-        reach = int(second.max(initial=0)) + 1
-        self.base = np.zeros(int(first.max(initial=0)) + 1, np.int64)
-        taken = np.zeros(reach + 2 * len(first) + 1, bool)
-        begin = np.flatnonzero(np.diff(first, prepend=-1))
-        size = np.diff(begin, append=len(first))
-        slot = np.empty(len(first), np.int64)
-        free = 0
-        for i in np.argsort(-size, kind="stable")[: int((size > 1).sum())]:  # the widest first, where its row fits
-            row = second[begin[i] : begin[i] + size[i]]
-            at, step = free, max(16, 65_536 // int(size[i]))
-            while True:
-                if at + step + reach > len(taken):
-                    taken = np.append(taken, np.zeros(len(taken) + step, bool))
-                places = at + np.flatnonzero(~taken[at : at + step])
-                fits = ~taken[places[:, None] + (row - row[0])].any(axis=1)
-                if fits.any():
-                    break
-                at += step
-            own = int(places[fits.argmax()]) + (row - row[0])
-            slot[begin[i] : begin[i] + size[i]], taken[own] = own, True
-            self.base[first[begin[i]]] = own[0] - row[0]
-            while taken[free]:
-                free += 1
-        single = begin[size == 1]
-        gaps = np.flatnonzero(~taken)
-        if len(gaps) < len(single):
-            gaps = np.append(gaps, len(taken) + np.arange(len(single) - len(gaps)))
-        slot[single] = gaps[: len(single)]
-        self.base[first[single]] = slot[single] - second[single]
-        self.parent = np.zeros(int(slot.max(initial=0)) + 1, np.int32)
-        self.state = np.zeros(len(self.parent), np.int32)
-        self.parent[slot], self.state[slot] = first, state
+        self.shifts = range(max(0, int(second.max(initial=0)).bit_length() - 1) // DIGIT_BITS * DIGIT_BITS, -1, -DIGIT_BITS)
+        self.levels = []
+        for shift in self.shifts:
+            digit, child = second >> shift & DIGITS - 1, state
+            if shift:
+                _, once, child = np.unique(first << DIGIT_BITS | digit, return_index=True, return_inverse=True)
+                child += 1
+                self.levels.append(Branches(first[once], digit[once], child[once]))
+                first = child
+            else:
+                self.levels.append(Branches(first, digit, child))
 
     def advance(self, states: np.ndarray) -> np.ndarray:
         """The phrase one word longer that begins at each position, or 0."""
         out = np.zeros(len(states), np.int32)
-        at = np.flatnonzero((states[:-1] > 0) & (states[1:] > 0) & (states[:-1] < len(self.base)))
-        own = states[at]
-        slot = self.base[own] + states[at + 1]
-        inside = (slot >= 0) & (slot < len(self.parent))
-        at, own, slot = at[inside], own[inside], slot[inside]
-        hit = self.parent[slot] == own
-        out[at[hit]] = self.state[slot[hit]]
+        known = (states[:-1] > 0) & (states[:-1] < len(self.levels[0].base)) & (states[1:] > 0) & (states[1:] >> self.shifts[0] < DIGITS)
+        at = np.flatnonzero(known)
+        node, second = states[at], states[at + 1]
+        for shift, level in zip(self.shifts, self.levels):
+            slot = level.slots(node, second >> shift & DIGITS - 1)
+            hit = level.parent[slot] == node
+            at, second, node = at[hit], second[hit], level.child[slot[hit]]
+        out[at] = node
         return out
 
 
@@ -201,25 +227,31 @@ def merged_states(parts: list[DataFrame]) -> DataFrame:
     return together.select("parts").mapInArrow(add, "states binary")
 
 
+def without_gaps(states: np.ndarray) -> np.ndarray:
+    """Each run of zeros as a single one: neighbours stay neighbours, and later levels are as small as what is left."""
+    return states[(states > 0) | (np.append(0, states[:-1]) > 0)]
+
+
 def advanced(states: DataFrame, phrases: DataFrame, shards: int) -> DataFrame:
-    """Every position's state moved on by one word."""
+    """Every position's state moved on by one word. Positions where no phrase begins are joined into one."""
 
-    def mover(trie: Trie) -> Callable[[Batches], Batches]:
+    def mover(trie: Trie, last: bool) -> Callable[[Batches], Batches]:
         def move(batches: Batches) -> Batches:
             for batch in batches:
                 for earlier, so_far in zip(batch.column(0), batch.column(1)):
                     found = trie.advance(np.frombuffer(earlier.as_buffer(), np.int32))
                     if len(so_far.as_buffer()):
                         found += np.frombuffer(so_far.as_buffer(), np.int32)
-                    columns = [pa.array([value], pa.binary()) for value in (earlier.as_py(), found.tobytes())]
-                    yield pa.RecordBatch.from_arrays(columns, ["earlier", "states"])
+                    both = (b"", without_gaps(found).tobytes()) if last else (earlier.as_py(), found.tobytes())
+                    yield pa.RecordBatch.from_arrays([pa.array([value], pa.binary()) for value in both], ["earlier", "states"])
 
         return move
 
     out = states.select(F.col("states").alias("earlier"), F.lit(b"").alias("states"))
     for shard in range(shards):
         rows = phrases.where(F.col("shard") == shard).select("first", "second", "state").toArrow()
-        out = out.mapInArrow(mover(Trie(*(rows[c].to_numpy().astype(np.int64) for c in rows.column_names))), "earlier binary, states binary")
+        trie = Trie(*(rows[c].to_numpy().astype(np.int64) for c in rows.column_names))
+        out = out.mapInArrow(mover(trie, shard == shards - 1), "earlier binary, states binary")
     return out.select("states")
 
 

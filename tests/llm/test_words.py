@@ -76,6 +76,22 @@ def test_trie_finds_its_phrases_and_no_others():
     assert trie.advance(text).tolist() == [known.get(p, 0) for p in zip(text.tolist(), text[1:].tolist())] + [0]
 
 
+def test_trie_of_many_phrases_is_built_in_little_time():
+    draw = np.random.default_rng(6)
+    pairs = np.unique((60_000 ** draw.random((600_000, 2))).astype(np.int64), axis=0)  # few words begin most phrases
+    start = time.process_time()
+    trie = collocations.Trie(pairs[:, 0], pairs[:, 1], np.arange(1, len(pairs) + 1))
+    assert time.process_time() - start < 5
+    assert trie.advance(pairs.astype(np.int32).ravel())[::2].tolist() == list(range(1, len(pairs) + 1))
+
+
+def test_later_levels_hold_no_runs_of_gaps(spark):
+    texts = spark.createDataFrame([(np.array([1, 2, 0, 3, 3, 3, 1, 2, 1, 2], np.int32).tobytes(),)], "states binary")
+    phrases = spark.createDataFrame([(1, 2, 7, 0), (2, 1, 8, 1)], "first int, second int, state int, shard int")
+    (row,) = collocations.advanced(texts, phrases, 2).collect()
+    assert np.frombuffer(row.states, np.int32).tolist() == [7, 0, 7, 8, 7, 0]
+
+
 @pytest.mark.parametrize("length", [1, 2, 3, 4095, 4096, 4097, 12_289])
 def test_pieces_are_powers_of_two_without_gaps(length):
     cut = list(packing.pieces(length))
