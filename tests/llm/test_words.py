@@ -159,6 +159,15 @@ def test_spelling_variants_equal_a_full_comparison(spark):
     assert any(root(word) != form[word] for word in form)
 
 
+def test_hardly_any_other_words_are_compared(spark):
+    draw = np.random.default_rng(4)
+    words = sorted({"".join(draw.choice("th he in er an on re at".split(), 4)) for _ in range(1_500)})  # made up; many differ in one syllable
+    grams = spelling.with_grams(spark.createDataFrame([(word,) for word in words], "word string"))
+    pairs = {tuple(row) for row in spelling.candidates(grams).collect()}
+    near = {(a, b) for a, b in pairs if one_apart(a, b)}
+    assert near and len(pairs) < 3 * len(near)
+
+
 def test_words_are_counted_whole(spark, monkeypatch):
     monkeypatch.setattr(spelling, "PART", 7)
     texts = ["Apfelmus apfelmus, ÄPFEL äpfel x1apfelmus2 abc", None, "", "apfelmus" * 3]
