@@ -2,6 +2,7 @@
 
 from platescope.functions.numeric import (
     clamp_positive,
+    is_plain_decimal,
     nd_status,
     truncate_copies,
     parse_plain_decimal,
@@ -17,6 +18,7 @@ from platescope.functions.labels import droplets_label, outlier_label
 
 __all__ = [
     "clamp_positive",
+    "is_plain_decimal",
     "nd_status",
     "truncate_copies",
     "parse_plain_decimal",

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from platescope.functions.text import strip_space
+from platescope.functions.text import SPACE_CLASS, strip_space
 
 # A plain decimal number with an optional sign and a dot as decimal mark:
 # "12.3", "0", "7.", ".5". Exponents, NaN, infinity and decimal commas are not.
-PLAIN_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
+PLAIN_DECIMAL = rf"^{DECIMAL}$"
 
 
 def parse_plain_decimal(text: Column) -> Column:
@@ -18,6 +19,11 @@ def parse_plain_decimal(text: Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def is_plain_decimal(text: Column) -> Column:
+    """True where ``parse_plain_decimal`` finds a number; one match, without trimming the cell first."""
+    return F.coalesce(text.rlike(f"^{SPACE_CLASS}*{DECIMAL}{SPACE_CLASS}*$"), F.lit(False))
+
+
 def well_ratio(target: Column, ref: Column) -> Column:
     """target / ref, 0 when ref is 0 or either side is missing."""
     return F.coalesce(F.try_divide(target, ref), F.lit(0.0))

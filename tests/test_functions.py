@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from platescope.functions import (
+    is_plain_decimal,
     matches_ignoring_case_and_space,
     parse_plain_decimal,
     round_half_even,
@@ -43,6 +44,15 @@ def test_plain_decimal_parsing(spark):
     assert got == [py_plain(t) for t in TEXTS]
 
 
+def test_plain_decimals_are_told_without_parsing(spark):
+    spaces = [chr(c) for c in range(0x3001) if chr(c).isspace()]
+    # Made up for the test: every white-space character around and inside a number, and a very long number.
+    texts = TEXTS + [t for s in spaces for t in (f"{s}1.5{s}{s}", f"1.5{s}\n", f"1{s}5", s)] + ["9" * 400]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = df.select("t", is_plain_decimal(F.col("t")).alias("told"), parse_plain_decimal(F.col("t")).isNotNull().alias("parsed")).collect()
+    assert [r["told"] for r in got] == [r["parsed"] for r in got] == [py_plain(t) is not None for t in texts]
+
+
 def test_trimming_and_control_lookalikes(spark):
     df = spark.createDataFrame([(s,) for s in SAMPLES], "s string")
     rows = df.select(strip_space(F.col("s")), matches_ignoring_case_and_space(F.col("s"), "Negative")).collect()

@@ -65,6 +65,31 @@ def test_monitor_counts_each_landing_once(spark, scratch_dir):
     assert len(glob.glob(os.path.join(out, "partials", "bucket=*"))) == 1
 
 
+def test_monitor_leaves_full_blocks_alone(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(monitor, "BLOCK_ROWS", 2, raising=False)
+    handle = monitor.monitor_handler(spark, scratch_dir)
+    exports = spark.createDataFrame([(i, 4101) for i in range(5)], "export_id long, instrument_id long")
+
+    def land(batch_id):
+        handle(plates.frame(spark, plates.channel_rows(plates.GOLDEN, batch_id)), batch_id)
+        return set(glob.glob(os.path.join(scratch_dir, "partials", "bucket=*", "*.parquet")))
+
+    def counts():
+        return [(r["n_rows"], r["n_exports"]) for r in monitor.monitor_view(spark, scratch_dir, exports).collect()]
+
+    land(0)
+    full = land(1)
+    later = [land(2), land(3), land(4)]
+    assert all(full < files for files in later)
+    assert counts() == [(5 * 34, 5)]
+    # A replay of the last batch, then of the whole stream, replaces what is stored.
+    land(4)
+    assert counts() == [(5 * 34, 5)]
+    for batch_id in range(5):
+        land(batch_id)
+    assert counts() == [(5 * 34, 5)]
+
+
 def test_a_backlog_of_small_files_is_taken_together(spark, scratch_dir):
     raw = plates.frame(spark, plates.channel_rows(plates.GOLDEN, 1))
     raw.repartition(3).write.parquet(os.path.join(scratch_dir, "well_channels.parquet"))
